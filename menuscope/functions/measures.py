@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,15 +14,36 @@ BAND_COUNT_COLUMNS = ["low_price_count", "medium_price_count", "high_price_count
                       "very_high_price_count"]
 
 
-def exact_mean(c: Column | str, places: int) -> Column:
-    """Aggregate: the exact decimal mean of ``c`` rounded half away from zero.
+def _whole(c: Column) -> Column:
+    return c.cast("decimal(38,0)")
+
+
+def round_ratio(numerator: Column, denominator: Column, places: int) -> Column:
+    """numerator / denominator of two whole numbers, rounded half away from zero.
+
+    Computed with whole-number arithmetic: a decimal quotient that Spark has
+    already rounded to a few places could turn a value just below a half into
+    one above it. NULL when the denominator is 0 or NULL.
+    """
+    num, den = _whole(numerator), _whole(denominator)
+    a = _whole(F.lit(2) * F.abs(num) * F.lit(10 ** places) + den)
+    b = _whole(F.lit(2) * den)
+    units = _whole((a - a % b) / b)  # exact: a - a % b is a multiple of b
+    signed = F.when(num < 0, -units).otherwise(units)
+    step = F.lit(Decimal(1).scaleb(-places))
+    return F.when(den != 0, signed * step)
+
+
+def exact_mean(c: Column | str, places: int, scale: int = 4) -> Column:
+    """Aggregate: exact mean of decimal ``c`` with ``scale`` places, rounded half
+    away from zero to ``places``.
 
-    Spark's ``avg`` on decimals rounds to the input scale + 4 before the final
-    rounding, which can turn a mean just below a half into one above it; sum
-    over count keeps enough places.
+    Spark's ``avg`` on decimals rounds to the input scale + 4 before any final
+    rounding; the sum of unscaled values over the count is exact.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(F.try_divide(F.sum(c), F.count(c)), places)
+    unscaled = F.sum(c) * F.lit(10 ** scale)
+    return round_ratio(unscaled, F.count(c) * F.lit(10 ** scale), places)
 
 
 def price_band(price: Column | str) -> Column:
@@ -47,7 +70,7 @@ def price_band_of_mean(total: Column, count: Column) -> Column:
 
 
 def price_band_counts(price: Column | str) -> list[Column]:
-    """Aggregates: items per band, as four columns that add up to the row count."""
+    """Aggregates: items per band, as four columns that add up to the priced rows."""
     price = F.col(price) if isinstance(price, str) else price
     counts, low = [], None
     for (bound, _), name in zip(PRICE_BANDS, BAND_COUNT_COLUMNS):

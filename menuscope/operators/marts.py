@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.measures import (exact_mean, price_band_counts,
-                                  price_band_of_mean)
+                                  price_band_of_mean, round_ratio)
 
 OVERVIEW_RESTAURANT_COLUMNS = [
     "restaurant_id", "restaurant_name", "restaurant_area", "restaurant_cuisine",
@@ -67,9 +67,9 @@ def items_per_restaurant(overview_df: DataFrame) -> DataFrame:
 def menu_size_by_cuisine(overview_df: DataFrame) -> DataFrame:
     """Mean menu size per restaurant (whole number, halves up) and restaurants per cuisine."""
     per_restaurant = items_per_restaurant(overview_df)
-    n = F.col("number_of_menu_items").cast("decimal(20,0)")
+    n = F.col("number_of_menu_items")
     return (per_restaurant.groupBy("restaurant_cuisine")
-            .agg(F.round(F.try_divide(F.sum(n), F.count(n)), 0).cast("bigint").alias("avg_items"),
+            .agg(round_ratio(F.sum(n), F.count(n), 0).cast("bigint").alias("avg_items"),
                  F.count("*").alias("number_of_restaurants")))
 
 
