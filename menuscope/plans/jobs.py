@@ -7,9 +7,11 @@ These are the queries a data team runs; the operators they chain live in
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cleaning, marts, versions
+from ..operators import cleaning, dishes, history, marts, quality, reports, versions
 from ..sources.tables import read_table
 
 
@@ -107,3 +109,205 @@ def ratings_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district: mean current rating, total reviews, rated restaurants."""
     return marts.ratings_by_area(current_restaurants(spark, data_dir))
+
+
+# --- history over time -------------------------------------------------------
+
+# Default moment of the point-in-time views: mid-way through the sample history.
+DEFAULT_AS_OF = dt.datetime(2024, 2, 15)
+
+
+def restaurant_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of each restaurant's distinct states."""
+    return history.restaurant_history_scd2(staging_restaurants(spark, data_dir))
+
+
+def menu_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of each menu item's distinct prices."""
+    return history.menu_history_scd2(staging_menu(spark, data_dir))
+
+
+def restaurants_as_of(spark: SparkSession, data_dir: str,
+                      at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every restaurant's state as it stood at ``at``."""
+    return history.restaurants_as_of(staging_restaurants(spark, data_dir), at)
+
+
+def menu_prices_as_of(spark: SparkSession, data_dir: str,
+                      at: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every menu item's price as it stood at ``at``."""
+    return history.menu_prices_as_of(staging_menu(spark, data_dir), at)
+
+
+def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price change of every item between consecutive load times."""
+    return history.price_change_events(staging_menu(spark, data_dir))
+
+
+def rating_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating change of every restaurant between consecutive versions."""
+    return history.rating_change_events(staging_restaurants(spark, data_dir))
+
+
+def restaurants_in_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurants present in the most recent restaurant run."""
+    return history.restaurants_in_latest_run(staging_restaurants(spark, data_dir))
+
+
+def restaurants_missing_from_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current restaurants the latest run no longer listed."""
+    return history.restaurants_missing_from_latest_run(staging_restaurants(spark, data_dir))
+
+
+def restaurant_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant run: restaurants seen, new, rated and their mean rating."""
+    return history.restaurant_run_summary(staging_restaurants(spark, data_dir))
+
+
+def menu_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per menu run: restaurants, items, priced items, new items, distinct rows."""
+    return history.menu_run_summary(staging_menu(spark, data_dir))
+
+
+def menu_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items added, removed, repriced and unchanged between a restaurant's menu runs."""
+    return history.menu_changes_between_runs(staging_menu(spark, data_dir))
+
+
+def price_index_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chained menu price index across load times."""
+    return history.price_index_by_run(staging_menu(spark, data_dir))
+
+
+def menu_item_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last sighting, sightings and price range of each menu item."""
+    return history.menu_item_lifetimes(staging_menu(spark, data_dir))
+
+
+def restaurant_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last sighting, runs seen and spanned, rating range of each restaurant."""
+    return history.restaurant_lifetimes(staging_restaurants(spark, data_dir))
+
+
+def review_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews gained per day between each restaurant's two latest versions."""
+    return history.review_velocity(staging_restaurants(spark, data_dir))
+
+
+# --- data checks ---------------------------------------------------------------
+
+def staging_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History texts that fail their parse, with how often each occurs."""
+    return quality.staging_parse_errors(staging_restaurants(spark, data_dir),
+                                        staging_menu(spark, data_dir))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per history column: NULL, empty, padded, over-long and unparseable counts."""
+    return quality.data_quality_report(staging_restaurants(spark, data_dir),
+                                       staging_menu(spark, data_dir))
+
+
+def orphan_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurant ids with menu rows but no restaurant row in the history."""
+    return quality.orphan_menu_items(staging_menu(spark, data_dir),
+                                     staging_restaurants(spark, data_dir),
+                                     current_menu(spark, data_dir))
+
+
+def restaurants_without_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current restaurants for which no menu row was ever loaded."""
+    return quality.restaurants_without_menu(current_restaurants(spark, data_dir),
+                                            staging_menu(spark, data_dir))
+
+
+def dedupe_staging_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restaurant history with repeated rows kept once, and their copy counts."""
+    return quality.dedupe_history(staging_restaurants(spark, data_dir))
+
+
+def dedupe_staging_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The menu history with repeated rows kept once, and their copy counts."""
+    return quality.dedupe_history(staging_menu(spark, data_dir))
+
+
+# --- reports over the current tables ------------------------------------------
+
+def price_bands_by_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant: priced current items per price band."""
+    return reports.price_bands_by_restaurant(current_menu(spark, data_dir))
+
+
+def menu_item_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price band of every priced current item."""
+    return reports.menu_item_price_bands(current_menu(spark, data_dir))
+
+
+def top_price_increases(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k current items with the largest latest price increase."""
+    return reports.top_price_increases(current_menu(spark, data_dir), k)
+
+
+def top_rated_by_cuisine(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k best-rated current restaurants of each cuisine."""
+    return reports.top_rated_by_cuisine(current_restaurants(spark, data_dir), k)
+
+
+def rating_drop_alerts(spark: SparkSession, data_dir: str, drop: str = "0.3") -> DataFrame:
+    """Current restaurants whose rating fell by at least ``drop``."""
+    return reports.rating_drop_alerts(current_restaurants(spark, data_dir), drop)
+
+
+def cuisine_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced items by cuisine and district with subtotals and a grand total."""
+    return reports.cuisine_area_rollup(current_overview(spark, data_dir))
+
+
+def price_quantiles_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 90th-percentile price per cuisine."""
+    return reports.price_quantiles_by_cuisine(current_overview(spark, data_dir))
+
+
+def approx_price_quantiles_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile price per cuisine."""
+    return reports.approx_price_quantiles_by_cuisine(current_overview(spark, data_dir))
+
+
+def price_dispersion_by_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant: price minimum, maximum and standard deviation."""
+    return reports.price_dispersion_by_restaurant(current_menu(spark, data_dir))
+
+
+def weighted_ratings_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review-weighted mean current rating per cuisine."""
+    return reports.weighted_ratings_by_cuisine(current_restaurants(spark, data_dir))
+
+
+def cuisine_share_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cuisine's share of the current restaurants of its district."""
+    return reports.cuisine_share_by_area(current_restaurants(spark, data_dir))
+
+
+def unpriced_item_share_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cuisine: share of current items without a price."""
+    return reports.unpriced_item_share_by_cuisine(current_overview(spark, data_dir))
+
+
+def price_change_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cuisine: items raised, lowered or kept at their latest version, mean change."""
+    return reports.price_change_by_cuisine(current_overview(spark, data_dir))
+
+
+def dish_prices_across_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market price of each dish name across restaurants."""
+    return dishes.dish_prices_across_restaurants(current_menu(spark, data_dir))
+
+
+def frequent_dish_names(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The k dish names listed by the most restaurants."""
+    return dishes.frequent_dish_names(current_menu(spark, data_dir), k)
+
+
+def chain_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names shared by several current restaurants: likely chains."""
+    return dishes.chain_restaurants(current_restaurants(spark, data_dir))
