@@ -559,3 +559,13 @@ SELECT {_normalized('restaurant_name')} AS chain_name,
        CAST(count(DISTINCT restaurant_area) AS BIGINT) AS areas,
        CAST(count(DISTINCT restaurant_cuisine) AS BIGINT) AS cuisines
 FROM rc GROUP BY chain_name HAVING count(DISTINCT restaurant_id) >= 2"""
+
+
+# -- the crawl's pages ----------------------------------------------------------------
+
+ACCEPTED_LISTING_PAGES_SQL = """
+WITH ends AS (
+  SELECT location, min(page) FILTER (WHERE page > 1 AND status = 200 AND final_url <> url) AS end_page
+  FROM listing_pages GROUP BY location)
+SELECT fetch_id, p.location, page FROM listing_pages p JOIN ends ON p.location = ends.location
+WHERE status = 200 AND (end_page IS NULL OR page < end_page)"""

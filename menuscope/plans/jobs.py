@@ -10,8 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import cleaning, dishes, history, marts, quality, reports, versions
+from ..operators import (cleaning, dishes, extract, history, ingest, marts, pages,
+                         quality, reports, versions)
 from ..sources.tables import read_table
 
 
@@ -311,3 +313,97 @@ def frequent_dish_names(spark: SparkSession, data_dir: str, k: int = 50) -> Data
 def chain_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names shared by several current restaurants: likely chains."""
     return dishes.chain_restaurants(current_restaurants(spark, data_dir))
+
+
+# --- the crawl's pages ----------------------------------------------------------
+
+def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "listing_pages")
+
+
+def menu_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "menu_pages")
+
+
+def crawl_load_time(pages: DataFrame) -> str:
+    """Default load time of a crawl's batch: its latest fetch time as history text.
+
+    One global aggregate; only a single timestamp reaches the driver.
+    """
+    latest = pages.agg(F.max("fetched_at").alias("t")).first()["t"]
+    if latest is None:
+        raise ValueError("the crawl has no fetched pages")
+    return latest.strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
+def accepted_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing pages whose cards are ingested."""
+    return pages.accepted_listing_pages(listing_pages(spark, data_dir)).select(
+        "fetch_id", "location", "page")
+
+
+def menu_pages_for_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu pages to extract: 200 answers for restaurants the crawl lists."""
+    ids = ingest.kept_restaurant_ids(ingest.restaurant_records(listing_pages(spark, data_dir)))
+    return pages.menu_pages_for(menu_pages(spark, data_dir), ids).select("fetch_id", "restaurant_id")
+
+
+def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generic extraction over both page tables with the site's two record layouts.
+
+    One row per matched element: the page table, page id, position and the
+    fields read, as a map from field name to text.
+    """
+    def as_map(df: DataFrame, table: str, spec) -> DataFrame:
+        fields = [f.name for f in spec.fields]
+        return df.select(F.lit(table).alias("page_table"), "fetch_id", "position",
+                         F.create_map(*[x for f in fields for x in (F.lit(f), F.col(f))])
+                         .alias("fields"))
+    cards = extract.extract_records(pages.ok_menu_pages(listing_pages(spark, data_dir)),
+                                    extract.LISTING_CARD)
+    entries = extract.extract_records(pages.ok_menu_pages(menu_pages(spark, data_dir)),
+                                      extract.MENU_ENTRY)
+    return (as_map(cards, "listing_pages", extract.LISTING_CARD)
+            .unionByName(as_map(entries, "menu_pages", extract.MENU_ENTRY)))
+
+
+def extract_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every restaurant card of the accepted listing pages, as text."""
+    return extract.extract_restaurants(pages.accepted_listing_pages(listing_pages(spark, data_dir)))
+
+
+def extract_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every menu entry of the crawl's menu pages for listed restaurants, as text."""
+    ids = ingest.kept_restaurant_ids(ingest.restaurant_records(listing_pages(spark, data_dir)))
+    records = extract.extract_menu_items(pages.ok_menu_pages(menu_pages(spark, data_dir)))
+    return records.join(ids, "restaurant_id", "left_semi").select(
+        "fetch_id", "position", "restaurant_id", "menu_item_name", "menu_item_desc",
+        "menu_item_price")
+
+
+def menu_fetch_list(spark: SparkSession, data_dir: str,
+                    base: str = "https://tables.example.org/en/place/") -> DataFrame:
+    """The menu page address of each restaurant the crawl lists."""
+    ids = ingest.kept_restaurant_ids(ingest.restaurant_records(listing_pages(spark, data_dir)))
+    return pages.menu_fetch_list(ids, base)
+
+
+def ingest_restaurants(spark: SparkSession, data_dir: str, loaded_at: str | None = None) -> DataFrame:
+    """The crawl's restaurant batch: valid, deduplicated cards stamped with ``loaded_at``."""
+    lp = listing_pages(spark, data_dir)
+    loaded_at = loaded_at or crawl_load_time(lp)
+    return ingest.restaurant_batch(ingest.restaurant_records(lp), loaded_at)
+
+
+def ingest_menus(spark: SparkSession, data_dir: str, loaded_at: str | None = None) -> DataFrame:
+    """The crawl's menu batch: valid, deduplicated entries stamped with ``loaded_at``."""
+    lp, mp = listing_pages(spark, data_dir), menu_pages(spark, data_dir)
+    loaded_at = loaded_at or crawl_load_time(mp)
+    ids = ingest.kept_restaurant_ids(ingest.restaurant_records(lp))
+    return ingest.menu_batch(ingest.menu_records(mp, ids), loaded_at)
+
+
+def record_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracted values longer than the history tables accept."""
+    return ingest.record_length_violations(listing_pages(spark, data_dir),
+                                           menu_pages(spark, data_dir))
