@@ -108,10 +108,13 @@ def _two_newest(typed: DataFrame, key: list[str], order: list[Column]) -> DataFr
             .distinct())
 
 
-def restaurants_current(staging: DataFrame) -> DataFrame:
-    """Latest version of each restaurant with the previous rating, reviews and changes."""
-    top = _two_newest(typed_restaurants_with_text(staging), RESTAURANT_KEY,
-                      restaurant_order())
+def current_restaurants_from_typed(typed: DataFrame, first: list[Column] | None = None) -> DataFrame:
+    """``restaurants_current`` over typed versions (with raw text columns).
+
+    ``first`` puts order columns ahead of the version order, for callers that
+    mix new rows with already-current ones.
+    """
+    top = _two_newest(typed, RESTAURANT_KEY, (first or []) + restaurant_order())
     w = Window.partitionBy(*RESTAURANT_KEY).orderBy("_rank")
     prev = top.select(
         "*",
@@ -129,9 +132,15 @@ def restaurants_current(staging: DataFrame) -> DataFrame:
     )
 
 
-def menu_current(staging: DataFrame) -> DataFrame:
-    """Latest version of each menu item with its price change and prior load-time text."""
-    top = _two_newest(typed_menu_with_text(staging), MENU_ITEM_KEY, menu_order())
+def current_menu_from_typed(typed: DataFrame, first: list[Column] | None = None,
+                            keep_load_text: bool = False) -> DataFrame:
+    """``menu_current`` over typed versions (with raw text columns).
+
+    With ``keep_load_text`` the row also carries ``uploaded_at_text``, the
+    original text of its load time, which a later merge needs as the next
+    version's ``prev_update_at``.
+    """
+    top = _two_newest(typed, MENU_ITEM_KEY, (first or []) + menu_order())
     w = Window.partitionBy(*MENU_ITEM_KEY).orderBy("_rank")
     prev = top.select(
         "*",
@@ -144,4 +153,15 @@ def menu_current(staging: DataFrame) -> DataFrame:
         (F.col("menu_item_price") - F.col("_prev_price")).cast("decimal(18,4)")
         .alias("menu_item_price_change"),
         "uploaded_at", "prev_update_at",
+        *(["uploaded_at_text"] if keep_load_text else []),
     )
+
+
+def restaurants_current(staging: DataFrame) -> DataFrame:
+    """Latest version of each restaurant with the previous rating, reviews and changes."""
+    return current_restaurants_from_typed(typed_restaurants_with_text(staging))
+
+
+def menu_current(staging: DataFrame, keep_load_text: bool = False) -> DataFrame:
+    """Latest version of each menu item with its price change and prior load-time text."""
+    return current_menu_from_typed(typed_menu_with_text(staging), keep_load_text=keep_load_text)
