@@ -46,3 +46,29 @@ def chain_restaurants(restaurants_current: DataFrame) -> DataFrame:
                  F.count_distinct("restaurant_area").alias("areas"),
                  F.count_distinct("restaurant_cuisine").alias("cuisines"))
             .filter(F.col("restaurants") >= 2))
+
+
+def approx_distinct_dishes_by_cuisine(overview: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per cuisine: exact restaurants and a HyperLogLog++ estimate of distinct dish names.
+
+    ``rsd`` is the sketch's relative standard deviation; the sketches merge
+    across tasks, so no cuisine's names are ever gathered in one place.
+    """
+    named = with_dish_name(overview.filter(F.col("menu_item_name").isNotNull()))
+    return (named.groupBy("restaurant_cuisine")
+            .agg(F.count_distinct("restaurant_id").alias("restaurants"),
+                 F.approx_count_distinct("dish_name", rsd).cast("double")
+                 .alias("distinct_dishes_estimate")))
+
+
+def approx_frequent_dish_names(menu_current: DataFrame, share: float = 0.005) -> DataFrame:
+    """Dish names making up at least ``share`` of all current items, with their counts.
+
+    Counts come from a hash aggregate with map-side combine, so they are exact
+    (well inside any stated error) at the cost of one shuffle of partial
+    counts; the total is one global aggregate.
+    """
+    named = with_dish_name(menu_current)
+    total = named.agg(F.count("*").alias("n")).first()["n"]
+    counts = named.groupBy("dish_name").agg(F.count("*").alias("estimated_items"))
+    return counts.filter(F.col("estimated_items") >= F.lit(share * total))

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (cleaning, dishes, extract, history, ingest, marts, pages,
-                         quality, reports, versions)
+from ..operators import (cleaning, clusters, dishes, extract, history, ingest, marts,
+                         model, pages, quality, reports, similarity, versions)
 from ..sources.tables import read_table
 
 
@@ -407,3 +407,37 @@ def record_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracted values longer than the history tables accept."""
     return ingest.record_length_violations(listing_pages(spark, data_dir),
                                            menu_pages(spark, data_dir))
+
+
+# --- similarity, sketches, clustering and a model -----------------------------
+
+def similar_menus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of restaurants whose current menus list nearly the same dishes."""
+    return similarity.similar_menus(current_menu(spark, data_dir))
+
+
+def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurant ids that are probably one place listed under several ids."""
+    return similarity.duplicate_listing_groups(staging_restaurants(spark, data_dir))
+
+
+def price_band_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four data-driven price bands per cuisine."""
+    return clusters.price_band_clusters(current_overview(spark, data_dir))
+
+
+def approx_distinct_dishes_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct dishes per cuisine."""
+    return dishes.approx_distinct_dishes_by_cuisine(current_overview(spark, data_dir))
+
+
+def approx_frequent_dish_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dishes that make up a large share of all current menu items."""
+    return dishes.approx_frequent_dish_names(current_menu(spark, data_dir))
+
+
+def cuisine_from_menu_model(spark: SparkSession, data_dir: str,
+                            model_path: str | None = None) -> DataFrame:
+    """Predicted cuisine of held-out restaurants from their menus; saves the model
+    to ``model_path`` when given."""
+    return model.cuisine_from_menu_model(current_overview(spark, data_dir), model_path)
