@@ -198,3 +198,26 @@ def merge_current_tables(spark: SparkSession, root: str, loaded_at_restaurants:
     rc = merge.merge_restaurants_current(spark.read.parquet(lake.path("restaurants_current")), br)
     mc = merge.merge_menu_current(spark.read.parquet(lake.path("menu_current")), bm)
     return rc, mc
+
+
+def export_to_database(spark: SparkSession, root: str, url: str,
+                       properties: dict[str, str] | None = None) -> DataFrame:
+    """Copy the two history tables and the seven marts under ``root`` to the
+    database at ``url``, replacing tables of the same names. Returns row counts."""
+    from ..sources import jdbc
+    lake = Lake(spark, root)
+    rows = []
+    for name in HISTORY_TABLES + MART_TABLES:
+        df = lake.read(name) if name in HISTORY_TABLES else \
+            spark.read.parquet(lake.path(name)).drop("uploaded_at_text")
+        jdbc.write_table(df, url, name, properties=properties)
+        rows.append((name, df.count()))
+    return _counts(spark, rows, "row_count")
+
+
+def load_history_from_database(spark: SparkSession, url: str,
+                               properties: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """The two history tables read from the database in parallel partitions."""
+    from ..sources import jdbc
+    return {name: jdbc.read_history(spark, url, name, properties=properties)
+            for name in HISTORY_TABLES}
