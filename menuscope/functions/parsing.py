@@ -26,8 +26,9 @@ def _col(c: Column | str) -> Column:
 
 
 def _strip_spaces(c: Column) -> Column:
-    # ASCII spaces only; a no-break space or tab keeps the value unparseable.
-    return F.regexp_replace(c, r"^ +| +$", "")
+    # trim() removes ASCII spaces only (no regex); a no-break space or a tab
+    # keeps the value unparseable.
+    return F.trim(c)
 
 
 def _decimal_or_null(text: Column) -> Column:

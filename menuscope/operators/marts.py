@@ -21,21 +21,28 @@ OVERVIEW_MENU_COLUMNS = ["menu_item_name", "menu_item_desc", "menu_item_price",
                          "menu_item_price_change"]
 
 
-def overview(restaurants: DataFrame, menu: DataFrame) -> DataFrame:
+def overview(restaurants: DataFrame, menu: DataFrame,
+             menu_restaurant_ids: DataFrame | None = None) -> DataFrame:
     """Each current restaurant with each of its current items.
 
     A restaurant without items gives one row with NULL menu columns; items
     whose restaurant has no current row are dropped. Written as an inner join
     plus the restaurants no item names, rather than one left outer join: Spark
-    can split a skewed key (a food hall's hundreds of stalls) on either side of
-    an inner join, but never on the outer side's partner of a left join.
+    can broadcast the small restaurant side of an inner join, or split a
+    skewed key (a food hall's hundreds of stalls) on either side, which a left
+    outer join with the restaurants preserved allows on neither.
+
+    ``menu_restaurant_ids`` may give the restaurant ids that have items more
+    cheaply (every id of the menu history has at least one current item, so
+    its distinct ids are a one-column scan); by default they come from ``menu``.
     """
     r = restaurants.select(*OVERVIEW_RESTAURANT_COLUMNS,
                            F.col("uploaded_at").alias("restaurant_data_uploaded_at"))
     m = menu.select("restaurant_id", *OVERVIEW_MENU_COLUMNS,
                     F.col("uploaded_at").alias("menu_data_uploaded_at"))
     with_items = r.join(m, "restaurant_id", "inner")
-    menu_ids = m.select("restaurant_id").distinct()
+    menu_ids = (m if menu_restaurant_ids is None else menu_restaurant_ids) \
+        .select("restaurant_id").distinct()
     without_items = r.join(menu_ids, "restaurant_id", "left_anti").select(
         *OVERVIEW_RESTAURANT_COLUMNS,
         *[F.lit(None).cast(m.schema[c].dataType).alias(c) for c in OVERVIEW_MENU_COLUMNS],

@@ -34,7 +34,8 @@ def current_menu(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.overview(current_restaurants(spark, data_dir), current_menu(spark, data_dir))
+    return marts.overview(current_restaurants(spark, data_dir), current_menu(spark, data_dir),
+                          staging_menu(spark, data_dir))
 
 
 # --- typed history ---------------------------------------------------------
