@@ -569,3 +569,11 @@ WITH ends AS (
   FROM listing_pages GROUP BY location)
 SELECT fetch_id, p.location, page FROM listing_pages p JOIN ends ON p.location = ends.location
 WHERE status = 200 AND (end_page IS NULL OR page < end_page)"""
+
+CUISINE_PRICE_TREND_SQL = f"""WITH {RESTAURANTS_CURRENT_CTE}, {ITEM_PRICES_CTE.lstrip()}
+SELECT ip.uploaded_at, rc.restaurant_cuisine, CAST(count(*) AS BIGINT) AS items,
+       CAST(count(DISTINCT ip.restaurant_id) AS BIGINT) AS restaurants,
+       {_mean2('ip.menu_item_price')} AS average_price
+FROM ip JOIN rc ON ip.restaurant_id = rc.restaurant_id
+WHERE ip.menu_item_price IS NOT NULL
+GROUP BY ip.uploaded_at, rc.restaurant_cuisine"""

@@ -319,3 +319,20 @@ def review_velocity(staging_restaurants: DataFrame) -> DataFrame:
     return latest.select(
         "restaurant_id", "review_change", days.alias("days"),
         F.when(days != 0, F.col("review_change").cast("double") / days).alias("reviews_per_day"))
+
+
+def cuisine_price_trend(staging_menu: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Per menu load time and cuisine: priced items, restaurants and exact mean price.
+
+    An item's price at a load time is as in ``item_prices``; its cuisine is its
+    restaurant's current cuisine, so a relabelled restaurant moves its whole
+    past with it and the series stay comparable. Items of restaurants without
+    a restaurant row are left out.
+    """
+    prices = item_prices(staging_menu).filter(F.col("menu_item_price").isNotNull())
+    cuisines = restaurants.select("restaurant_id", "restaurant_cuisine")
+    return (prices.join(cuisines, "restaurant_id", "inner")
+            .groupBy("uploaded_at", "restaurant_cuisine")
+            .agg(F.count("*").alias("items"),
+                 F.count_distinct("restaurant_id").alias("restaurants"),
+                 exact_mean("menu_item_price", 2).cast("decimal(18,2)").alias("average_price")))

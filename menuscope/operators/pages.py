@@ -53,3 +53,17 @@ def menu_fetch_list(restaurant_ids: DataFrame,
     return restaurant_ids.select(
         "restaurant_id",
         F.concat(F.lit(base), F.col("restaurant_id"), F.lit("/menu")).alias("menu_url"))
+
+
+def listing_page_urls(pages_wanted: DataFrame,
+                      template: str = "https://tables.example.org/en/result?destination={location}&page={page}"
+                      ) -> DataFrame:
+    """The address of each wanted (location, page): the table of listing pages to fetch.
+
+    ``template`` holds ``{location}`` and ``{page}``; values are inserted unescaped.
+    """
+    parts = template.replace("{page}", "\u0000{page}\u0000").replace(
+        "{location}", "\u0000{location}\u0000").split("\u0000")
+    cols = [F.col("location") if p == "{location}" else F.col("page").cast("string")
+            if p == "{page}" else F.lit(p) for p in parts if p != ""]
+    return pages_wanted.select("location", "page", F.concat(*cols).alias("url"))

@@ -442,3 +442,9 @@ def cuisine_from_menu_model(spark: SparkSession, data_dir: str,
     """Predicted cuisine of held-out restaurants from their menus; saves the model
     to ``model_path`` when given."""
     return model.cuisine_from_menu_model(current_overview(spark, data_dir), model_path)
+
+
+def cuisine_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean priced-item price per cuisine at each menu load time."""
+    return history.cuisine_price_trend(staging_menu(spark, data_dir),
+                                       current_restaurants(spark, data_dir))

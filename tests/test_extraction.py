@@ -107,3 +107,10 @@ def test_quarantine_splits_records(spark, folder):
                       & (F.char_length("restaurant_name") <= 255)
                       & F.col("restaurant_id").isNotNull()).count() == 0
     assert recs.count() == bad.count() + recs.filter(F.col("reason").isNull()).count()
+
+
+def test_listing_page_urls(spark):
+    wanted = spark.createDataFrame([("holden", 1), ("holden", 2)], "location string, page int")
+    got = [r.url for r in pages.listing_page_urls(wanted, "https://x.example.org/r?d={location}&p={page}")
+           .orderBy("page").collect()]
+    assert got == ["https://x.example.org/r?d=holden&p=1", "https://x.example.org/r?d=holden&p=2"]
