@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.measures import exact_mean
+from ..functions.measures import exact_mean, round_ratio
 from ..functions.names import normalize_name
 
 
@@ -18,14 +18,23 @@ def with_dish_name(menu: DataFrame) -> DataFrame:
 
 
 def dish_prices_across_restaurants(menu_current: DataFrame) -> DataFrame:
-    """Per dish name: restaurants listing it, priced items, mean, lowest and highest price."""
+    """Per dish name: restaurants listing it, priced items, mean, lowest and highest price.
+
+    Two aggregation levels, (dish, restaurant) then dish, count restaurants
+    without a distinct-count expansion, and both combine map-side, so a dish
+    on every menu never gathers its items in one place.
+    """
     priced = with_dish_name(menu_current.filter(F.col("menu_item_price").isNotNull()))
-    return (priced.groupBy("dish_name")
-            .agg(F.count_distinct("restaurant_id").alias("restaurants"),
-                 F.count("*").alias("items"),
-                 exact_mean("menu_item_price", 2).cast("decimal(18,2)").alias("average_price"),
-                 F.min("menu_item_price").alias("min_price"),
-                 F.max("menu_item_price").alias("max_price")))
+    price = F.col("menu_item_price")
+    per_restaurant = (priced.groupBy("dish_name", "restaurant_id")
+                      .agg(F.count("*").alias("n"),
+                           F.sum((price * F.lit(10 ** 4)).cast("decimal(38,0)")).alias("s"),
+                           F.min(price).alias("lo"), F.max(price).alias("hi")))
+    return (per_restaurant.groupBy("dish_name")
+            .agg(F.count("*").alias("restaurants"), F.sum("n").alias("items"),
+                 round_ratio(F.sum("s"), F.sum("n") * F.lit(10 ** 4), 2)
+                 .cast("decimal(18,2)").alias("average_price"),
+                 F.min("lo").alias("min_price"), F.max("hi").alias("max_price")))
 
 
 def frequent_dish_names(menu_current: DataFrame, k: int = 50) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import normalize_name
+from ..session import cut_lineage
 
 
 def menu_sets(menu_current: DataFrame, min_names: int = 5) -> DataFrame:
@@ -39,8 +40,10 @@ def similar_menus(menu_current: DataFrame, min_similarity: float = 0.7, bands: i
     """
     sets = menu_sets(menu_current, min_names)
     n = bands * rows
-    hashes = [F.xxhash64(F.lit(i), F.col("dish_name")) for i in range(n)]
-    mins = sets.groupBy("restaurant_id").agg(*[F.min(h).alias(f"m{i}") for i, h in enumerate(hashes)])
+    # Hash each name once; the n hash functions are seeded re-hashes of that value.
+    hashed = sets.select("restaurant_id", F.xxhash64("dish_name").alias("_h"))
+    hashes = [F.xxhash64(F.lit(i), F.col("_h")) for i in range(n)]
+    mins = hashed.groupBy("restaurant_id").agg(*[F.min(h).alias(f"m{i}") for i, h in enumerate(hashes)])
     band_sigs = F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]).alias("sig"))
@@ -74,13 +77,15 @@ def duplicate_listing_groups(staging_restaurants: DataFrame, max_rounds: int = 5
                      F.concat_ws("\u0001", normalize_name("restaurant_name"),
                                  F.col("restaurant_area")).alias("link"))
              .filter(F.col("restaurant_id").isNotNull() & F.col("link").isNotNull())
-             .distinct().checkpoint())
+             .distinct())
+    edges = cut_lineage(edges)
     labels = edges.select("restaurant_id").distinct().withColumn("label", F.col("restaurant_id"))
     for _ in range(max_rounds):
         link_labels = (edges.join(labels, "restaurant_id").groupBy("link")
                        .agg(F.min("label").alias("label")))
         new = (edges.join(link_labels, "link").groupBy("restaurant_id")
-               .agg(F.min("label").alias("label"))).checkpoint()
+               .agg(F.min("label").alias("label")))
+        new = cut_lineage(new)
         changed = new.join(labels.withColumnRenamed("label", "old"), "restaurant_id") \
             .filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new

@@ -42,3 +42,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return root
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder and return the stored copy.
+
+    Uses ``spark.checkpoint.dir`` from the session; when no checkpoint folder
+    is configured at all the DataFrame is returned unchanged (its lineage then
+    keeps growing, which only iterative jobs notice).
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            return df
+        sc.setCheckpointDir(configured)
+    return df.checkpoint()
