@@ -577,3 +577,22 @@ SELECT ip.uploaded_at, rc.restaurant_cuisine, CAST(count(*) AS BIGINT) AS items,
 FROM ip JOIN rc ON ip.restaurant_id = rc.restaurant_id
 WHERE ip.menu_item_price IS NOT NULL
 GROUP BY ip.uploaded_at, rc.restaurant_cuisine"""
+
+MENU_RUN_COUNTS_SQL = f"""
+SELECT ts AS uploaded_at, CAST(count(*) AS BIGINT) AS distinct_rows,
+       CAST(count(DISTINCT restaurant_id) AS BIGINT) AS restaurants
+FROM (SELECT DISTINCT *, {_load_time('uploaded_at')} AS ts FROM staging_menu)
+GROUP BY ts"""
+
+DUPLICATE_LISTING_GROUPS_SQL = f"""WITH RECURSIVE
+e AS (SELECT DISTINCT restaurant_id AS id,
+             {_normalized('restaurant_name')} || chr(1) || restaurant_area AS link
+      FROM staging_restaurants
+      WHERE restaurant_id IS NOT NULL AND restaurant_name IS NOT NULL AND restaurant_area IS NOT NULL),
+pairs AS (SELECT DISTINCT a.id AS src, b.id AS dst FROM e a JOIN e b ON a.link = b.link),
+reach(src, dst) AS (
+  SELECT src, dst FROM pairs
+  UNION
+  SELECT r.src, p.dst FROM reach r JOIN pairs p ON r.dst = p.src)
+SELECT src AS restaurant_id, min(dst) AS group_id, CAST(count(DISTINCT dst) AS BIGINT) AS group_size
+FROM reach GROUP BY src HAVING count(DISTINCT dst) >= 2"""

@@ -74,8 +74,9 @@ def duplicate_listing_groups(staging_restaurants: DataFrame, max_rounds: int = 5
     directly or through a chain of such links, grouped by component."""
     edges = (staging_restaurants
              .select("restaurant_id",
-                     F.concat_ws("\u0001", normalize_name("restaurant_name"),
-                                 F.col("restaurant_area")).alias("link"))
+                     # NULL when either part is NULL: such a row links nothing.
+                     F.concat(normalize_name("restaurant_name"), F.lit("\u0001"),
+                              F.col("restaurant_area")).alias("link"))
              .filter(F.col("restaurant_id").isNotNull() & F.col("link").isNotNull())
              .distinct())
     edges = cut_lineage(edges)
