@@ -4,7 +4,8 @@ Every job takes the project root (a shared folder, see ``sources.lake``) and,
 where it ingests, the folder holding the crawl's page tables and the batch
 load times. Each is safe to restart with the same arguments after a stop at
 any point: batches already appended are skipped, intermediate results already
-written are reused, and report tables are rewritten whole.
+written are reused, report tables are rewritten whole, and per-restaurant
+tables are updated bucket by bucket.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest, marts, merge, versions
 from ..schemas import MENU_TEXT_COLUMNS, RESTAURANT_TEXT_COLUMNS
-from ..sources.lake import Lake, batch_id
+from ..sources.lake import Lake, batch_id, bucket_of
 from ..sources.tables import read_table
 
 MART_TABLES = ["restaurants_current", "menu_current", "overview", "price_by_restaurant",
@@ -30,15 +31,28 @@ def _menu_view(menu_current: DataFrame) -> DataFrame:
     return menu_current.drop("uploaded_at_text")
 
 
+# Marts kept per restaurant bucket (see ``Lake.overwrite_by_restaurant``): a
+# restaurant's current row, items, overview rows and mean price share a bucket.
+BUCKETED_MARTS = ["restaurants_current", "menu_current", "overview", "price_by_restaurant"]
+
+
+def read_mart(lake: Lake, name: str) -> DataFrame:
+    """A stored mart with the contract's columns."""
+    if name in BUCKETED_MARTS:
+        return _menu_view(lake.read_by_restaurant(name))
+    return lake.spark.read.parquet(lake.path(name))
+
+
 def write_marts(lake: Lake, restaurants: DataFrame, menu: DataFrame) -> dict[str, DataFrame]:
     """Write the seven report tables in dependency order; each later one reads the
     stored earlier ones. ``menu_current`` is stored with ``uploaded_at_text``."""
-    rc = lake.overwrite(restaurants, "restaurants_current")
-    mc = lake.overwrite(menu, "menu_current")
-    ov = lake.overwrite(marts.overview(rc, _menu_view(mc)), "overview")
+    rc = lake.overwrite_by_restaurant(restaurants, "restaurants_current")
+    mc = lake.overwrite_by_restaurant(menu, "menu_current")
+    ov = lake.overwrite_by_restaurant(marts.overview(rc, _menu_view(mc)), "overview")
     return {
         "restaurants_current": rc, "menu_current": mc, "overview": ov,
-        "price_by_restaurant": lake.overwrite(marts.price_by_restaurant(mc), "price_by_restaurant"),
+        "price_by_restaurant": lake.overwrite_by_restaurant(marts.price_by_restaurant(mc),
+                                                            "price_by_restaurant"),
         "menu_size_by_cuisine": lake.overwrite(marts.menu_size_by_cuisine(ov), "menu_size_by_cuisine"),
         "price_profile_by_cuisine": lake.overwrite(marts.price_profile_by_cuisine(ov),
                                                    "price_profile_by_cuisine"),
@@ -127,77 +141,96 @@ def _batch(lake: Lake, table: str, loaded_at: str, columns: list[str]) -> DataFr
     return lake.spark.read.parquet(lake.batch_path(table, loaded_at)).select(*columns)
 
 
+def _touched_buckets(restaurant_ids: DataFrame) -> DataFrame:
+    return restaurant_ids.select(bucket_of("restaurant_id").alias("bucket")).distinct()
+
+
+def upsert_current_tables(spark: SparkSession, root: str, loaded_at_restaurants: str,
+                          loaded_at_menus: str) -> tuple[DataFrame, DataFrame]:
+    """Merge the two committed batches into the stored current tables in place.
+
+    Only the restaurant buckets the batches touch are read and replaced; the
+    files of every other bucket are left as they are. Returns the updated
+    tables (restaurants_current, menu_current with ``uploaded_at_text``).
+    Restartable: each bucket's new contents are kept in the run's work folder,
+    and merging a batch into rows that already hold it changes nothing.
+    """
+    lake = Lake(spark, root)
+    run = crawl_run(loaded_at_restaurants, loaded_at_menus) + "_upsert"
+    br = _batch(lake, "staging_restaurants", loaded_at_restaurants, RESTAURANT_TEXT_COLUMNS)
+    bm = _batch(lake, "staging_menu", loaded_at_menus, MENU_TEXT_COLUMNS)
+    for name, batch, merge_fn in [("restaurants_current", br, merge.merge_restaurants_current),
+                                  ("menu_current", bm, merge.merge_menu_current)]:
+        buckets = lake.write_work(_touched_buckets(batch), run, f"{name}_buckets")
+        old = lake.write_work(lake.read_by_restaurant(name, buckets), run, f"{name}_old")
+        lake.replace_buckets(merge_fn(old, batch), name, run, buckets)
+        lake.mark_done(run, name)
+    return lake.read_by_restaurant("restaurants_current"), lake.read_by_restaurant("menu_current")
+
+
 def incremental_build_marts(spark: SparkSession, root: str, pages_dir: str,
                             loaded_at_restaurants: str, loaded_at_menus: str) -> DataFrame:
     """Append the crawl's batches and bring the seven marts up to date from them.
 
-    Only what the batches touch is recomputed: their restaurants and items
-    (merged into the current tables), the overview rows and per-restaurant
-    prices of those restaurants, and the cuisines those restaurants belonged
-    to before or after. The history is not read. New versions are written to
-    the run's work folder first, then replace the marts.
+    Only what the batches touch is recomputed: the restaurant buckets holding
+    their restaurants (current rows, items, overview rows and mean prices,
+    replaced bucket by bucket) and the cuisines those restaurants belonged to
+    before or after. The history is not read.
     """
     ingest_snapshot(spark, root, pages_dir, loaded_at_restaurants, loaded_at_menus)
     lake = Lake(spark, root)
     run = crawl_run(loaded_at_restaurants, loaded_at_menus) + "_marts"
     br = _batch(lake, "staging_restaurants", loaded_at_restaurants, RESTAURANT_TEXT_COLUMNS)
     bm = _batch(lake, "staging_menu", loaded_at_menus, MENU_TEXT_COLUMNS)
-    old = {n: lake.spark.read.parquet(lake.path(n)) for n in MART_TABLES}
-
-    rc = lake.write_work(merge.merge_restaurants_current(old["restaurants_current"], br),
-                         run, "restaurants_current")
-    mc = lake.write_work(merge.merge_menu_current(old["menu_current"], bm), run, "menu_current")
-
-    rids_r = br.select("restaurant_id").distinct()
-    rids_m = bm.select("restaurant_id").distinct()
-    touched = rids_r.unionByName(rids_m).distinct()
-
-    def semi(df, keys):
-        return df.join(keys, "restaurant_id", "left_semi")
-
-    def anti(df, keys):
-        return df.join(keys, "restaurant_id", "left_anti")
-
-    ov = lake.write_work(anti(old["overview"], touched).unionByName(
-        marts.overview(semi(rc, touched), semi(_menu_view(mc), touched))), run, "overview")
-    pbr = anti(old["price_by_restaurant"], rids_m).unionByName(
-        marts.price_by_restaurant(semi(mc, rids_m)))
-
-    cuisines = (semi(old["overview"], touched).select("restaurant_cuisine")
-                .unionByName(semi(ov, touched).select("restaurant_cuisine")).distinct())
-    rated_cuisines = (semi(old["restaurants_current"], rids_r).select("restaurant_cuisine")
-                      .unionByName(semi(rc, rids_r).select("restaurant_cuisine")).distinct())
+    buckets = lake.write_work(_touched_buckets(br.select("restaurant_id")
+                                               .unionByName(bm.select("restaurant_id"))),
+                              run, "buckets")
+
+    # The touched buckets before the update, kept for the cuisine recomputation.
+    old_ov = lake.write_work(lake.read_by_restaurant("overview", buckets), run, "overview_old")
+    old_rc = lake.write_work(lake.read_by_restaurant("restaurants_current", buckets),
+                             run, "restaurants_current_old")
+    old_mc = lake.write_work(lake.read_by_restaurant("menu_current", buckets),
+                             run, "menu_current_old")
+
+    rc = lake.write_work(merge.merge_restaurants_current(old_rc, br), run, "restaurants_current_new")
+    mc = lake.write_work(merge.merge_menu_current(old_mc, bm), run, "menu_current_new")
+    ov = lake.write_work(marts.overview(rc, _menu_view(mc)), run, "overview_new")
+    pbr = marts.price_by_restaurant(mc)
+    for name, df in [("restaurants_current", rc), ("menu_current", mc), ("overview", ov),
+                     ("price_by_restaurant", pbr)]:
+        lake.replace_buckets(df, name, run, buckets)
+
+    cuisines = (old_ov.select("restaurant_cuisine")
+                .unionByName(ov.select("restaurant_cuisine")).distinct())
+    rated = (old_rc.select("restaurant_cuisine")
+             .unionByName(rc.select("restaurant_cuisine")).distinct())
+    full_ov = lake.read_by_restaurant("overview")
+    full_rc = lake.read_by_restaurant("restaurants_current")
 
     def by_cuisine(name, build, source, keys):
-        kept = old[name].join(keys, "restaurant_cuisine", "left_anti")
-        return kept.unionByName(build(source.join(keys, "restaurant_cuisine", "left_semi")))
-
-    new = {
-        "restaurants_current": rc, "menu_current": mc, "overview": ov,
-        "price_by_restaurant": lake.write_work(pbr, run, "price_by_restaurant"),
-        "menu_size_by_cuisine": lake.write_work(
-            by_cuisine("menu_size_by_cuisine", marts.menu_size_by_cuisine, ov, cuisines),
-            run, "menu_size_by_cuisine"),
-        "price_profile_by_cuisine": lake.write_work(
-            by_cuisine("price_profile_by_cuisine", marts.price_profile_by_cuisine, ov, cuisines),
-            run, "price_profile_by_cuisine"),
-        "ratings_by_cuisine": lake.write_work(
-            by_cuisine("ratings_by_cuisine", marts.ratings_by_cuisine, rc, rated_cuisines),
-            run, "ratings_by_cuisine"),
+        kept = lake.spark.read.parquet(lake.path(name)).join(keys, "restaurant_cuisine", "left_anti")
+        fresh = build(source.join(keys, "restaurant_cuisine", "left_semi"))
+        return lake.write_work(kept.unionByName(fresh), run, name + "_new")
+
+    small = {
+        "menu_size_by_cuisine": by_cuisine("menu_size_by_cuisine", marts.menu_size_by_cuisine,
+                                           full_ov, cuisines),
+        "price_profile_by_cuisine": by_cuisine("price_profile_by_cuisine",
+                                               marts.price_profile_by_cuisine, full_ov, cuisines),
+        "ratings_by_cuisine": by_cuisine("ratings_by_cuisine", marts.ratings_by_cuisine,
+                                         full_rc, rated),
     }
-    counts = [(n, lake.overwrite(new[n], n).count()) for n in MART_TABLES]
+    for name, df in small.items():
+        lake.overwrite(df, name)
+    counts = [(n, read_mart(lake, n).count()) for n in MART_TABLES]
     return _counts(spark, counts, "row_count")
 
 
 def merge_current_tables(spark: SparkSession, root: str, loaded_at_restaurants: str,
                          loaded_at_menus: str) -> tuple[DataFrame, DataFrame]:
-    """The current tables under ``root`` merged with the two committed batches."""
-    lake = Lake(spark, root)
-    br = _batch(lake, "staging_restaurants", loaded_at_restaurants, RESTAURANT_TEXT_COLUMNS)
-    bm = _batch(lake, "staging_menu", loaded_at_menus, MENU_TEXT_COLUMNS)
-    rc = merge.merge_restaurants_current(spark.read.parquet(lake.path("restaurants_current")), br)
-    mc = merge.merge_menu_current(spark.read.parquet(lake.path("menu_current")), bm)
-    return rc, mc
+    """The current tables under ``root`` after merging the two committed batches in place."""
+    return upsert_current_tables(spark, root, loaded_at_restaurants, loaded_at_menus)
 
 
 def export_to_database(spark: SparkSession, root: str, url: str,
@@ -208,8 +241,7 @@ def export_to_database(spark: SparkSession, root: str, url: str,
     lake = Lake(spark, root)
     rows = []
     for name in HISTORY_TABLES + MART_TABLES:
-        df = lake.read(name) if name in HISTORY_TABLES else \
-            spark.read.parquet(lake.path(name)).drop("uploaded_at_text")
+        df = lake.read(name) if name in HISTORY_TABLES else read_mart(lake, name)
         jdbc.write_table(df, url, name, properties=properties)
         rows.append((name, df.count()))
     return _counts(spark, rows, "row_count")

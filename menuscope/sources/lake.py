@@ -15,10 +15,20 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .tables import read_table, table_path
 
+# Hash buckets of tables kept per restaurant; raise it with the data (a bucket
+# should stay well under a few GB).
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(*cols: str, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Bucket number of a key: a stable hash, so a key always lands in one bucket."""
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+
 
 def batch_id(table: str, loaded_at: str) -> str:
     """Folder-safe, deterministic id of ``table``'s batch stamped ``loaded_at``."""
@@ -100,6 +110,41 @@ class Lake:
             df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    # -- tables kept per restaurant bucket -------------------------------------
+    def overwrite_by_restaurant(self, df: DataFrame, name: str,
+                                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+        """Replace table ``name``, partitioned by a hash bucket of restaurant_id so
+        later updates can replace only the buckets they touch."""
+        (df.withColumn("bucket", bucket_of("restaurant_id", buckets=buckets))
+         .write.mode("overwrite").partitionBy("bucket").parquet(self.path(name)))
+        return self.read_by_restaurant(name)
+
+    def read_by_restaurant(self, name: str, buckets: DataFrame | None = None,
+                           keep_bucket: bool = False) -> DataFrame:
+        """A per-restaurant table, optionally only the ``buckets`` given (pruned at
+        run time). Marker rows of emptied buckets (NULL restaurant_id) are skipped."""
+        df = self.spark.read.parquet(self.path(name))
+        if buckets is not None:
+            df = df.join(buckets, "bucket", "left_semi")
+        df = df.filter(F.col("restaurant_id").isNotNull())
+        return df if keep_bucket else df.drop("bucket")
+
+    def replace_buckets(self, df: DataFrame, name: str, run: str, buckets: DataFrame) -> None:
+        """Replace the ``buckets`` of table ``name`` with ``df`` (their full new
+        contents); other buckets' files stay as they are.
+
+        The new contents are first stored in the run's work folder, so the table
+        is never read and overwritten by one job and a restart reuses them. A
+        touched bucket left with no rows gets one marker row, so it is replaced too.
+        """
+        rows = df.withColumn("bucket", bucket_of("restaurant_id"))
+        markers = buckets.select("bucket")
+        for field in df.schema.fields:
+            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
+        staged = self.write_work(rows.unionByName(markers.select(*rows.columns)), run, name)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.path(name)))
+
     # -- step markers ----------------------------------------------------------
     def _marker(self, run: str, step: str):
         return self._Path(f"{self.root}/_progress/{run}/{step}.done")

@@ -20,7 +20,8 @@ from ..operators.versions import (_two_newest, current_menu_from_typed,
                                   restaurant_order)
 from ..schemas import MENU_ITEM_KEY, RESTAURANT_KEY, STAGING_MENU, STAGING_RESTAURANTS
 from ..sources.lake import Lake
-from .state import bucket_of, replace_buckets, touched_rows
+from ..sources.lake import bucket_of
+from .state import replace_buckets, touched_rows
 
 RESTAURANT_STATE = "stream_restaurant_versions"
 RESTAURANT_RESULT = "stream_restaurants_current"

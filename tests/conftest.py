@@ -1,11 +1,8 @@
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from menuscope.session import build_session  # noqa: E402
+from menuscope.session import build_session
 
 # Folder holding sf0.001, sf0.01, sf0.1 and odd; required, no default.
 TEST_DATA_DIR = os.environ["TEST_DATA_DIR"]

@@ -57,11 +57,32 @@ def test_incremental_equals_full_rebuild(spark, scratch):
     refresh.build_marts(spark, inc.root).collect()
     refresh.incremental_build_marts(spark, inc.root, data_dir(FOLDER), TR, TM).collect()
     for name in refresh.MART_TABLES:
-        a = spark.read.parquet(full.path(name))
-        b = spark.read.parquet(inc.path(name)).select(*a.columns)
+        a = refresh.read_mart(full, name)
+        b = refresh.read_mart(inc, name).select(*a.columns)
         assert _rows(a) == _rows(b), name
 
 
+def test_upsert_replaces_only_touched_buckets(spark, scratch):
+    lake = _lake(spark, scratch + "/lake")
+    refresh.build_marts(spark, lake.root).collect()
+    before = {f for f in _files(lake.path("restaurants_current"))}
+    refresh.ingest_snapshot(spark, lake.root, data_dir(FOLDER), TR, TM).collect()
+    refresh.upsert_current_tables(spark, lake.root, TR, TM)
+    after = {f for f in _files(lake.path("restaurants_current"))}
+    touched = {r.bucket for r in refresh._touched_buckets(
+        jobs.ingest_restaurants(spark, data_dir(FOLDER), TR)).collect()}
+    untouched_before = {f for f in before if int(f.split("bucket=")[1].split("/")[0]) not in touched}
+    assert untouched_before and untouched_before <= after
+
+
+def _files(path):
+    import os
+    out = []
+    for dirpath, _, names in os.walk(path.removeprefix("file:")):
+        out += [os.path.join(dirpath, n) for n in names if n.endswith(".parquet")]
+    return out
+
+
 def test_merge_equals_current_over_history_plus_batch(spark, scratch):
     lake = _lake(spark, scratch + "/lake")
     refresh.build_marts(spark, lake.root).collect()
