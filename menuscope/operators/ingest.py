@@ -22,7 +22,9 @@ MENU_REQUIRED = ["menu_item_name"]
 MENU_LIMITED = ["menu_item_name", "menu_item_price"]
 
 
-def _reasons(required: list[str], limited: list[str]) -> Column:
+def rejection_reason(required: list[str], limited: list[str]) -> Column:
+    """Why a record is set aside ('missing X', 'X over 255 characters'; several
+    joined by '; '), NULL when it is valid."""
     checks = ([F.when(F.col(c).isNull(), F.lit(f"missing {c}")) for c in required]
               + [F.when(F.char_length(c) > MAX_TEXT_LENGTH,
                         F.lit(f"{c} over {MAX_TEXT_LENGTH} characters")) for c in limited])
@@ -31,7 +33,7 @@ def _reasons(required: list[str], limited: list[str]) -> Column:
 
 
 def _validated(records: DataFrame, required: list[str], limited: list[str]) -> DataFrame:
-    return records.withColumn("reason", _reasons(required, limited))
+    return records.withColumn("reason", rejection_reason(required, limited))
 
 
 def restaurant_records(listing_pages: DataFrame) -> DataFrame:

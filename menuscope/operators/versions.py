@@ -95,7 +95,7 @@ def menu_versions(staging: DataFrame) -> DataFrame:
     )
 
 
-def _two_newest(typed: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
+def two_newest(typed: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
     """Each key's two newest distinct versions, with ``_rank`` 1 (newest) and 2.
 
     Identical history rows tie on every order column, so ``dense_rank`` gives
@@ -114,7 +114,7 @@ def current_restaurants_from_typed(typed: DataFrame, first: list[Column] | None
     ``first`` puts order columns ahead of the version order, for callers that
     mix new rows with already-current ones.
     """
-    top = _two_newest(typed, RESTAURANT_KEY, (first or []) + restaurant_order())
+    top = two_newest(typed, RESTAURANT_KEY, (first or []) + restaurant_order())
     w = Window.partitionBy(*RESTAURANT_KEY).orderBy("_rank")
     prev = top.select(
         "*",
@@ -140,7 +140,7 @@ def current_menu_from_typed(typed: DataFrame, first: list[Column] | None = None,
     original text of its load time, which a later merge needs as the next
     version's ``prev_update_at``.
     """
-    top = _two_newest(typed, MENU_ITEM_KEY, (first or []) + menu_order())
+    top = two_newest(typed, MENU_ITEM_KEY, (first or []) + menu_order())
     w = Window.partitionBy(*MENU_ITEM_KEY).orderBy("_rank")
     prev = top.select(
         "*",

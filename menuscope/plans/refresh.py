@@ -141,7 +141,8 @@ def _batch(lake: Lake, table: str, loaded_at: str, columns: list[str]) -> DataFr
     return lake.spark.read.parquet(lake.batch_path(table, loaded_at)).select(*columns)
 
 
-def _touched_buckets(restaurant_ids: DataFrame) -> DataFrame:
+def touched_buckets(restaurant_ids: DataFrame) -> DataFrame:
+    """The distinct buckets of the given restaurant ids."""
     return restaurant_ids.select(bucket_of("restaurant_id").alias("bucket")).distinct()
 
 
@@ -161,7 +162,7 @@ def upsert_current_tables(spark: SparkSession, root: str, loaded_at_restaurants:
     bm = _batch(lake, "staging_menu", loaded_at_menus, MENU_TEXT_COLUMNS)
     for name, batch, merge_fn in [("restaurants_current", br, merge.merge_restaurants_current),
                                   ("menu_current", bm, merge.merge_menu_current)]:
-        buckets = lake.write_work(_touched_buckets(batch), run, f"{name}_buckets")
+        buckets = lake.write_work(touched_buckets(batch), run, f"{name}_buckets")
         old = lake.write_work(lake.read_by_restaurant(name, buckets), run, f"{name}_old")
         lake.replace_buckets(merge_fn(old, batch), name, run, buckets)
         lake.mark_done(run, name)
@@ -182,7 +183,7 @@ def incremental_build_marts(spark: SparkSession, root: str, pages_dir: str,
     run = crawl_run(loaded_at_restaurants, loaded_at_menus) + "_marts"
     br = _batch(lake, "staging_restaurants", loaded_at_restaurants, RESTAURANT_TEXT_COLUMNS)
     bm = _batch(lake, "staging_menu", loaded_at_menus, MENU_TEXT_COLUMNS)
-    buckets = lake.write_work(_touched_buckets(br.select("restaurant_id")
+    buckets = lake.write_work(touched_buckets(br.select("restaurant_id")
                                                .unionByName(bm.select("restaurant_id"))),
                               run, "buckets")
 

@@ -56,6 +56,11 @@ class Lake:
     def exists(self, name: str) -> bool:
         return self._exists(self.path(name))
 
+    def matches(self, pattern: str) -> bool:
+        """Whether a file-system glob pattern matches anything."""
+        found = self._fs.globStatus(self._Path(pattern))
+        return bool(found) and len(found) > 0
+
     # -- reading ------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema when it has one (history, pages)."""

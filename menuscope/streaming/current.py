@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.measures import exact_mean
 from ..operators.cleaning import typed_menu_with_text, typed_restaurants_with_text
-from ..operators.versions import (_two_newest, current_menu_from_typed,
+from ..operators.versions import (two_newest, current_menu_from_typed,
                                   current_restaurants_from_typed, menu_order,
                                   restaurant_order)
 from ..schemas import MENU_ITEM_KEY, RESTAURANT_KEY, STAGING_MENU, STAGING_RESTAURANTS
@@ -35,7 +35,7 @@ def _merge_versions(lake: Lake, new: DataFrame, state_name: str, key: list[str],
     touched = new.select("bucket").distinct()
     old = touched_rows(lake, state_name, touched)
     cand = new if old is None else new.unionByName(old.select(*new.columns))
-    top = _two_newest(cand, key, order).drop("_rank")
+    top = two_newest(cand, key, order).drop("_rank")
     replace_buckets(lake, top, state_name, run, epoch)
     return lake.spark.read.parquet(lake.path(state_name)).join(touched, "bucket", "left_semi")
 

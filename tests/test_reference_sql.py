@@ -9,7 +9,9 @@ from .compare import assert_same_rows, duckdb_rows
 from .conftest import data_dir
 
 TABLES = ["staging_restaurants", "staging_menu", "listing_pages", "menu_pages"]
-QUERIES = sorted(n[:-4].lower() for n in dir(duckdb_sql) if n.endswith("_SQL"))
+# Statements whose batch job has the same name; the others check streamed results.
+QUERIES = sorted(n[:-4].lower() for n in dir(duckdb_sql)
+                 if n.endswith("_SQL") and hasattr(jobs, n[:-4].lower()))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -69,7 +69,7 @@ def test_upsert_replaces_only_touched_buckets(spark, scratch):
     refresh.ingest_snapshot(spark, lake.root, data_dir(FOLDER), TR, TM).collect()
     refresh.upsert_current_tables(spark, lake.root, TR, TM)
     after = {f for f in _files(lake.path("restaurants_current"))}
-    touched = {r.bucket for r in refresh._touched_buckets(
+    touched = {r.bucket for r in refresh.touched_buckets(
         jobs.ingest_restaurants(spark, data_dir(FOLDER), TR)).collect()}
     untouched_before = {f for f in before if int(f.split("bucket=")[1].split("/")[0]) not in touched}
     assert untouched_before and untouched_before <= after
