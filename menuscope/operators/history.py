@@ -1,9 +1,11 @@
 """Time series over the whole history: runs, validity intervals, change events.
 
 A *run* is a distinct parsed load time. Tables with one row per run are small
-by construction (one row per crawl), so they are broadcast where they are
-joined; every per-entity computation is partitioned by the entity key, whose
-row count is bounded by the number of runs it appears in.
+(one row per crawl); joins against them are left to adaptive execution, which
+broadcasts them after measuring their size and keeps a shuffle join otherwise.
+Only single-row global aggregates are broadcast by hand. Every per-entity
+computation is partitioned by the entity key, whose row count is bounded by
+the number of runs it appears in.
 Rows whose load time does not parse have no place in time and are left out.
 """
 
@@ -139,11 +141,6 @@ def rating_change_events(staging_restaurants: DataFrame) -> DataFrame:
 
 # --- latest run ------------------------------------------------------------------
 
-def _latest_load_time(typed: DataFrame) -> DataFrame:
-    # A global aggregate: exactly one row, so broadcasting it is always safe.
-    return F.broadcast(typed.agg(F.max("uploaded_at").alias("_latest")))
-
-
 def restaurants_in_latest_run(staging_restaurants: DataFrame) -> DataFrame:
     """Restaurants with a row at the greatest load time of the history, typed.
 
@@ -162,7 +159,7 @@ def restaurants_in_latest_run(staging_restaurants: DataFrame) -> DataFrame:
 
 def restaurants_missing_from_latest_run(staging_restaurants: DataFrame) -> DataFrame:
     """Current restaurants the latest run no longer listed, with the runs they missed."""
-    runs = F.broadcast(load_times(clean_restaurants(staging_restaurants)))
+    runs = load_times(clean_restaurants(staging_restaurants))
     current = restaurants_current(staging_restaurants)
     return (current.join(runs, "uploaded_at", "inner")
             .filter(F.col("runs_after") > 0)
@@ -261,7 +258,7 @@ def price_index_by_run(staging_menu: DataFrame) -> DataFrame:
     index multiplies the ratios, keeping its value where no item matched.
     """
     prices = item_prices(staging_menu)
-    runs = F.broadcast(load_times(prices))
+    runs = load_times(prices)
     iw = Window.partitionBy(*MENU_ITEM_KEY).orderBy("uploaded_at")
     items = prices.select("*", F.lag("uploaded_at").over(iw).alias("_i_prev"),
                           F.lag("menu_item_price").over(iw).alias("_p_prev"))
@@ -301,10 +298,10 @@ def restaurant_lifetimes(staging_restaurants: DataFrame) -> DataFrame:
             .agg(F.min("uploaded_at").alias("first_seen"), F.max("uploaded_at").alias("last_seen"),
                  F.count_distinct("uploaded_at").alias("runs_seen"),
                  F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating")))
-    runs = F.broadcast(load_times(typed).select("uploaded_at", "run_no"))
+    runs = load_times(typed).select("uploaded_at", "run_no")
     first = runs.select(F.col("uploaded_at").alias("first_seen"), F.col("run_no").alias("_first_no"))
     last = runs.select(F.col("uploaded_at").alias("last_seen"), F.col("run_no").alias("_last_no"))
-    return (life.join(F.broadcast(first), "first_seen").join(F.broadcast(last), "last_seen")
+    return (life.join(first, "first_seen").join(last, "last_seen")
             .select("restaurant_id", "first_seen", "last_seen", "runs_seen",
                     (F.col("_last_no") - F.col("_first_no") + 1).alias("runs_span"),
                     "min_rating", "max_rating"))
