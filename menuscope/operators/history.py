@@ -74,7 +74,7 @@ RESTAURANT_STATE = ["restaurant_name", "restaurant_area", "restaurant_cuisine",
 def restaurant_history_scd2(staging_restaurants: DataFrame) -> DataFrame:
     """Validity intervals of each restaurant's distinct states (name, area,
     cuisine, rating, reviews), taken over its versions oldest first."""
-    typed = typed_restaurants_with_text(staging_restaurants.repartition(*RESTAURANT_KEY).distinct())
+    typed = typed_restaurants_with_text(staging_restaurants.distinct())
     typed = typed.filter(F.col("uploaded_at").isNotNull())
     # Exactly the reverse of restaurant_order(): oldest version first.
     oldest_first = [F.col(c).asc_nulls_first() for c in

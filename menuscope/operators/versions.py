@@ -4,13 +4,14 @@ A version is a distinct history row; an entity's versions are ordered newest
 first by parsed load time, with a fixed tiebreak so that two rows of one batch
 with the same key always give the same answer.
 
-Plans: every operator here shuffles the history once, hash-partitioned by the
-entity key, and computes rank and "previous version" with one window instead of
-the self-join a SQL model would write. The current-version operators first keep
-each key's two newest distinct versions with ``dense_rank() <= 2``, which Spark
-turns into a partial group limit before the shuffle, so a key with very many
-rows (or many repeated copies) never sends more than two versions per map task
-across the network.
+Plans: repeated history rows are removed first with a hash aggregate that
+combines map-side, so a batch appended many times (a "group of copies") shrinks
+before it is shuffled. The distinct rows are then shuffled once by entity key,
+and rank and "previous version" come from one window instead of the self-join
+a SQL model would write. The current-version operators keep each key's two
+newest versions with a rank filter, which Spark turns into a partial group
+limit before that shuffle, so even a key with a very large share of the
+versions sends at most two rows per map task across the network.
 """
 
 from __future__ import annotations
@@ -45,15 +46,14 @@ def _all_keys_present(keys: list[str]) -> Column:
     return cond
 
 
-def _distinct_by_key(staging: DataFrame, key: list[str]) -> DataFrame:
-    # Hash-partition by the entity key once; the distinct and the version window
-    # both reuse that partitioning, so no second exchange is planned.
-    return staging.repartition(*key).distinct()
+def distinct_history(staging: DataFrame) -> DataFrame:
+    """Each distinct history row once (NULL equal to NULL), copies removed map-side."""
+    return staging.distinct()
 
 
 def restaurant_versions(staging: DataFrame) -> DataFrame:
     """Every distinct restaurant row, ranked newest first, with the next-older version."""
-    typed = typed_restaurants_with_text(_distinct_by_key(staging, RESTAURANT_KEY))
+    typed = typed_restaurants_with_text(distinct_history(staging))
     w = Window.partitionBy(*RESTAURANT_KEY).orderBy(*restaurant_order())
     ranked = typed.select(
         "*",
@@ -78,7 +78,7 @@ def menu_versions(staging: DataFrame) -> DataFrame:
     NULL: a NULL key part never matches an older version. The previous load
     time is kept for those items.
     """
-    typed = typed_menu_with_text(_distinct_by_key(staging, MENU_ITEM_KEY))
+    typed = typed_menu_with_text(distinct_history(staging))
     w = Window.partitionBy(*MENU_ITEM_KEY).orderBy(*menu_order())
     ranked = typed.select(
         "*",
@@ -159,9 +159,10 @@ def current_menu_from_typed(typed: DataFrame, first: list[Column] | None = None,
 
 def restaurants_current(staging: DataFrame) -> DataFrame:
     """Latest version of each restaurant with the previous rating, reviews and changes."""
-    return current_restaurants_from_typed(typed_restaurants_with_text(staging))
+    return current_restaurants_from_typed(typed_restaurants_with_text(distinct_history(staging)))
 
 
 def menu_current(staging: DataFrame, keep_load_text: bool = False) -> DataFrame:
     """Latest version of each menu item with its price change and prior load-time text."""
-    return current_menu_from_typed(typed_menu_with_text(staging), keep_load_text=keep_load_text)
+    return current_menu_from_typed(typed_menu_with_text(distinct_history(staging)),
+                                   keep_load_text=keep_load_text)

@@ -1,4 +1,4 @@
-"""Physical plans: one shuffle for the current tables, no join, no Python outside parsing."""
+"""Physical plans: copies removed before the key shuffle, no join, no Python outside parsing."""
 
 import pytest
 
@@ -13,9 +13,10 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", ["restaurants_current", "menu_current",
                                   "restaurant_versions", "menu_versions"])
-def test_versions_shuffle_once_and_never_join(spark, name):
+def test_versions_dedupe_then_shuffle_by_key_and_never_join(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
-    assert plan.count("Exchange hashpartitioning") == 1, plan
+    # One exchange for the map-side-combined distinct, one by entity key.
+    assert plan.count("Exchange hashpartitioning") == 2, plan
     assert "Join" not in plan
 
 
