@@ -144,7 +144,8 @@ def test_price_band_clusters_cover_all_items(spark):
 def test_cuisine_model_beats_majority(spark, scratch):
     ov = jobs.current_overview(spark, data_dir("sf0.01"))
     pred = model.cuisine_from_menu_model(ov, scratch + "/cuisine_model")
-    truth = {r.restaurant_id: r.restaurant_cuisine for r in model.menu_examples(ov).collect()}
+    truth = {r.restaurant_id: r.restaurant_cuisine
+             for r in model.menu_examples(ov).select("restaurant_id", "restaurant_cuisine").collect()}
     rows = pred.collect()
     assert rows and all(model.held_out(F.lit(r.restaurant_id)) is not None for r in rows)
     labels = [truth[r.restaurant_id] for r in rows]
