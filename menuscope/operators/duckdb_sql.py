@@ -596,3 +596,20 @@ reach(src, dst) AS (
   SELECT r.src, p.dst FROM reach r JOIN pairs p ON r.dst = p.src)
 SELECT src AS restaurant_id, min(dst) AS group_id, CAST(count(DISTINCT dst) AS BIGINT) AS group_size
 FROM reach GROUP BY src HAVING count(DISTINCT dst) >= 2"""
+
+RESTAURANT_CHURN_BY_RUN_SQL = f"""WITH
+seen AS (SELECT DISTINCT restaurant_id, {_load_time('uploaded_at')} AS ts FROM staging_restaurants),
+s AS (SELECT * FROM seen WHERE ts IS NOT NULL),
+runs AS (SELECT ts, lag(ts) OVER (ORDER BY ts) AS prev_ts FROM (SELECT DISTINCT ts FROM s)),
+firsts AS (SELECT restaurant_id, min(ts) AS f FROM s GROUP BY restaurant_id)
+SELECT r.ts AS uploaded_at,
+  CAST((SELECT count(*) FROM s WHERE s.ts = r.ts) AS BIGINT) AS listed,
+  CAST((SELECT count(*) FROM firsts WHERE firsts.f = r.ts) AS BIGINT) AS new_restaurants,
+  CAST((SELECT count(*) FROM s JOIN firsts USING (restaurant_id)
+        WHERE s.ts = r.ts AND firsts.f < r.prev_ts
+          AND NOT EXISTS (SELECT 1 FROM s p WHERE p.restaurant_id = s.restaurant_id AND p.ts = r.prev_ts))
+       AS BIGINT) AS returned,
+  CAST((SELECT count(*) FROM s p WHERE p.ts = r.prev_ts
+          AND NOT EXISTS (SELECT 1 FROM s c WHERE c.restaurant_id = p.restaurant_id AND c.ts = r.ts))
+       AS BIGINT) AS dropped
+FROM runs r"""

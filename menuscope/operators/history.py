@@ -333,3 +333,35 @@ def cuisine_price_trend(staging_menu: DataFrame, restaurants: DataFrame) -> Data
             .agg(F.count("*").alias("items"),
                  F.count_distinct("restaurant_id").alias("restaurants"),
                  exact_mean("menu_item_price", 2).cast("decimal(18,2)").alias("average_price")))
+
+
+def restaurant_churn_by_run(staging_restaurants: DataFrame) -> DataFrame:
+    """Per restaurant run: restaurants listed, newly listed, back after missing
+    at least one run, and dropped (listed in the run before but not in this one).
+
+    Works on one row per restaurant and run; each restaurant's own previous and
+    next run (a window per restaurant, bounded by the number of runs) says
+    whether it continued, returned or dropped out, so no run is compared with
+    another run's full list.
+    """
+    typed = clean_restaurants(staging_restaurants).filter(F.col("uploaded_at").isNotNull())
+    runs = load_times(typed).select("uploaded_at", "run_no", "runs_after")
+    seen = typed.select("restaurant_id", "uploaded_at").distinct().join(runs, "uploaded_at")
+    w = Window.partitionBy("restaurant_id").orderBy("run_no")
+    seen = seen.select("restaurant_id", "run_no", "runs_after",
+                       F.lag("run_no").over(w).alias("_prev"), F.lead("run_no").over(w).alias("_next"))
+    present = seen.select(
+        "run_no", F.lit(1).alias("listed"),
+        F.col("_prev").isNull().cast("int").alias("new_restaurants"),
+        (F.col("_prev") < F.col("run_no") - 1).cast("int").alias("returned"),
+        F.lit(0).alias("dropped"))
+    gone = seen.filter((F.col("runs_after") > 0)
+                       & (F.col("_next").isNull() | (F.col("_next") > F.col("run_no") + 1))).select(
+        (F.col("run_no") + 1).alias("run_no"), F.lit(0).alias("listed"),
+        F.lit(0).alias("new_restaurants"), F.lit(0).alias("returned"), F.lit(1).alias("dropped"))
+    counts = (present.unionByName(gone).groupBy("run_no")
+              .agg(*[F.sum(c).cast("bigint").alias(c)
+                     for c in ["listed", "new_restaurants", "returned", "dropped"]]))
+    return runs.join(counts, "run_no", "left").select(
+        "uploaded_at", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                         for c in ["listed", "new_restaurants", "returned", "dropped"]])

@@ -448,3 +448,8 @@ def cuisine_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean priced-item price per cuisine at each menu load time."""
     return history.cuisine_price_trend(staging_menu(spark, data_dir),
                                        current_restaurants(spark, data_dir))
+
+
+def restaurant_churn_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per restaurant run: restaurants listed, new, returned and dropped."""
+    return history.restaurant_churn_by_run(staging_restaurants(spark, data_dir))
