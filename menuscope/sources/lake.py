@@ -159,3 +159,15 @@ class Lake:
 
     def mark_done(self, run: str, step: str) -> None:
         self._fs.create(self._marker(run, step), True).close()
+
+
+def swap_in(lake: Lake, name: str, replacement: str, retired: str) -> None:
+    """Make folder ``replacement`` the table ``name``; the old folder is kept as
+    ``retired``. Two renames: readers see the old or the new table, never a mix
+    (for the instant between them, no table)."""
+    target = lake._Path(lake.path(name))
+    if lake._fs.exists(target):
+        if not lake._fs.rename(target, lake._Path(retired)):
+            raise RuntimeError(f"could not retire {target}")
+    if not lake._fs.rename(lake._Path(replacement), target):
+        raise RuntimeError(f"could not move {replacement} into {target}")
