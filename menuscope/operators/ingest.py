@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import MAX_TEXT_LENGTH, MENU_TEXT_COLUMNS, RESTAURANT_TEXT_COLUMNS
 from .extract import extract_menu_items, extract_restaurants
-from .pages import accepted_listing_pages, menu_pages_for, ok_menu_pages
+from .pages import accepted_listing_pages, menu_pages_for, ok_pages
 
 RESTAURANT_REQUIRED = ["restaurant_id", "restaurant_name", "restaurant_area", "restaurant_cuisine"]
 RESTAURANT_LIMITED = ["restaurant_id", "restaurant_name", "restaurant_area", "restaurant_cuisine",
@@ -53,7 +53,7 @@ def menu_records(menu_pages: DataFrame, listed_ids: DataFrame) -> DataFrame:
     Pages are parsed first and the narrow records are then matched to the
     listed ids, so the id match shuffles short rows rather than page bodies.
     """
-    records = extract_menu_items(ok_menu_pages(menu_pages))
+    records = extract_menu_items(ok_pages(menu_pages))
     records = records.join(listed_ids, "restaurant_id", "left_semi")
     return _validated(records, MENU_REQUIRED, MENU_LIMITED).select(
         "fetch_id", "position", "restaurant_id", "menu_item_name", "menu_item_desc",

@@ -37,14 +37,15 @@ def accepted_listing_pages(listing_pages: DataFrame) -> DataFrame:
             .drop("end_page"))
 
 
-def ok_menu_pages(menu_pages: DataFrame) -> DataFrame:
-    return menu_pages.filter(F.col("status") == 200)
+def ok_pages(pages: DataFrame) -> DataFrame:
+    """Pages answered with status 200 (listing or menu)."""
+    return pages.filter(F.col("status") == 200)
 
 
 def menu_pages_for(menu_pages: DataFrame, restaurant_ids: DataFrame) -> DataFrame:
     """Menu pages answered 200 for one of ``restaurant_ids`` (exact text); all
     pages of a restaurant fetched more than once are kept."""
-    return ok_menu_pages(menu_pages).join(restaurant_ids, "restaurant_id", "left_semi")
+    return ok_pages(menu_pages).join(restaurant_ids, "restaurant_id", "left_semi")
 
 
 def menu_fetch_list(restaurant_ids: DataFrame,

@@ -360,9 +360,9 @@ def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
         return df.select(F.lit(table).alias("page_table"), "fetch_id", "position",
                          F.create_map(*[x for f in fields for x in (F.lit(f), F.col(f))])
                          .alias("fields"))
-    cards = extract.extract_records(pages.ok_menu_pages(listing_pages(spark, data_dir)),
+    cards = extract.extract_records(pages.ok_pages(listing_pages(spark, data_dir)),
                                     extract.LISTING_CARD)
-    entries = extract.extract_records(pages.ok_menu_pages(menu_pages(spark, data_dir)),
+    entries = extract.extract_records(pages.ok_pages(menu_pages(spark, data_dir)),
                                       extract.MENU_ENTRY)
     return (as_map(cards, "listing_pages", extract.LISTING_CARD)
             .unionByName(as_map(entries, "menu_pages", extract.MENU_ENTRY)))
@@ -376,7 +376,7 @@ def extract_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every menu entry of the crawl's menu pages for listed restaurants, as text."""
     ids = ingest.kept_restaurant_ids(ingest.restaurant_records(listing_pages(spark, data_dir)))
-    records = extract.extract_menu_items(pages.ok_menu_pages(menu_pages(spark, data_dir)))
+    records = extract.extract_menu_items(pages.ok_pages(menu_pages(spark, data_dir)))
     return records.join(ids, "restaurant_id", "left_semi").select(
         "fetch_id", "position", "restaurant_id", "menu_item_name", "menu_item_desc",
         "menu_item_price")
