@@ -26,9 +26,11 @@ def _overwrite_each(root: str, name: str):
     return handle
 
 
-def run_menu_run_counts(spark: SparkSession, root: str, source_dir: str,
-                        files_per_trigger: int = 1) -> DataFrame:
-    """Process every new menu history file; return distinct rows and restaurants per load time."""
+def start_menu_run_counts(spark: SparkSession, root: str, source_dir: str,
+                          files_per_trigger: int = 1,
+                          processing_time: str | None = None) -> list:
+    """Start the two counting queries over menu history files in ``source_dir``;
+    returns the streaming queries."""
     rows = (spark.readStream.schema(STAGING_MENU).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(source_dir))
     distinct_rows = (rows.dropDuplicates(MENU_TEXT_COLUMNS)
@@ -37,17 +39,19 @@ def run_menu_run_counts(spark: SparkSession, root: str, source_dir: str,
     restaurants = (rows.select(parse_load_time("uploaded_at").alias("uploaded_at"), "restaurant_id")
                    .dropDuplicates()
                    .groupBy("uploaded_at").agg(F.count("*").alias("restaurants")))
-    queries = [
-        distinct_rows.writeStream.outputMode("complete").foreachBatch(_overwrite_each(root, ROWS_RESULT))
-        .option("checkpointLocation", f"{root}/_checkpoints/menu_distinct_rows")
-        .trigger(availableNow=True).start(),
-        restaurants.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each(root, RESTAURANTS_RESULT))
-        .option("checkpointLocation", f"{root}/_checkpoints/menu_run_restaurants")
-        .trigger(availableNow=True).start(),
-    ]
-    for q in queries:
-        q.awaitTermination()
+    queries = []
+    for df, name, checkpoint in [(distinct_rows, ROWS_RESULT, "menu_distinct_rows"),
+                                 (restaurants, RESTAURANTS_RESULT, "menu_run_restaurants")]:
+        writer = (df.writeStream.outputMode("complete").foreachBatch(_overwrite_each(root, name))
+                  .option("checkpointLocation", f"{root}/_checkpoints/{checkpoint}"))
+        writer = (writer.trigger(processingTime=processing_time) if processing_time
+                  else writer.trigger(availableNow=True))
+        queries.append(writer.start())
+    return queries
+
+
+def menu_run_counts_table(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct rows and restaurants per load time, as far as the stream has read."""
     lake = Lake(spark, root)
     a = spark.read.parquet(lake.path(ROWS_RESULT))
     b = spark.read.parquet(lake.path(RESTAURANTS_RESULT))
@@ -55,3 +59,11 @@ def run_menu_run_counts(spark: SparkSession, root: str, source_dir: str,
             .select(F.coalesce(a["uploaded_at"], b["uploaded_at"]).alias("uploaded_at"),
                     F.coalesce("distinct_rows", F.lit(0)).alias("distinct_rows"),
                     F.coalesce("restaurants", F.lit(0)).alias("restaurants")))
+
+
+def run_menu_run_counts(spark: SparkSession, root: str, source_dir: str,
+                        files_per_trigger: int = 1) -> DataFrame:
+    """Process every new menu history file; return distinct rows and restaurants per load time."""
+    for q in start_menu_run_counts(spark, root, source_dir, files_per_trigger):
+        q.awaitTermination()
+    return menu_run_counts_table(spark, root)

@@ -79,31 +79,57 @@ def menu_batch_handler(root: str, run: str):
 
 
 def _start(spark: SparkSession, source_dir: str, schema, handler, checkpoint: str,
-           files_per_trigger: int) -> StreamingQuery:
+           files_per_trigger: int, processing_time: str | None) -> StreamingQuery:
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source_dir))
-    return (stream.writeStream.foreachBatch(handler)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
+    return writer.start()
+
+
+def start_restaurants_current(spark: SparkSession, root: str, source_dir: str,
+                              files_per_trigger: int = 1,
+                              processing_time: str | None = None) -> StreamingQuery:
+    """Start keeping ``stream_restaurants_current`` under ``root`` up to date from
+    the history files arriving in ``source_dir``. With ``processing_time`` (e.g.
+    '1 minute') the query runs until stopped; without it, it processes what is
+    there and ends. The checkpoint lives under ``root``."""
+    return _start(spark, source_dir, STAGING_RESTAURANTS, restaurants_batch_handler(root, "stream_r"),
+                  f"{root}/_checkpoints/restaurants_current", files_per_trigger, processing_time)
+
+
+def start_menu_current(spark: SparkSession, root: str, source_dir: str,
+                       files_per_trigger: int = 1,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Start keeping ``stream_menu_current`` and ``stream_price_by_restaurant`` up to date."""
+    return _start(spark, source_dir, STAGING_MENU, menu_batch_handler(root, "stream_m"),
+                  f"{root}/_checkpoints/menu_current", files_per_trigger, processing_time)
+
+
+def restaurants_current_table(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(Lake(spark, root).path(RESTAURANT_RESULT)).drop("bucket")
+
+
+def menu_current_table(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(Lake(spark, root).path(MENU_RESULT)).drop("bucket")
+
+
+def price_by_restaurant_table(spark: SparkSession, root: str) -> DataFrame:
+    return (spark.read.parquet(Lake(spark, root).path(PRICE_RESULT))
+            .filter(F.col("restaurant_id").isNotNull()).drop("bucket"))
 
 
 def run_restaurants_current(spark: SparkSession, root: str, source_dir: str,
                             files_per_trigger: int = 1) -> DataFrame:
     """Process every history file under ``source_dir`` not yet seen, then return
-    the current-restaurant table. The checkpoint lives under ``root``."""
-    q = _start(spark, source_dir, STAGING_RESTAURANTS, restaurants_batch_handler(root, "stream_r"),
-               f"{root}/_checkpoints/restaurants_current", files_per_trigger)
-    q.awaitTermination()
-    return spark.read.parquet(Lake(spark, root).path(RESTAURANT_RESULT)).drop("bucket")
+    the current-restaurant table."""
+    start_restaurants_current(spark, root, source_dir, files_per_trigger).awaitTermination()
+    return restaurants_current_table(spark, root)
 
 
 def run_menu_current(spark: SparkSession, root: str, source_dir: str,
                      files_per_trigger: int = 1) -> tuple[DataFrame, DataFrame]:
     """Process every new menu history file; return (menu_current, price_by_restaurant)."""
-    q = _start(spark, source_dir, STAGING_MENU, menu_batch_handler(root, "stream_m"),
-               f"{root}/_checkpoints/menu_current", files_per_trigger)
-    q.awaitTermination()
-    lake = Lake(spark, root)
-    menu = spark.read.parquet(lake.path(MENU_RESULT)).drop("bucket")
-    prices = (spark.read.parquet(lake.path(PRICE_RESULT))
-              .filter(F.col("restaurant_id").isNotNull()).drop("bucket"))
-    return menu, prices
+    start_menu_current(spark, root, source_dir, files_per_trigger).awaitTermination()
+    return menu_current_table(spark, root), price_by_restaurant_table(spark, root)
