@@ -37,7 +37,7 @@ BUCKETED_MARTS = ["restaurants_current", "menu_current", "overview", "price_by_r
 
 
 def read_mart(lake: Lake, name: str) -> DataFrame:
-    """A stored mart with the contract's columns."""
+    """A stored mart with its published columns (storage-only columns dropped)."""
     if name in BUCKETED_MARTS:
         return _menu_view(lake.read_by_restaurant(name))
     return lake.spark.read.parquet(lake.path(name))
