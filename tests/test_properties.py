@@ -6,7 +6,7 @@ import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from menuscope.operators import duckdb_sql, marts, versions
+from menuscope.operators import duckdb_sql, history, marts, quality, versions
 from menuscope.schemas import STAGING_MENU, STAGING_RESTAURANTS
 
 from .compare import normalize_rows
@@ -68,3 +68,31 @@ def test_order_and_partitioning_do_not_matter(spark, menu, seed):
     # Repeating rows must change nothing either.
     other = versions.menu_current(shuffled.orderBy((shuffled["menu_item_name"]).desc()))
     assert normalize_rows(base.collect()) == normalize_rows(other.collect())
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(menu=menu_rows, restaurants=restaurant_rows)
+def test_history_queries_agree_with_sql(spark, menu, restaurants):
+    m = spark.createDataFrame(menu, STAGING_MENU)
+    r = spark.createDataFrame(restaurants, STAGING_RESTAURANTS)
+    checks = {
+        "PRICE_CHANGE_EVENTS_SQL": history.price_change_events(m),
+        "MENU_HISTORY_SCD2_SQL": history.menu_history_scd2(m),
+        "MENU_CHANGES_BETWEEN_RUNS_SQL": history.menu_changes_between_runs(m),
+        "MENU_RUN_SUMMARY_SQL": history.menu_run_summary(m),
+        "PRICE_INDEX_BY_RUN_SQL": history.price_index_by_run(m),
+        "MENU_ITEM_LIFETIMES_SQL": history.menu_item_lifetimes(m),
+        "RESTAURANT_VERSIONS_SQL": versions.restaurant_versions(r),
+        "RATING_CHANGE_EVENTS_SQL": history.rating_change_events(r),
+        "RESTAURANT_HISTORY_SCD2_SQL": history.restaurant_history_scd2(r),
+        "RESTAURANT_RUN_SUMMARY_SQL": history.restaurant_run_summary(r),
+        "RESTAURANT_LIFETIMES_SQL": history.restaurant_lifetimes(r),
+        "RESTAURANT_CHURN_BY_RUN_SQL": history.restaurant_churn_by_run(r),
+        "RESTAURANTS_MISSING_FROM_LATEST_RUN_SQL": history.restaurants_missing_from_latest_run(r),
+        "RESTAURANTS_IN_LATEST_RUN_SQL": history.restaurants_in_latest_run(r),
+        "STAGING_PARSE_ERRORS_SQL": quality.staging_parse_errors(r, m),
+        "DATA_QUALITY_REPORT_SQL": quality.data_quality_report(r, m),
+    }
+    for name, df in checks.items():
+        want = _duck(getattr(duckdb_sql, name), restaurants, menu)
+        assert normalize_rows(df.collect()) == normalize_rows(want), name
