@@ -66,11 +66,33 @@ def rating_drop_alerts(restaurants_current: DataFrame, drop: str = "0.3") -> Dat
 
 
 def cuisine_area_rollup(overview: DataFrame) -> DataFrame:
-    """Priced items per cuisine and district, with cuisine subtotals and a grand total."""
-    return (_priced(overview).rollup("restaurant_cuisine", "restaurant_area")
-            .agg(F.count("*").alias("items"),
-                 F.count_distinct("restaurant_id").alias("restaurants"),
-                 exact_mean("menu_item_price", 2).cast("decimal(18,2)").alias("average_price")))
+    """Priced items per cuisine and district, with cuisine subtotals and a grand total.
+
+    Items are first summed per (cuisine, district, restaurant) with map-side
+    combine; the subtotals and the distinct restaurant counts are then taken
+    over those partial rows, so the rollup's row expansion never touches the
+    items themselves. The grand total is a global aggregate and so exists even
+    when nothing is priced.
+    """
+    price = F.col("menu_item_price")
+    keys = ["restaurant_cuisine", "restaurant_area"]
+    per_restaurant = (_priced(overview).groupBy(*keys, "restaurant_id")
+                      .agg(F.count("*").alias("n"),
+                           F.sum((price * F.lit(10 ** 4)).cast("decimal(38,0)")).alias("s")))
+
+    def measures():
+        return [F.sum("n").cast("bigint").alias("items"),
+                F.count_distinct("restaurant_id").alias("restaurants"),
+                round_ratio(F.sum("s"), F.sum("n") * F.lit(10 ** 4), 2)
+                .cast("decimal(18,2)").alias("average_price")]
+
+    groups = (per_restaurant.rollup(*keys).agg(*measures(), F.grouping_id().alias("_level"))
+              .filter(F.col("_level") < 3).drop("_level"))
+    total = per_restaurant.agg(*measures()).select(
+        *[F.lit(None).cast("string").alias(k) for k in keys], "items", "restaurants", "average_price")
+    return groups.unionByName(total.select(
+        *keys, F.coalesce("items", F.lit(0)).cast("bigint").alias("items"), "restaurants",
+        "average_price"))
 
 
 def price_quantiles_by_cuisine(overview: DataFrame) -> DataFrame:

@@ -96,3 +96,40 @@ def test_history_queries_agree_with_sql(spark, menu, restaurants):
     for name, df in checks.items():
         want = _duck(getattr(duckdb_sql, name), restaurants, menu)
         assert normalize_rows(df.collect()) == normalize_rows(want), name
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(menu=menu_rows, restaurants=restaurant_rows)
+def test_reports_agree_with_sql(spark, menu, restaurants):
+    from menuscope.operators import dishes, reports, similarity
+    m = spark.createDataFrame(menu, STAGING_MENU)
+    r = spark.createDataFrame(restaurants, STAGING_RESTAURANTS)
+    rc, mc = versions.restaurants_current(r), versions.menu_current(m)
+    ov = marts.overview(rc, mc)
+    checks = {
+        "ITEMS_PER_RESTAURANT_SQL": marts.items_per_restaurant(ov),
+        "PRICE_PROFILE_BY_AREA_SQL": marts.price_profile_by_area(ov),
+        "RATINGS_BY_AREA_SQL": marts.ratings_by_area(rc),
+        "PRICE_BANDS_BY_RESTAURANT_SQL": reports.price_bands_by_restaurant(mc),
+        "MENU_ITEM_PRICE_BANDS_SQL": reports.menu_item_price_bands(mc),
+        "TOP_PRICE_INCREASES_SQL": reports.top_price_increases(mc),
+        "TOP_RATED_BY_CUISINE_SQL": reports.top_rated_by_cuisine(rc),
+        "RATING_DROP_ALERTS_SQL": reports.rating_drop_alerts(rc),
+        "CUISINE_AREA_ROLLUP_SQL": reports.cuisine_area_rollup(ov),
+        "PRICE_QUANTILES_BY_CUISINE_SQL": reports.price_quantiles_by_cuisine(ov),
+        "PRICE_DISPERSION_BY_RESTAURANT_SQL": reports.price_dispersion_by_restaurant(mc),
+        "WEIGHTED_RATINGS_BY_CUISINE_SQL": reports.weighted_ratings_by_cuisine(rc),
+        "CUISINE_SHARE_BY_AREA_SQL": reports.cuisine_share_by_area(rc),
+        "UNPRICED_ITEM_SHARE_BY_CUISINE_SQL": reports.unpriced_item_share_by_cuisine(ov),
+        "PRICE_CHANGE_BY_CUISINE_SQL": reports.price_change_by_cuisine(ov),
+        "DISH_PRICES_ACROSS_RESTAURANTS_SQL": dishes.dish_prices_across_restaurants(mc),
+        "FREQUENT_DISH_NAMES_SQL": dishes.frequent_dish_names(mc),
+        "CHAIN_RESTAURANTS_SQL": dishes.chain_restaurants(rc),
+        "DUPLICATE_LISTING_GROUPS_SQL": similarity.duplicate_listing_groups(r),
+        "ORPHAN_MENU_ITEMS_SQL": quality.orphan_menu_items(m, r, mc),
+        "RESTAURANTS_WITHOUT_MENU_SQL": quality.restaurants_without_menu(rc, m),
+        "CUISINE_PRICE_TREND_SQL": history.cuisine_price_trend(m, rc),
+    }
+    for name, df in checks.items():
+        want = _duck(getattr(duckdb_sql, name), restaurants, menu)
+        assert normalize_rows(df.collect()) == normalize_rows(want), name
