@@ -120,7 +120,9 @@ class Lake:
                                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
         """Replace table ``name``, partitioned by a hash bucket of restaurant_id so
         later updates can replace only the buckets they touch."""
+        # One writer per bucket: a file per bucket instead of one per task and bucket.
         (df.withColumn("bucket", bucket_of("restaurant_id", buckets=buckets))
+         .repartition("bucket")
          .write.mode("overwrite").partitionBy("bucket").parquet(self.path(name)))
         return self.read_by_restaurant(name)
 
@@ -147,7 +149,8 @@ class Lake:
         for field in df.schema.fields:
             markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
         staged = self.write_work(rows.unionByName(markers.select(*rows.columns)), run, name)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (staged.repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path(name)))
 
     # -- step markers ----------------------------------------------------------
