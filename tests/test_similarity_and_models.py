@@ -169,3 +169,24 @@ def test_sketches_within_bounds(spark):
     got = {r.dish_name: r.estimated_items for r in dishes.approx_frequent_dish_names(mc).collect()}
     assert {d for d, c in counts.items() if c >= 0.005 * n} <= set(got)
     assert all(counts[d] >= 0.0025 * n and abs(got[d] - counts[d]) <= 0.0005 * n for d in got)
+
+
+def test_approx_quantiles_within_rank_error(spark):
+    import math
+    from menuscope.operators import reports
+    ov = jobs.current_overview(spark, data_dir("sf0.01"))
+    prices = {}
+    for r in ov.filter(F.col("menu_item_price").isNotNull()).select(
+            "restaurant_cuisine", "menu_item_price").collect():
+        prices.setdefault(r.restaurant_cuisine, []).append(r.menu_item_price)
+    got = reports.approx_price_quantiles_by_cuisine(ov).collect()
+    assert {r.restaurant_cuisine for r in got} == set(prices)
+    for r in got:
+        xs = sorted(prices[r.restaurant_cuisine])
+        n = len(xs)
+        assert r.items == n
+        slack = max(1, math.floor(0.01 * n))
+        for q, value in [(0.5, r.median_price), (0.9, r.p90_price)]:
+            exact = math.ceil(q * n)
+            allowed = {xs[p - 1] for p in range(max(1, exact - slack), min(n, exact + slack) + 1)}
+            assert value in allowed, (r.restaurant_cuisine, q)
