@@ -114,3 +114,17 @@ def test_listing_page_urls(spark):
     got = [r.url for r in pages.listing_page_urls(wanted, "https://x.example.org/r?d={location}&p={page}")
            .orderBy("page").collect()]
     assert got == ["https://x.example.org/r?d=holden&p=1", "https://x.example.org/r?d=holden&p=2"]
+
+
+def test_fetch_list_and_menu_pages_follow_listed_ids(spark):
+    from menuscope.plans import jobs
+    folder = data_dir("odd")
+    batch_ids = {r.restaurant_id for r in jobs.ingest_restaurants(spark, folder, "t").collect()}
+    fetch = {r.restaurant_id: r.menu_url for r in jobs.menu_fetch_list(spark, folder).collect()}
+    assert set(fetch) == batch_ids
+    assert all(url == f"https://tables.example.org/en/place/{rid}/menu" for rid, url in fetch.items())
+    pages_ = read_table(spark, folder, "menu_pages", MENU_PAGES).select(
+        "fetch_id", "restaurant_id", "status").collect()
+    want = {(p.fetch_id, p.restaurant_id) for p in pages_ if p.status == 200 and p.restaurant_id in batch_ids}
+    got = {(r.fetch_id, r.restaurant_id) for r in jobs.menu_pages_for_crawl(spark, folder).collect()}
+    assert got == want
