@@ -128,3 +128,20 @@ def test_fetch_list_and_menu_pages_follow_listed_ids(spark):
     want = {(p.fetch_id, p.restaurant_id) for p in pages_ if p.status == 200 and p.restaurant_id in batch_ids}
     got = {(r.fetch_id, r.restaurant_id) for r in jobs.menu_pages_for_crawl(spark, folder).collect()}
     assert got == want
+
+
+def test_length_violations_match_extracted_records(spark):
+    from menuscope.plans import jobs
+    folder = data_dir("sf0.01")
+    want = set()
+    for r in jobs.extract_restaurants(spark, folder).collect():
+        for c in ["restaurant_id", "restaurant_name", "restaurant_area", "restaurant_cuisine",
+                  "rating", "reviews"]:
+            if r[c] is not None and len(r[c]) > 255:
+                want.add(("restaurant", r.fetch_id, r.position, c, len(r[c])))
+    for r in jobs.extract_menu_items(spark, folder).collect():
+        for c in ["menu_item_name", "menu_item_price"]:
+            if r[c] is not None and len(r[c]) > 255:
+                want.add(("menu", r.fetch_id, r.position, c, len(r[c])))
+    got = {tuple(r) for r in jobs.record_length_violations(spark, folder).collect()}
+    assert got == want and want
