@@ -145,3 +145,16 @@ def test_length_violations_match_extracted_records(spark):
                 want.add(("menu", r.fetch_id, r.position, c, len(r[c])))
     got = {tuple(r) for r in jobs.record_length_violations(spark, folder).collect()}
     assert got == want and want
+
+
+def test_generic_extraction_covers_both_layouts(spark):
+    from menuscope.plans import jobs
+    folder = data_dir("odd")
+    got = jobs.extract_records(spark, folder)
+    counts = {r.page_table: r["count"] for r in got.groupBy("page_table").count().collect()}
+    ok_listing = pages.ok_pages(read_table(spark, folder, "listing_pages"))
+    ok_menus = pages.ok_pages(read_table(spark, folder, "menu_pages", MENU_PAGES))
+    assert counts["listing_pages"] == extract.extract_restaurants(ok_listing).count()
+    assert counts["menu_pages"] == extract.extract_menu_items(ok_menus).count()
+    row = got.filter(F.col("page_table") == "menu_pages").first()
+    assert set(row.fields) == {"menu_item_name", "menu_item_desc", "menu_item_price"}
