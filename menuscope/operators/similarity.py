@@ -8,8 +8,7 @@ computed exactly from the two sets. Pairs are never formed per group of
 shared dishes, so a dish on every menu creates no work.
 
 Duplicate listings are the connected components of the graph linking a
-restaurant id to each (normalised name, district) it was listed under, found
-by min-label propagation with the lineage cut (``checkpoint``) every round.
+restaurant id to each (normalised name, district) it was listed under.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.names import normalize_name
-from ..session import cut_lineage
+from .components import connected_components
 
 
 def menu_sets(menu_current: DataFrame, min_names: int = 5) -> DataFrame:
@@ -69,29 +68,19 @@ def similar_menus(menu_current: DataFrame, min_similarity: float = 0.7, bands: i
     return scored.filter(F.col("similarity") >= min_similarity)
 
 
-def duplicate_listing_groups(staging_restaurants: DataFrame, max_rounds: int = 50) -> DataFrame:
+def duplicate_listing_groups(staging_restaurants: DataFrame) -> DataFrame:
     """Restaurant ids that share a (normalised name, district) with another id,
-    directly or through a chain of such links, grouped by component."""
-    edges = (staging_restaurants
-             .select("restaurant_id",
-                     # NULL when either part is NULL: such a row links nothing.
-                     F.concat(normalize_name("restaurant_name"), F.lit("\u0001"),
-                              F.col("restaurant_area")).alias("link"))
-             .filter(F.col("restaurant_id").isNotNull() & F.col("link").isNotNull())
-             .distinct())
-    edges = cut_lineage(edges)
-    labels = edges.select("restaurant_id").distinct().withColumn("label", F.col("restaurant_id"))
-    for _ in range(max_rounds):
-        link_labels = (edges.join(labels, "restaurant_id").groupBy("link")
-                       .agg(F.min("label").alias("label")))
-        new = (edges.join(link_labels, "link").groupBy("restaurant_id")
-               .agg(F.min("label").alias("label")))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "restaurant_id") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return (labels.join(sizes.filter(F.col("group_size") >= 2), "label")
-            .select("restaurant_id", F.col("label").alias("group_id"), "group_size"))
+    directly or through a chain of such links of any length, grouped by component."""
+    listed = (staging_restaurants
+              .select("restaurant_id",
+                      # NULL when either part is NULL: such a row links nothing.
+                      F.concat(normalize_name("restaurant_name"), F.lit("\u0001"),
+                               F.col("restaurant_area")).alias("link"))
+              .filter(F.col("restaurant_id").isNotNull() & F.col("link").isNotNull())
+              .distinct())
+    # Linking each id to the smallest one of its name and district suffices.
+    first = listed.groupBy("link").agg(F.min("restaurant_id").alias("first_id"))
+    groups = connected_components(listed.join(first, "link").select("restaurant_id", "first_id"))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
+    return (groups.join(sizes.filter(F.col("group_size") >= 2), "component")
+            .select(F.col("node").alias("restaurant_id"), F.col("component").alias("group_id"), "group_size"))

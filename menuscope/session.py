@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. AQE re-plans joins and coalesces shuffle
 # partitions at run time; the session time zone is pinned so zoneless load
@@ -44,17 +46,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def cut_lineage(df):
-    """Checkpoint ``df`` to the shared checkpoint folder and return the stored copy.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the shared checkpoint folder and return the stored copy.
 
-    Uses ``spark.checkpoint.dir`` from the session; when no checkpoint folder
-    is configured at all the DataFrame is returned unchanged (its lineage then
-    keeps growing, which only iterative jobs notice).
+    Unlike ``checkpoint()`` this computes ``df`` once and keeps it columnar, so
+    later steps read only the columns they need. Raises if no shared folder is
+    configured. The tables stay until the checkpoint folder is cleared.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            return df
-        sc.setCheckpointDir(configured)
-    return df.checkpoint()
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
