@@ -11,13 +11,15 @@ and the pieces find their places by their number among pieces of their length.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -28,33 +30,19 @@ from menuscope.sources.tables import read_table
 
 CAPACITY = 2048
 END_ID = 0
-TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECES = "doc_id long, piece int, start long, length int, ids binary, part int, nth long"
-# A byte-level vocabulary never joins text across a blank that a visible
-# character follows, so the stretches between such blanks are encoded alone.
-STRETCH = re.compile(r" (?=\S)")
+# How the vocabulary's training split text: contractions, then letters, digits or
+# signs with one blank before them, then white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 
 
-class StretchIds(dict):
-    """Token ids (little-endian, 4 bytes each) by stretch of text; starts anew when it is full."""
-
-    def __init__(self, tokenizer_path: str, most: int = 400_000):
-        from tokenizers import Tokenizer
-        super().__init__()
-        self.tokenizer, self.most = Tokenizer.from_file(tokenizer_path), most
-
-    def __missing__(self, stretch: str) -> bytes:
-        ids = self.tokenizer.encode(stretch, add_special_tokens=False).ids
-        found = b"".join(i.to_bytes(4, "little") for i in ids)
-        if len(stretch) < 64:
-            if len(self) >= self.most:
-                self.clear()
-            self[stretch] = found
-        return found
-
-    def of(self, text: str) -> bytes:
-        first, *others = STRETCH.split(text)
-        return self[first] + b"".join([self[" " + x] for x in others])
+def byte_bpe(ranks_path: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a rank file; its end-of-text mark has the id after the last rank."""
+    with open(ranks_path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def cut_points(length: int, capacity: int) -> list[int]:
@@ -62,7 +50,7 @@ def cut_points(length: int, capacity: int) -> list[int]:
     return [0, *range(length % capacity or capacity, length, capacity)]
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
+def tokenized_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY,
                      end_id: int = END_ID) -> DataFrame:
     """Pieces of at most ``capacity`` tokens of every document, with their ids.
 
@@ -71,14 +59,14 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPAC
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, part, seen = StretchIds(tokenizer_path), TaskContext.get().partitionId(), Counter()
+        tokenizer, part, seen = byte_bpe(ranks_path), TaskContext.get().partitionId(), Counter()
         names = [x.split()[0] for x in PIECES.split(", ")]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int64()]
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = []
                 for doc_id, text in zip(*(x.to_pylist() for x in batch.slice(at, 500).columns), strict=True):
-                    ids = ids_of.of(text or "") + end
+                    ids = array("I", tokenizer.encode(text or "", allowed_special="all")).tobytes() + end
                     starts = cut_points(len(ids) // 4, capacity)
                     for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids) // 4], strict=True)):
                         rows.append((doc_id, piece, start, stop - start, ids[4 * start:4 * stop], part,
@@ -147,7 +135,7 @@ def plan_bins(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[in
     return runs
 
 
-def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Every document's tokens with their places in sequences of ``capacity`` tokens.
 
     Returns doc_id, piece, start, length, ids (little-endian, 4 bytes each),
@@ -155,7 +143,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id:
     text is one token. Longer documents are cut; repeated rows are packed each.
     An empty table gives no rows.
     """
-    pieces = cut_lineage(tokenized_pieces(docs, tokenizer_path, capacity, end_id))
+    pieces = cut_lineage(tokenized_pieces(docs, ranks_path, capacity, end_id))
     per_part = cut_lineage(pieces.groupBy("part", "length").count())
     counts = per_part.groupBy("length").agg(F.sum("count").alias("count")).collect()  # one row per length
     runs = plan_bins({r["length"]: r["count"] for r in counts}, capacity)
@@ -173,7 +161,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
     packed = pack(read_table(spark, data_dir, "documents"), path)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "sequence_id", "offset")
