@@ -22,6 +22,7 @@ from menuscope.sources.tables import read_table
 GRAMS = 4096
 CENTROIDS = 4
 PER_LANGUAGE = 800
+MOST_LANGUAGES = 1000
 SIZE_CLASSES = 18
 UNDETERMINED = "und"
 # Letters keep their (lower-case) byte, bytes of other alphabets too; the rest separates words.
@@ -79,7 +80,8 @@ def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE, centr
     """Learn from the text and lang of ``labelled``.
 
     Trigram frequencies count every document; centroids are clustered from about
-    ``per_language`` documents of each language, chosen by a hash of their text.
+    ``per_language`` documents of each language, chosen by a hash of their text, for the
+    ``MOST_LANGUAGES`` tags with the most documents.
     """
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
 
@@ -107,9 +109,9 @@ def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE, centr
         lowest = [best[sizes >= min(size, sizes.max())].min() if size >= sizes.min() else 0.0 for size in range(SIZE_CLASSES)]
         return pd.DataFrame({"lang": key[0], "centroid": list(middle), "lowest": [lowest] * len(middle)})
 
-    sizes = known.groupBy("lang").agg(F.count("*").alias("documents"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("documents")).orderBy(F.desc("documents"), "lang").limit(MOST_LANGUAGES)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("documents") < per_language * (1 << 20)
-    rows = known.join(sizes, "lang").where(draw).select("lang", "text").groupBy("lang").applyInPandas(
+    rows = known.join(F.broadcast(sizes), "lang").where(draw).select("lang", "text").groupBy("lang").applyInPandas(
         centres, "lang string, centroid array<double>, lowest array<double>").orderBy("lang", "centroid").collect()
     return Languages(idf, [r["lang"] for r in rows], np.array([r["centroid"] for r in rows]).reshape(-1, GRAMS),
                      np.array([r["lowest"] for r in rows]).min(axis=0, initial=1.0) if rows else np.ones(SIZE_CLASSES))
