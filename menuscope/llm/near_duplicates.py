@@ -3,9 +3,9 @@
 Two documents link when their sets of 5-word shingles have a Jaccard similarity
 of at least 0.8. If the shingles of all sets are sorted in one order, two such
 sets must share one among their first fifth (the prefix). Rare shingles come
-first in that order, so prefixes of unrelated documents hardly ever meet. The
-order starts with a fixed quarter of all shingles, by hash, which suffices for
-the prefixes of all but short documents; only these are counted and moved.
+first in that order, so prefixes of unrelated documents hardly ever meet. For
+all but short documents the order starts with a fixed part of all shingles, by
+hash, that is large enough for the prefixes; only these are counted and moved.
 
 A large group of copies has far too many pairs to list. So every set is first
 compared with one leader per prefix shingle it has, which joins such groups
@@ -17,6 +17,7 @@ before their texts are read, and each pair left is verified once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,9 +31,11 @@ from menuscope.session import cut_lineage
 from menuscope.sources.tables import read_table
 
 WORDS = 5
-FIRST_QUARTER = np.uint64(1 << 62)
-PROFILE_CELLS = 32
-SETS = "doc_id long, set_id long, n_shingles long, n_first int, shingles array<long>, profile array<int>"
+# Long sets are ordered by the hashes below FIRST first; sets of up to SHORT shingles list them all.
+FIRST = int(0.3 * (1 << 64))
+SHORT = 100
+SIGNATURE_BITS = 1024
+SETS = "doc_id long, set_id long, n_shingles long, n_first int, shingles array<long>, signature array<long>"
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -55,17 +58,31 @@ def prefix_length(n: int) -> int:
     return n - (4 * n + 4) // 5 + 1
 
 
+def listed_shingles(found: np.ndarray) -> np.ndarray:
+    """The shingles by which a set is compared, marked in the last bit by the order they belong to.
+
+    Similar sets differ in size by a fifth at most, so two of them always share
+    an order: the one of short sets (1), of long sets (0), or both.
+    """
+    listed, first = [], int(np.searchsorted(found, np.uint64(FIRST)))
+    if len(found) * 4 <= SHORT * 5:
+        listed.append(found | np.uint64(1))
+    if len(found) > SHORT:
+        listed.append((found[:first] if first >= prefix_length(len(found)) else found) & ~np.uint64(1))
+    return np.concatenate(listed)
+
+
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for text in batch["text"]:
             found = shingle_set(text)
-            first = int(np.searchsorted(found, FIRST_QUARTER))
-            moved = found[:first] if first >= prefix_length(len(found)) else found
-            profile = np.bincount((found & np.uint64(PROFILE_CELLS - 1)).astype(np.int64), minlength=PROFILE_CELLS)
-            rows.append((np.int64(xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)), len(found), first,
-                         moved.view(np.int64), profile.astype(np.int32)))
-        made = pd.DataFrame(rows, columns=["set_id", "n_shingles", "n_first", "shingles", "profile"])
+            cells = (found >> np.uint64(8)) & np.uint64(SIGNATURE_BITS - 1)
+            odd = np.bincount(cells.astype(np.int64), minlength=SIGNATURE_BITS) & 1
+            rows.append((np.int64(xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)), len(found),
+                         int(np.searchsorted(found, np.uint64(FIRST))), listed_shingles(found).view(np.int64),
+                         np.packbits(odd.astype(np.uint8)).view(np.int64)))
+        made = pd.DataFrame(rows, columns=["set_id", "n_shingles", "n_first", "shingles", "signature"])
         made.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy(dtype=object, na_value=None))
         yield made
 
@@ -79,26 +96,33 @@ def prefixes(sets: DataFrame) -> DataFrame:
     shared = (rows.groupBy("shingle").agg(F.count("*").alias("documents"), F.min("set_id").alias("a"), F.max("set_id").alias("b"))
               .where("a <> b").select("shingle", "documents"))
     # A frequent shingle is one row here; adaptive execution splits its side of the join.
-    late = ~F.col("shingle").between(0, int(FIRST_QUARTER) - 1)
-    held = rows.join(shared, "shingle").groupBy("set_id").agg(
+    short = F.col("shingle").bitwiseAND(1) == 1
+    late = ~short & ~F.col("shingle").between(0, FIRST - 1)
+    held = rows.join(shared, "shingle").groupBy("set_id", short.alias("short")).agg(
         F.sort_array(F.collect_set(F.struct(late.alias("late"), "documents", "shingle"))).alias("held"))
-    sizes = sets.select("set_id", "n_shingles", "n_first", "profile").dropDuplicates(["set_id"])
+    sizes = sets.select("set_id", "n_shingles", "n_first", "signature").dropDuplicates(["set_id"])
     early = F.size(F.filter("held", lambda x: ~x["late"]))
-    listed = held.join(sizes, "set_id").withColumn("early", early).select(
+    listed = held.join(sizes, "set_id").withColumns({
+        "early": early, "n_first": F.when(F.col("short"), F.col("n_shingles")).otherwise(F.col("n_first"))}).select(
         "*", F.posexplode("held").alias("nth", "item"))
     # Before a shared shingle stand the unshared ones of its part, and all of the part before.
     place = F.when(~F.col("item.late"), F.col("n_first") - F.col("early") + F.col("nth")).otherwise(
-        F.col("n_shingles") - F.size("held") + F.col("early") + F.col("nth"))
+        F.col("n_shingles") - F.size("held") + F.col("nth"))
     least = F.floor((4 * F.col("n_shingles") + 4) / 5)
     return (listed.withColumn("place", place).where(F.col("place") <= F.col("n_shingles") - least)
-            .select(F.col("item.shingle").alias("shingle"), "set_id", "n_shingles", "place", "profile"))
+            .select(F.col("item.shingle").alias("shingle"), "set_id", "n_shingles", "place", "signature"))
 
 
 def _may_link(a: str, b: str) -> Column:
-    """Length, positional and suffix filters for two sets that share a shingle."""
+    """Length, positional and suffix filters for two sets that share a shingle.
+
+    The suffix filter compares, for each of many hash cells, whether the sets
+    have an odd number of shingles there: each difference is a shingle apart.
+    """
     n_a, n_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     shared_at_most = F.least(n_a - F.col(f"{a}.place"), n_b - F.col(f"{b}.place"))
-    apart_at_least = F.aggregate(F.zip_with(f"{a}.profile", f"{b}.profile", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+    apart_at_least = reduce(Column.__add__, (
+        F.bit_count(F.col(f"{a}.signature")[k].bitwiseXOR(F.col(f"{b}.signature")[k])) for k in range(SIGNATURE_BITS // 64)))
     return ((5 * n_a >= 4 * n_b) & (5 * n_b >= 4 * n_a) & (9 * shared_at_most >= 4 * (n_a + n_b))
             & (9 * apart_at_least <= n_a + n_b))
 
@@ -122,6 +146,10 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return cut_lineage(pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long"))
 
 
+def pairs_of(joined: DataFrame) -> DataFrame:
+    return joined.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """Group of each row of ``docs`` (doc_id, text; further columns are ignored).
 
@@ -139,9 +167,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     texts = cut_lineage(with_ids(docs.select(F.col("doc_id").cast("long"), "text"), chosen.select("doc_id"))
                         .join(chosen, "doc_id").select("set_id", "text"))
 
-    leaders = postings.groupBy("shingle").agg(F.min("set_id").alias("b"))
-    first = postings.join(leaders, "shingle").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
-    links = verified(first, texts)
+    # The copy with the fewest shingles of its own has the lowest place: the middle of its group.
+    leaders = postings.groupBy("shingle").agg(F.min(F.struct("place", "set_id")).alias("least")).select("shingle", "least.set_id")
+    a, b = postings.alias("a"), postings.join(leaders, ["shingle", "set_id"], "left_semi").alias("b")
+    near = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") != F.col("b.set_id")) & _may_link("a", "b"))
+    links = verified(pairs_of(near), texts)
 
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     grouped = cut_lineage(postings.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
@@ -149,7 +179,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     open_postings = cut_lineage(grouped.join(mixed, "shingle", "left_semi"))
     a, b = open_postings.alias("a"), open_postings.alias("b")
     rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & _may_link("a", "b"))
-    links = links.unionByName(verified(rest.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct(), texts))
+    links = links.unionByName(verified(pairs_of(rest), texts))
 
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     found = cut_lineage(every.select("doc_id", "set_id", "n_shingles").join(groups, "set_id", "left").select(
