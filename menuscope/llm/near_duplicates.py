@@ -34,7 +34,7 @@ WORDS = 5
 # Long sets are ordered by the hashes below FIRST first; sets of up to SHORT shingles list them all.
 FIRST = int(0.3 * (1 << 64))
 SHORT = 100
-SIGNATURE_BITS = 1024
+SIGNATURE_BITS = 512
 SETS = "doc_id long, set_id long, n_shingles long, n_first int, shingles array<long>, signature array<long>"
 
 
@@ -174,9 +174,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     links = verified(pairs_of(near), texts)
 
     groups = connected_components(links).withColumnRenamed("node", "set_id")
-    grouped = cut_lineage(postings.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
+    # Only the narrow columns are grouped; signatures follow for shingles that still join two groups.
+    grouped = cut_lineage(postings.select("shingle", "set_id").join(groups, "set_id", "left")
+                          .withColumn("component", F.coalesce("component", "set_id")))
     mixed = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("shingle")
-    open_postings = cut_lineage(grouped.join(mixed, "shingle", "left_semi"))
+    open_postings = cut_lineage(postings.join(grouped.join(mixed, "shingle", "left_semi"), ["shingle", "set_id"]))
     a, b = open_postings.alias("a"), open_postings.alias("b")
     rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & _may_link("a", "b"))
     links = links.unionByName(verified(pairs_of(rest), texts))
