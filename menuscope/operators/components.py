@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while before[0]:
         both = stars.unionByName(stars.select(F.col("other").alias("node"), F.col("node").alias("other")))
         hung = (both.join(_nearest(both), "node").where("other > node")
-                .select(F.col("other").alias("node"), F.least("node", "least").alias("other")).distinct())
+                .select(F.col("other").alias("node"), F.least("node", "least").alias("other")))
         lowest = _nearest(hung)
         moved = (hung.join(lowest, "node").where("other > least")
                  .select(F.col("other").alias("node"), F.col("least").alias("other")))
