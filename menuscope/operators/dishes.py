@@ -64,10 +64,13 @@ def approx_distinct_dishes_by_cuisine(overview: DataFrame, rsd: float = 0.01) ->
     across tasks, so no cuisine's names are ever gathered in one place.
     """
     named = with_dish_name(overview.filter(F.col("menu_item_name").isNotNull()))
-    return (named.groupBy("restaurant_cuisine")
-            .agg(F.count_distinct("restaurant_id").alias("restaurants"),
-                 F.approx_count_distinct("dish_name", rsd).cast("double")
-                 .alias("distinct_dishes_estimate")))
+    # Counted apart, so that sketches are grouped by cuisine and not by restaurant.
+    restaurants = (named.select(F.col("restaurant_cuisine").alias("cuisine"), "restaurant_id").distinct()
+                   .groupBy("cuisine").agg(F.count("restaurant_id").alias("restaurants")))
+    dishes = named.groupBy("restaurant_cuisine").agg(
+        F.approx_count_distinct("dish_name", rsd).cast("double").alias("distinct_dishes_estimate"))
+    return (dishes.join(restaurants, F.col("restaurant_cuisine").eqNullSafe(F.col("cuisine")))
+            .select("restaurant_cuisine", "restaurants", "distinct_dishes_estimate"))
 
 
 def approx_frequent_dish_names(menu_current: DataFrame, share: float = 0.005) -> DataFrame:

@@ -39,25 +39,16 @@ MENU_ENTRY = RecordSpec(
             Field("menu_item_price", "span", "price")))
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Pages spread over all task slots when the input has fewer splits than that.
-
-    Parsing is the costly step and runs in Python; a page table stored in a few
-    large files would otherwise be parsed by a few tasks. Large inputs already
-    have many splits and are left as they are (no extra shuffle of HTML).
-    """
-    slots = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < slots:
-        return pages.repartition(slots)
-    return pages
-
-
 def extract_records(pages: DataFrame, spec: RecordSpec, id_column: str = "fetch_id",
                     carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per record of each page: the page id, ``position`` (1-based among
     the page's matching containers), carried page columns and one text column
-    per field."""
-    pages = spread(pages.select(id_column, *carry, "html"))
+    per field.
+
+    Pages are parsed where they are read; for more parallel tasks, read with
+    smaller splits (``spark.sql.files.maxPartitionBytes``).
+    """
+    pages = pages.select(id_column, *carry, "html")
     schema = StructType([StructField(id_column, LongType()), StructField("position", LongType())]
                         + [StructField(c, StringType()) for c in carry]
                         + [StructField(f.name, StringType()) for f in spec.fields])

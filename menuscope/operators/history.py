@@ -283,8 +283,7 @@ def price_index_by_run(staging_menu: DataFrame) -> DataFrame:
 
 def menu_item_lifetimes(staging_menu: DataFrame) -> DataFrame:
     """First and last load time, number of load times and price range of each item."""
-    typed = clean_menu(staging_menu).filter(F.col("uploaded_at").isNotNull())
-    return (typed.groupBy(*MENU_ITEM_KEY)
+    return (clean_menu(staging_menu).groupBy(*MENU_ITEM_KEY)
             .agg(F.min("uploaded_at").alias("first_seen"), F.max("uploaded_at").alias("last_seen"),
                  F.count_distinct("uploaded_at").alias("observations"),
                  F.min("menu_item_price").alias("min_price"),
@@ -292,16 +291,19 @@ def menu_item_lifetimes(staging_menu: DataFrame) -> DataFrame:
 
 
 def restaurant_lifetimes(staging_restaurants: DataFrame) -> DataFrame:
-    """First and last run, runs seen, runs spanned and rating range of each restaurant."""
-    typed = clean_restaurants(staging_restaurants).filter(F.col("uploaded_at").isNotNull())
+    """First and last run, runs seen, runs spanned and rating range of each restaurant.
+
+    A restaurant without any parsed load time has no first or last run.
+    """
+    typed = clean_restaurants(staging_restaurants)
     life = (typed.groupBy("restaurant_id")
             .agg(F.min("uploaded_at").alias("first_seen"), F.max("uploaded_at").alias("last_seen"),
                  F.count_distinct("uploaded_at").alias("runs_seen"),
                  F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating")))
-    runs = load_times(typed).select("uploaded_at", "run_no")
+    runs = load_times(typed.filter(F.col("uploaded_at").isNotNull())).select("uploaded_at", "run_no")
     first = runs.select(F.col("uploaded_at").alias("first_seen"), F.col("run_no").alias("_first_no"))
     last = runs.select(F.col("uploaded_at").alias("last_seen"), F.col("run_no").alias("_last_no"))
-    return (life.join(first, "first_seen").join(last, "last_seen")
+    return (life.join(first, "first_seen", "left").join(last, "last_seen", "left")
             .select("restaurant_id", "first_seen", "last_seen", "runs_seen",
                     (F.col("_last_no") - F.col("_first_no") + 1).alias("runs_span"),
                     "min_rating", "max_rating"))
@@ -345,7 +347,7 @@ def restaurant_churn_by_run(staging_restaurants: DataFrame) -> DataFrame:
     another run's full list.
     """
     typed = clean_restaurants(staging_restaurants).filter(F.col("uploaded_at").isNotNull())
-    runs = load_times(typed).select("uploaded_at", "run_no", "runs_after")
+    runs = load_times(typed.filter(F.col("uploaded_at").isNotNull())).select("uploaded_at", "run_no", "runs_after")
     seen = typed.select("restaurant_id", "uploaded_at").distinct().join(runs, "uploaded_at")
     w = Window.partitionBy("restaurant_id").orderBy("run_no")
     seen = seen.select("restaurant_id", "run_no", "runs_after",

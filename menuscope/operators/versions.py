@@ -159,10 +159,10 @@ def current_menu_from_typed(typed: DataFrame, first: list[Column] | None = None,
 
 def restaurants_current(staging: DataFrame) -> DataFrame:
     """Latest version of each restaurant with the previous rating, reviews and changes."""
-    return current_restaurants_from_typed(typed_restaurants_with_text(distinct_history(staging)))
+    return current_restaurants_from_typed(typed_restaurants_with_text(staging))
 
 
 def menu_current(staging: DataFrame, keep_load_text: bool = False) -> DataFrame:
     """Latest version of each menu item with its price change and prior load-time text."""
-    return current_menu_from_typed(typed_menu_with_text(distinct_history(staging)),
+    return current_menu_from_typed(typed_menu_with_text(staging),
                                    keep_load_text=keep_load_text)

@@ -32,7 +32,7 @@ def start_menu_run_counts(spark: SparkSession, root: str, source_dir: str,
     """Start the two counting queries over menu history files in ``source_dir``;
     returns the streaming queries."""
     rows = (spark.readStream.schema(STAGING_MENU).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source_dir))
+            .parquet(source_dir).where(parse_load_time("uploaded_at").isNotNull()))
     distinct_rows = (rows.dropDuplicates(MENU_TEXT_COLUMNS)
                      .groupBy(parse_load_time("uploaded_at").alias("uploaded_at"))
                      .agg(F.count("*").alias("distinct_rows")))

@@ -4,6 +4,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from menuscope.functions import parsing
 from menuscope.functions import id_from_href, parse_price, parse_rating, parse_reviews
 from menuscope.functions.parsing import parse_load_time
 
@@ -44,3 +45,9 @@ def test_load_time(spark, text, ok):
 @pytest.mark.parametrize("href,want", [("/a/b/c?x=1", "c?x=1"), ("/a/b/", ""), ("c", "c")])
 def test_id_from_href(spark, href, want):
     assert _one(spark, id_from_href, href) == want
+
+
+def test_a_final_line_break_is_not_part_of_a_value(spark):
+    row = spark.createDataFrame([("5/6\n", "20 reviews\n", "€7.50\n", "2024-01-02 03:04:05\n")], "a string, b string, c string, d string").select(
+        parsing.parse_rating("a"), parsing.parse_reviews("b"), parsing.parse_price("c"), parsing.parse_load_time("d")).first()
+    assert list(row) == [None] * 4

@@ -11,12 +11,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["restaurants_current", "menu_current",
-                                  "restaurant_versions", "menu_versions"])
-def test_versions_dedupe_then_shuffle_by_key_and_never_join(spark, name):
+@pytest.mark.parametrize("name, exchanges", [("restaurants_current", 1), ("menu_current", 1),
+                                             ("restaurant_versions", 2), ("menu_versions", 2)])
+def test_versions_shuffle_by_key_and_never_join(spark, name, exchanges):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
-    # One exchange for the map-side-combined distinct, one by entity key.
-    assert plan.count("Exchange hashpartitioning") == 2, plan
+    # One exchange by entity key; version lists remove repeated rows in another before it.
+    assert plan.count("Exchange hashpartitioning") == exchanges, plan
     assert "Join" not in plan
 
 
