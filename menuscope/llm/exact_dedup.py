@@ -19,8 +19,11 @@ from menuscope.session import checkpoint_root
 from menuscope.sources.tables import read_table
 
 FINGERPRINTS = "doc_id long, text_sha256 string, located_in string"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is kept on disk; without preallocated files, since each of many partitions would take megabytes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # Cells of a coarse hash by which most unrepeated texts skip the byte comparison.
 CELLS = 1 << 20
 
@@ -53,13 +56,15 @@ def update_state(docs: DataFrame, state_dir: str) -> DataFrame:
     def store(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{state_dir}/texts/batch={batch}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         (state.writeStream.outputMode("update").option("checkpointLocation", f"{state_dir}/checkpoint")
          .trigger(availableNow=True).foreachBatch(store).start().awaitTermination())
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     # A text changes its row whenever copies arrive; the last has seen the most.
     seen = F.struct("group_size", "keep_id", "located_in")
     return (spark.read.parquet(f"{state_dir}/texts").groupBy("text_sha256").agg(F.max(seen).alias("last"))
