@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from menuscope.operators import ingest
 from menuscope.plans import jobs
 from menuscope.sources.tables import read_table
 from menuscope.streaming import counts, current
+from menuscope.streaming import ingest as stream_ingest
 
 from .compare import normalize_rows
 from .conftest import data_dir
@@ -55,3 +57,20 @@ def test_running_counts(spark, scratch):
     want = jobs.menu_run_summary(spark, data_dir(FOLDER)).select("uploaded_at", "distinct_rows",
                                                                   "restaurants")
     assert normalize_rows(got.collect()) == normalize_rows(want.collect())
+
+
+def test_second_crawl_starts_afresh(spark, scratch):
+    listing = read_table(spark, data_dir("sf0.001"), "listing_pages")
+    menus = read_table(spark, data_dir("sf0.001"), "menu_pages")
+    crawls = [("2024-03-22 09:00:00", "2024-03-22 09:05:00", listing.where("page <= 2")),
+              ("2024-03-29 09:00:00", "2024-03-29 09:05:00", listing)]
+    for n, (at_restaurants, at_menus, fetched) in enumerate(crawls):
+        fetched.coalesce(1).write.parquet(f"{scratch}/listing{n}")
+        menus.coalesce(1).write.parquet(f"{scratch}/menus{n}")
+        restaurants, dishes = stream_ingest.run_crawl_ingest(
+            spark, scratch + "/root", f"{scratch}/listing{n}", f"{scratch}/menus{n}", at_restaurants, at_menus)
+        records = ingest.restaurant_records(fetched)
+        want = ingest.restaurant_batch(records, at_restaurants)
+        assert normalize_rows(restaurants.collect()) == normalize_rows(want.select(*restaurants.columns).collect())
+        want = ingest.menu_batch(ingest.menu_records(menus, ingest.kept_restaurant_ids(records)), at_menus)
+        assert normalize_rows(dishes.collect()) == normalize_rows(want.select(*dishes.columns).collect())
