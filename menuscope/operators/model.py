@@ -37,15 +37,15 @@ def menu_examples(overview: DataFrame, features: int = 1 << 16) -> DataFrame:
              .select("restaurant_id", "restaurant_cuisine",
                      normalize_name("menu_item_name").alias("dish_name")).distinct())
     words = (names.select("restaurant_id", "restaurant_cuisine",
-                          F.explode(F.split("dish_name", WORD_SPLIT)).alias("word"))
-             .filter(F.col("word") != ""))
-    index = F.pmod(F.xxhash64("word"), F.lit(features)).cast("int").alias("i")
+                          F.explode(F.split("dish_name", WORD_SPLIT)).alias("word")))
+    # A menu without any letter or digit stays an example, one without words.
+    index = F.when(F.col("word") != "", F.pmod(F.xxhash64("word"), F.lit(features)).cast("int")).alias("i")
     counts = (words.select("restaurant_id", "restaurant_cuisine", index)
               .groupBy("restaurant_id", "restaurant_cuisine", "i")
               .agg(F.count("*").cast("double").alias("c")))
     # At most ``features`` terms per restaurant, however long its menu.
     terms = counts.groupBy("restaurant_id", "restaurant_cuisine").agg(
-        F.sort_array(F.collect_list(F.struct("i", "c"))).alias("terms"))
+        F.sort_array(F.collect_list(F.when(F.col("i").isNotNull(), F.struct("i", "c")))).alias("terms"))
 
     def to_vector(ts):
         return SparseVector(features, [t["i"] for t in ts], [t["c"] for t in ts])

@@ -36,8 +36,17 @@ def similar_menus(menu_current: DataFrame, min_similarity: float = 0.7, bands: i
     A pair of similarity s becomes a candidate with probability
     1 - (1 - s^rows)^bands: with 20 bands of 5 rows, a pair at 0.9 is missed
     with probability about 2e-8. Reported similarities are exact.
+
+    Restaurants with equal menus, such as the branches of a chain, are compared
+    as one; their pairs are formed only in the result.
     """
-    sets = menu_sets(menu_current, min_names)
+    named = menu_sets(menu_current, min_names)
+    name_hash = F.xxhash64("dish_name")
+    menus = named.groupBy("restaurant_id", "set_size").agg(
+        F.bit_xor(name_hash).alias("x"), F.bit_xor(F.xxhash64(F.lit("second"), name_hash)).alias("y"))
+    first = menus.groupBy("set_size", "x", "y").agg(F.min("restaurant_id").alias("menu"))
+    members = menus.join(first, ["set_size", "x", "y"]).select("menu", "restaurant_id")
+    sets = named.join(first.select(F.col("menu").alias("restaurant_id")), "restaurant_id", "left_semi")
     n = bands * rows
     # Hash each name once; the n hash functions are seeded re-hashes of that value.
     hashed = sets.select("restaurant_id", F.xxhash64("dish_name").alias("_h"))
@@ -65,7 +74,14 @@ def similar_menus(menu_current: DataFrame, min_similarity: float = 0.7, bands: i
     scored = shared.join(sizes_b, "restaurant_b").select(
         "restaurant_a", "restaurant_b",
         (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("similarity"))
-    return scored.filter(F.col("similarity") >= min_similarity)
+    alike = scored.filter(F.col("similarity") >= min_similarity).unionByName(
+        first.select(F.col("menu").alias("restaurant_a"), F.col("menu").alias("restaurant_b"), F.lit(1.0).alias("similarity")))
+    of_a = members.select(F.col("menu").alias("restaurant_a"), F.col("restaurant_id").alias("one"))
+    of_b = members.select(F.col("menu").alias("restaurant_b"), F.col("restaurant_id").alias("other"))
+    return (alike.join(of_a, "restaurant_a").join(of_b, "restaurant_b")
+            .filter((F.col("restaurant_a") != F.col("restaurant_b")) | (F.col("one") < F.col("other")))
+            .select(F.least("one", "other").alias("restaurant_a"), F.greatest("one", "other").alias("restaurant_b"),
+                    "similarity"))
 
 
 def duplicate_listing_groups(staging_restaurants: DataFrame) -> DataFrame:

@@ -53,6 +53,17 @@ def test_similar_menus_against_all_pairs(spark):
     assert not any("tiny" in k for pair in got for k in pair)
 
 
+def test_branches_with_equal_menus_pair_once(spark):
+    branches = spark.range(300).select(F.format_string("b%04d", "id").alias("restaurant_id"))
+    names = spark.createDataFrame([(f"dish {i}",) for i in range(8)], "menu_item_name string")
+    near = spark.createDataFrame([("a", f"dish {i}") for i in range(9)], "restaurant_id string, menu_item_name string")
+    menus = branches.join(names).select("restaurant_id", "menu_item_name").unionByName(near)
+    found = similarity.similar_menus(menus)
+    assert found.where("restaurant_a <> 'a'").agg(F.count("*"), F.min("similarity")).first()[:] == (300 * 299 // 2, 1.0)
+    assert found.where("restaurant_a >= restaurant_b").isEmpty()
+    assert found.count() == found.distinct().count()
+
+
 def _components(rows):
     parent = {}
 
@@ -147,18 +158,27 @@ def test_cuisine_model_beats_majority(spark, scratch):
     truth = {r.restaurant_id: r.restaurant_cuisine
              for r in model.menu_examples(ov).select("restaurant_id", "restaurant_cuisine").collect()}
     rows = pred.collect()
-    assert rows and all(model.held_out(F.lit(r.restaurant_id)) is not None for r in rows)
+    named = ov.where("menu_item_name is not null and restaurant_id rlike '[01]$'")
+    assert sorted(r.restaurant_id for r in rows) == sorted(
+        r.restaurant_id for r in named.select("restaurant_id").distinct().collect())
     labels = [truth[r.restaurant_id] for r in rows]
     accuracy = sum(r.predicted_cuisine == truth[r.restaurant_id] for r in rows) / len(rows)
     majority = Counter(labels).most_common(1)[0][1] / len(labels)
     assert accuracy >= majority + 0.15
 
 
+def test_menu_without_words_stays_an_example(spark):
+    ov = spark.createDataFrame([("r1", "thai", "***"), ("r2", "thai", "Pad 1")],
+                               "restaurant_id string, restaurant_cuisine string, menu_item_name string")
+    sizes = {r.restaurant_id: r.features.numNonzeros() for r in model.menu_examples(ov).collect()}
+    assert sizes == {"r1": 0, "r2": 2}
+
+
 def test_sketches_within_bounds(spark):
     mc = jobs.current_menu(spark, data_dir("sf0.01"))
     ov = jobs.current_overview(spark, data_dir("sf0.01"))
-    est = {r.restaurant_cuisine: r.distinct_dishes_estimate
-           for r in dishes.approx_distinct_dishes_by_cuisine(ov).collect()}
+    est = {r.restaurant_cuisine: r.distinct_namesestimate
+           for r in dishes.approx_distinct_namesby_cuisine(ov).collect()}
     exact = {r.restaurant_cuisine: r["n"] for r in dishes.with_dish_name(
         ov.filter(F.col("menu_item_name").isNotNull())).groupBy("restaurant_cuisine")
         .agg(F.count_distinct("dish_name").alias("n")).collect()}
