@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ingest, marts, merge, versions
 from ..schemas import MENU_TEXT_COLUMNS, RESTAURANT_TEXT_COLUMNS
-from ..sources.lake import Lake, batch_id, bucket_of
+from ..sources.lake import DEFAULT_BUCKETS, Lake, batch_id
 from ..sources.tables import read_table
 
 MART_TABLES = ["restaurants_current", "menu_current", "overview", "price_by_restaurant",
@@ -43,16 +43,17 @@ def read_mart(lake: Lake, name: str) -> DataFrame:
     return lake.spark.read.parquet(lake.path(name))
 
 
-def write_marts(lake: Lake, restaurants: DataFrame, menu: DataFrame) -> dict[str, DataFrame]:
+def write_marts(lake: Lake, restaurants: DataFrame, menu: DataFrame,
+                buckets: int = DEFAULT_BUCKETS) -> dict[str, DataFrame]:
     """Write the seven report tables in dependency order; each later one reads the
     stored earlier ones. ``menu_current`` is stored with ``uploaded_at_text``."""
-    rc = lake.overwrite_by_restaurant(restaurants, "restaurants_current")
-    mc = lake.overwrite_by_restaurant(menu, "menu_current")
-    ov = lake.overwrite_by_restaurant(marts.overview(rc, _menu_view(mc)), "overview")
+    rc = lake.overwrite_by_restaurant(restaurants, "restaurants_current", buckets)
+    mc = lake.overwrite_by_restaurant(menu, "menu_current", buckets)
+    ov = lake.overwrite_by_restaurant(marts.overview(rc, _menu_view(mc)), "overview", buckets)
     return {
         "restaurants_current": rc, "menu_current": mc, "overview": ov,
         "price_by_restaurant": lake.overwrite_by_restaurant(marts.price_by_restaurant(mc),
-                                                            "price_by_restaurant"),
+                                                            "price_by_restaurant", buckets),
         "menu_size_by_cuisine": lake.overwrite(marts.menu_size_by_cuisine(ov), "menu_size_by_cuisine"),
         "price_profile_by_cuisine": lake.overwrite(marts.price_profile_by_cuisine(ov),
                                                    "price_profile_by_cuisine"),
@@ -60,18 +61,37 @@ def write_marts(lake: Lake, restaurants: DataFrame, menu: DataFrame) -> dict[str
     }
 
 
-def build_marts(spark: SparkSession, root: str) -> DataFrame:
+def build_marts(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Rebuild the seven report tables from the whole history under ``root``.
 
-    Returns one row per table with its number of rows.
+    The tables kept per restaurant get ``buckets`` hash buckets; later merges and
+    incremental builds keep that number. Returns one row per table with its number of rows.
     """
     lake = Lake(spark, root)
     history_r, history_m = lake.read("staging_restaurants"), lake.read("staging_menu")
     written = write_marts(lake, versions.restaurants_current(history_r),
-                          versions.menu_current(history_m, keep_load_text=True))
+                          versions.menu_current(history_m, keep_load_text=True), buckets)
     return _counts(spark, [(n, written[n].count()) for n in MART_TABLES], "row_count")
 
 
+def write_mart(spark: SparkSession, data_dir: str, out_root: str, name: str) -> DataFrame:
+    """Build report table ``name`` from the history under ``data_dir``, store it
+    under ``out_root`` (replacing it) and return the stored table."""
+    restaurants = versions.restaurants_current(read_table(spark, data_dir, "staging_restaurants"))
+    menu = versions.menu_current(read_table(spark, data_dir, "staging_menu"), keep_load_text=True)
+    overview = marts.overview(restaurants, _menu_view(menu))
+    built = {
+        "restaurants_current": restaurants, "menu_current": menu, "overview": overview,
+        "price_by_restaurant": marts.price_by_restaurant(menu),
+        "menu_size_by_cuisine": marts.menu_size_by_cuisine(overview),
+        "price_profile_by_cuisine": marts.price_profile_by_cuisine(overview),
+        "ratings_by_cuisine": marts.ratings_by_cuisine(restaurants),
+    }[name]
+    lake = Lake(spark, out_root)
+    (lake.overwrite_by_restaurant if name in BUCKETED_MARTS else lake.overwrite)(built, name)
+    return read_mart(lake, name)
+
+
 def crawl_run(loaded_at_restaurants: str, loaded_at_menus: str) -> str:
     return batch_id("crawl", loaded_at_restaurants + loaded_at_menus)
 
@@ -137,15 +157,11 @@ def refresh_all(spark: SparkSession, root: str, pages_dir: str,
                    "row_count")
 
 
-def _batch(lake: Lake, table: str, loaded_at: str, columns: list[str]) -> DataFrame:
+def appended_batch(lake: Lake, table: str, loaded_at: str, columns: list[str]) -> DataFrame:
+    """The rows that the batch loaded at ``loaded_at`` added to a history table."""
     return lake.spark.read.parquet(lake.batch_path(table, loaded_at)).select(*columns)
 
 
-def touched_buckets(restaurant_ids: DataFrame) -> DataFrame:
-    """The distinct buckets of the given restaurant ids."""
-    return restaurant_ids.select(bucket_of("restaurant_id").alias("bucket")).distinct()
-
-
 def upsert_current_tables(spark: SparkSession, root: str, loaded_at_restaurants: str,
                           loaded_at_menus: str) -> tuple[DataFrame, DataFrame]:
     """Merge the two committed batches into the stored current tables in place.
@@ -158,11 +174,11 @@ def upsert_current_tables(spark: SparkSession, root: str, loaded_at_restaurants:
     """
     lake = Lake(spark, root)
     run = crawl_run(loaded_at_restaurants, loaded_at_menus) + "_upsert"
-    br = _batch(lake, "staging_restaurants", loaded_at_restaurants, RESTAURANT_TEXT_COLUMNS)
-    bm = _batch(lake, "staging_menu", loaded_at_menus, MENU_TEXT_COLUMNS)
+    br = appended_batch(lake, "staging_restaurants", loaded_at_restaurants, RESTAURANT_TEXT_COLUMNS)
+    bm = appended_batch(lake, "staging_menu", loaded_at_menus, MENU_TEXT_COLUMNS)
     for name, batch, merge_fn in [("restaurants_current", br, merge.merge_restaurants_current),
                                   ("menu_current", bm, merge.merge_menu_current)]:
-        buckets = lake.write_work(touched_buckets(batch), run, f"{name}_buckets")
+        buckets = lake.touched_buckets(name, batch)
         old = lake.write_work(lake.read_by_restaurant(name, buckets), run, f"{name}_old")
         lake.replace_buckets(merge_fn(old, batch), name, run, buckets)
         lake.mark_done(run, name)
@@ -181,12 +197,17 @@ def incremental_build_marts(spark: SparkSession, root: str, pages_dir: str,
     ingest_snapshot(spark, root, pages_dir, loaded_at_restaurants, loaded_at_menus)
     lake = Lake(spark, root)
     run = crawl_run(loaded_at_restaurants, loaded_at_menus) + "_marts"
-    br = _batch(lake, "staging_restaurants", loaded_at_restaurants, RESTAURANT_TEXT_COLUMNS)
-    bm = _batch(lake, "staging_menu", loaded_at_menus, MENU_TEXT_COLUMNS)
-    buckets = lake.write_work(touched_buckets(br.select("restaurant_id")
-                                               .unionByName(bm.select("restaurant_id"))),
-                              run, "buckets")
-
+    br = appended_batch(lake, "staging_restaurants", loaded_at_restaurants, RESTAURANT_TEXT_COLUMNS)
+    bm = appended_batch(lake, "staging_menu", loaded_at_menus, MENU_TEXT_COLUMNS)
+    if len({lake.bucket_count(name) for name in BUCKETED_MARTS}) > 1:
+        raise ValueError("the tables kept per restaurant differ in their number of buckets; rebuild them together")
+    buckets = lake.touched_buckets("restaurants_current",
+                                   br.select("restaurant_id").unionByName(bm.select("restaurant_id")))
+
+    # Stored before anything is replaced, so that a restart never reads a half-written table.
+    old_small = {name: lake.stored_work(run, name + "_old") or lake.write_work(
+        lake.spark.read.parquet(lake.path(name)), run, name + "_old")
+        for name in MART_TABLES if name not in BUCKETED_MARTS}
     # The touched buckets before the update, kept for the cuisine recomputation.
     old_ov = lake.write_work(lake.read_by_restaurant("overview", buckets), run, "overview_old")
     old_rc = lake.write_work(lake.read_by_restaurant("restaurants_current", buckets),
@@ -210,7 +231,7 @@ def incremental_build_marts(spark: SparkSession, root: str, pages_dir: str,
     full_rc = lake.read_by_restaurant("restaurants_current")
 
     def by_cuisine(name, build, source, keys):
-        kept = lake.spark.read.parquet(lake.path(name)).join(keys, "restaurant_cuisine", "left_anti")
+        kept = old_small[name].join(keys, "restaurant_cuisine", "left_anti")
         fresh = build(source.join(keys, "restaurant_cuisine", "left_semi"))
         return lake.write_work(kept.unionByName(fresh), run, name + "_new")
 

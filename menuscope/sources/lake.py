@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from .tables import read_table, table_path
 
-# Hash buckets of tables kept per restaurant; raise it with the data (a bucket
-# should stay well under a few GB).
+# Hash buckets of a new table kept per restaurant, unless its writer names another
+# number. The folder names of a table hold its number (``buckets=64/bucket=5``).
 DEFAULT_BUCKETS = 64
 
 
@@ -30,6 +30,12 @@ def bucket_of(*cols: str, buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Rows of a bucket meet in one writer, but a bucket beyond the advisory
+    partition size, such as that of a food hall, is split over several."""
+    return df.hint("rebalance", F.col("bucket"))
+
+
 def batch_id(table: str, loaded_at: str) -> str:
     """Folder-safe, deterministic id of ``table``'s batch stamped ``loaded_at``."""
     return "b" + re.sub(r"[^0-9A-Za-z]", "", loaded_at) + "_" + table
@@ -110,33 +116,51 @@ class Lake:
 
     def write_work(self, df: DataFrame, run: str, name: str) -> DataFrame:
         """Write an intermediate result of run ``run`` once; reuse it on restart."""
-        path = f"{self.root}/_work/{run}/{name}.parquet"
-        if not self._exists(path + "/_SUCCESS"):
-            df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        stored = self.stored_work(run, name)
+        if stored is None:
+            df.write.mode("overwrite").parquet(self._work_path(run, name))
+            stored = self.stored_work(run, name)
+        return stored
+
+    def stored_work(self, run: str, name: str) -> DataFrame | None:
+        """An intermediate result that run ``run`` has completed, if any."""
+        path = self._work_path(run, name)
+        return self.spark.read.parquet(path) if self._exists(path + "/_SUCCESS") else None
+
+    def _work_path(self, run: str, name: str) -> str:
+        return f"{self.root}/_work/{run}/{name}.parquet"
 
     # -- tables kept per restaurant bucket -------------------------------------
     def overwrite_by_restaurant(self, df: DataFrame, name: str,
                                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
         """Replace table ``name``, partitioned by a hash bucket of restaurant_id so
         later updates can replace only the buckets they touch."""
-        # One writer per bucket: a file per bucket instead of one per task and bucket.
-        (df.withColumn("bucket", bucket_of("restaurant_id", buckets=buckets))
-         .repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(self.path(name)))
+        rows = df.withColumns({"buckets": F.lit(buckets), "bucket": bucket_of("restaurant_id", buckets=buckets)})
+        balanced(rows).write.mode("overwrite").partitionBy("buckets", "bucket").parquet(self.path(name))
         return self.read_by_restaurant(name)
 
-    def read_by_restaurant(self, name: str, buckets: DataFrame | None = None,
-                           keep_bucket: bool = False) -> DataFrame:
-        """A per-restaurant table, optionally only the ``buckets`` given (pruned at
-        run time). Marker rows of emptied buckets (NULL restaurant_id) are skipped."""
+    def bucket_count(self, name: str) -> int:
+        """The number of buckets that table ``name`` was written with."""
+        found = self._fs.globStatus(self._Path(f"{self.path(name)}/buckets=*")) or []
+        counts = {int(status.getPath().getName().partition("=")[2]) for status in found}
+        if len(counts) != 1:
+            raise RuntimeError(f"{self.path(name)} is not a complete per-restaurant table")
+        return counts.pop()
+
+    def touched_buckets(self, name: str, restaurant_ids: DataFrame) -> list[int]:
+        """Buckets of table ``name`` that hold the given restaurants (at most its bucket count)."""
+        bucket = bucket_of("restaurant_id", buckets=self.bucket_count(name))
+        return sorted(r.bucket for r in restaurant_ids.select(bucket.alias("bucket")).distinct().collect())
+
+    def read_by_restaurant(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        """A per-restaurant table; of the ``buckets`` given, only their files are read.
+        Marker rows of emptied buckets (NULL restaurant_id) are skipped."""
         df = self.spark.read.parquet(self.path(name))
         if buckets is not None:
-            df = df.join(buckets, "bucket", "left_semi")
-        df = df.filter(F.col("restaurant_id").isNotNull())
-        return df if keep_bucket else df.drop("bucket")
+            df = df.filter(F.col("bucket").isin(buckets))
+        return df.filter(F.col("restaurant_id").isNotNull()).drop("buckets", "bucket")
 
-    def replace_buckets(self, df: DataFrame, name: str, run: str, buckets: DataFrame) -> None:
+    def replace_buckets(self, df: DataFrame, name: str, run: str, buckets: list[int]) -> None:
         """Replace the ``buckets`` of table ``name`` with ``df`` (their full new
         contents); other buckets' files stay as they are.
 
@@ -144,14 +168,15 @@ class Lake:
         is never read and overwritten by one job and a restart reuses them. A
         touched bucket left with no rows gets one marker row, so it is replaced too.
         """
-        rows = df.withColumn("bucket", bucket_of("restaurant_id"))
-        markers = buckets.select("bucket")
+        count = self.bucket_count(name)
+        rows = df.withColumns({"buckets": F.lit(count), "bucket": bucket_of("restaurant_id", buckets=count)})
+        markers = self.spark.createDataFrame([(count, b) for b in buckets], "buckets int, bucket int")
         for field in df.schema.fields:
             markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
         staged = self.write_work(rows.unionByName(markers.select(*rows.columns)), run, name)
-        (staged.repartition("bucket").write.mode("overwrite")
+        (balanced(staged).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path(name)))
+         .partitionBy("buckets", "bucket").parquet(self.path(name)))
 
     # -- step markers ----------------------------------------------------------
     def _marker(self, run: str, step: str):

@@ -11,8 +11,9 @@ reuses them, and the table is never read and overwritten by one job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ..sources.lake import Lake
+from ..sources.lake import Lake, balanced
 
 
 def read_if_exists(lake: Lake, name: str) -> DataFrame | None:
@@ -20,14 +21,17 @@ def read_if_exists(lake: Lake, name: str) -> DataFrame | None:
 
 
 def touched_rows(lake: Lake, name: str, touched: DataFrame) -> DataFrame | None:
-    """Stored rows of ``name`` in the touched buckets (partition-pruned at run time)."""
+    """Stored rows of ``name`` in the touched buckets; no other files are read."""
     table = read_if_exists(lake, name)
-    return None if table is None else table.join(touched, "bucket", "left_semi")
+    if table is None:
+        return None
+    numbers = [r.bucket for r in touched.select("bucket").distinct().collect()]  # one per bucket
+    return table.filter(F.col("bucket").isin(numbers))
 
 
 def replace_buckets(lake: Lake, df: DataFrame, name: str, run: str, epoch: int) -> None:
     """Replace the buckets present in ``df`` in table ``name``; others stay as they are."""
     staged = lake.write_work(df, run, f"{name}_e{epoch}")
-    (staged.repartition("bucket").write.mode("overwrite")
+    (balanced(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(lake.path(name)))

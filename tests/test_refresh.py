@@ -69,12 +69,48 @@ def test_upsert_replaces_only_touched_buckets(spark, scratch):
     refresh.ingest_snapshot(spark, lake.root, data_dir(FOLDER), TR, TM).collect()
     refresh.upsert_current_tables(spark, lake.root, TR, TM)
     after = {f for f in _files(lake.path("restaurants_current"))}
-    touched = {r.bucket for r in refresh.touched_buckets(
-        jobs.ingest_restaurants(spark, data_dir(FOLDER), TR)).collect()}
+    touched = lake.touched_buckets("restaurants_current", jobs.ingest_restaurants(spark, data_dir(FOLDER), TR))
     untouched_before = {f for f in before if int(f.split("bucket=")[1].split("/")[0]) not in touched}
     assert untouched_before and untouched_before <= after
 
 
+def test_bucket_count_survives_replacing(spark, scratch):
+    lake = Lake(spark, scratch + "/lake")
+    rows = spark.range(300).select(F.concat(F.lit("r"), "id").alias("restaurant_id"), F.col("id").alias("n"))
+    lake.overwrite_by_restaurant(rows, "many", buckets=128)
+    touched = lake.touched_buckets("many", rows.where("n < 20"))
+    part = lake.read_by_restaurant("many", touched)
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    lake.replace_buckets(part, "many", "run", touched)
+    assert lake.bucket_count("many") == 128
+    assert _rows(lake.read_by_restaurant("many")) == _rows(rows)
+
+
+def test_large_bucket_gets_several_writers(spark, scratch):
+    lake = Lake(spark, scratch + "/lake")
+    rows = spark.range(0, 200_000, 1, 8).select(
+        F.when(F.col("id") % 10 == 0, "food hall").otherwise(F.concat(F.lit("r"), "id")).alias("restaurant_id"),
+        F.sha2(F.col("id").cast("string"), 256).alias("item"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256k")
+    try:
+        lake.overwrite_by_restaurant(rows, "menu")
+    finally:
+        spark.conf.set(size, before)
+    hall = lake.touched_buckets("menu", rows.where("restaurant_id = 'food hall'"))[0]
+    assert len([f for f in _files(lake.path("menu")) if f"bucket={hall}/" in f]) > 1
+    assert lake.read_by_restaurant("menu").count() == 200_000
+
+
+@pytest.mark.parametrize("name", ["menu_current", "price_profile_by_cuisine"])
+def test_single_report_table_is_stored(spark, scratch, name):
+    stored = refresh.write_mart(spark, data_dir(FOLDER), scratch + "/one", name)
+    assert _rows(refresh.read_mart(Lake(spark, scratch + "/one"), name)) == _rows(stored)
+    assert _rows(stored) == _rows(getattr(jobs, name)(spark, data_dir(FOLDER)).select(*stored.columns))
+
+
 def _files(path):
     import os
     out = []
