@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
@@ -36,6 +37,9 @@ PIECES = "doc_id long, piece int, start long, length int, ids binary, part int,
 # signs with one blank before them, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# The splitting pattern cannot backtrack over a million blanks. Python also counts \x1c to \x1f as blanks.
+LONG_RUN = 100_000
+BLANKS = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{LONG_RUN},}}")
 
 
 def byte_bpe(ranks_path: str) -> tiktoken.Encoding:
@@ -45,6 +49,17 @@ def byte_bpe(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def token_ids(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of the whole text; long runs of blanks are split off as the pattern would, all but the last before a word."""
+    ids, at = [], 0
+    for run in BLANKS.finditer(text) if len(text) >= LONG_RUN else ():
+        stop = run.end() - (run.end() < len(text))
+        ids += tokenizer.encode(text[at:run.start()], allowed_special="all")
+        ids += tokenizer._encode_single_piece(text[run.start():stop])
+        at = stop
+    return ids + tokenizer.encode(text[at:], allowed_special="all")
+
+
 def cut_points(length: int, capacity: int) -> list[int]:
     """Starts of a document's pieces; only the first piece may be shorter than a sequence."""
     return [0, *range(length % capacity or capacity, length, capacity)]
@@ -66,7 +81,7 @@ def tokenized_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY,
             for at in range(0, batch.num_rows, 500):
                 rows = []
                 for doc_id, text in zip(*(x.to_pylist() for x in batch.slice(at, 500).columns), strict=True):
-                    ids = array("I", tokenizer.encode(text or "", allowed_special="all")).tobytes() + end
+                    ids = array("I", token_ids(tokenizer, text or "")).tobytes() + end
                     starts = cut_points(len(ids) // 4, capacity)
                     for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids) // 4], strict=True)):
                         rows.append((doc_id, piece, start, stop - start, ids[4 * start:4 * stop], part,

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from menuscope.llm.packing import RANKS_FILE, cut_points, pack, plan_bins
+from menuscope.llm.packing import LONG_RUN, RANKS_FILE, byte_bpe, cut_points, pack, plan_bins, token_ids
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, RANKS_FILE)
@@ -57,3 +57,13 @@ def test_plan_places_every_piece_once(counts):
 
 def test_only_the_first_piece_is_short():
     assert cut_points(5, 4) == [0, 1] and cut_points(8, 4) == [0, 4] and cut_points(3, 4) == [0]
+
+
+@pytest.mark.parametrize("text", ["{}x", "ab {}x  y", "x\x1c{}", "{}", "a{}\n\x1c b"])
+@pytest.mark.parametrize("blank", [" ", "\n", " \t"])
+def test_long_runs_of_blanks(text, blank):
+    tokenizer = byte_bpe(RANKS)
+    same = text.format(blank * LONG_RUN)
+    assert token_ids(tokenizer, same) == tokenizer.encode(same, allowed_special="all")
+    longer = text.format(blank * 2_000_000)  # more than the splitting pattern can take
+    assert tokenizer.decode(token_ids(tokenizer, longer)) == longer
