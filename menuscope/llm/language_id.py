@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menuscope.llm.selection import drawn
 from menuscope.sources.tables import read_table
 
 GRAMS = 4096
@@ -110,8 +111,9 @@ def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE, centr
         return pd.DataFrame({"lang": key[0], "centroid": list(middle), "lowest": [lowest] * len(middle)})
 
     sizes = known.groupBy("lang").agg(F.count("*").alias("documents")).orderBy(F.desc("documents"), "lang").limit(MOST_LANGUAGES)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("documents") < per_language * (1 << 20)
-    rows = known.join(F.broadcast(sizes), "lang").where(draw).select("lang", "text").groupBy("lang").applyInPandas(
+    # Copies are drawn together, however many there are, so each text counts once.
+    sample = known.join(F.broadcast(sizes), "lang").where(drawn(per_language / F.col("documents"), "text")).select("lang", "text").distinct()
+    rows = sample.groupBy("lang").applyInPandas(
         centres, "lang string, centroid array<double>, lowest array<double>").orderBy("lang", "centroid").collect()
     return Languages(idf, [r["lang"] for r in rows], np.array([r["centroid"] for r in rows]).reshape(-1, GRAMS),
                      np.array([r["lowest"] for r in rows]).min(axis=0, initial=1.0) if rows else np.ones(SIZE_CLASSES))

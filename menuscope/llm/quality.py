@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menuscope.llm.selection import drawn
 from menuscope.session import cut_lineage
 from menuscope.sources.tables import read_table
 
@@ -99,7 +100,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_
 
     ``docs`` has doc_id, text, source and lang; ``labels`` doc_id and quality (0
     or 1). Training takes about ``most_labelled`` labelled and
-    ``most_unlabelled`` other documents, chosen by a hash of the id; all
+    ``most_unlabelled`` other documents, chosen by a hash of the id, each id once; all
     documents are scored by their whole text. A NULL text counts as empty.
     Without labels of both kinds every score is the share of good labels (0.5
     without any).
@@ -118,8 +119,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_
     total, labelled = judged.agg(F.count("*"), F.count("quality")).first()
     limit = F.when(F.col("quality").isNull(), most_unlabelled / max(1, total - labelled)).otherwise(
         most_labelled / max(1, labelled))
-    chosen = F.pmod(F.xxhash64(F.lit(2), "doc_id"), F.lit(1 << 20)) < limit * (1 << 20)
-    sample = judged.where(chosen).orderBy("doc_id").toPandas()  # bounded by the two limits
+    sample = judged.where(drawn(limit, F.lit(2), "doc_id")).dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()  # bounded by the two limits
     known, pool = sample[sample["quality"].notna()], sample[sample["quality"].isna()]
     y = known["quality"].to_numpy(float)
     share = float(y.mean()) if len(y) else 0.5

@@ -1,4 +1,4 @@
-"""Picking documents by id without a shuffle of all texts.
+"""Picking documents: by id, without a shuffle of all texts, or by chance.
 
 A list of ids can grow with the corpus, so it is not broadcast. The cells of a
 coarse hash that the ids fall into are bounded, and they let most other
@@ -7,12 +7,17 @@ documents pass by before the exact join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CELLS = 1 << 20
 
 
+def drawn(share: Column | float, *keys: Column | str) -> Column:
+    """True for about that share of all keys, and always for the same ones."""
+    return F.pmod(F.xxhash64(*keys), F.lit(1 << 52)) / float(1 << 52) < share
+
+
 def _near(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     cell = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(CELLS))
     cells = ids.select(cell.alias("id_cell")).distinct()

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menuscope.llm.selection import drawn
 from menuscope.llm.texts import lower_ascii, whole_text
 from menuscope.session import cut_lineage
 from menuscope.sources.tables import read_table
@@ -85,7 +86,7 @@ def judge_addresses(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES
     Returns page_id, host, path, rule (NULL where none fits), verdict (allow or
     block) and block_score of the trees. They are fitted on about
     ``most_examples`` addresses that rules decide, chosen by hash of the
-    address. Suffix statistics cover all of those addresses, for the
+    address, each once. Suffix statistics cover all of those addresses, for the
     ``MOST_SUFFIXES`` most frequent suffixes. Where the rules decide no address,
     or all alike, there is nothing to learn and the rest is allowed. A NULL
     address has an empty host and path.
@@ -106,9 +107,8 @@ def judge_addresses(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES
     statistics = cut_lineage(labelled.groupBy("suffix").agg(
         ((F.sum("label") + overall) / (F.count("*") + 1)).alias("suffix_blocked"),
         F.log1p(F.count("*")).alias("suffix_seen")).orderBy(F.desc("suffix_seen"), "suffix").limit(MOST_SUFFIXES))
-    share = min(1.0, most_examples / sum(counts.values()))
-    chosen = F.pmod(F.xxhash64(F.lit(seed), "address"), F.lit(1 << 20)) < share * (1 << 20)
-    examples = cut_lineage(_with_suffix_statistics(labelled.where(chosen), statistics, overall)
+    chosen = drawn(most_examples / sum(counts.values()), F.lit(seed), "address")
+    examples = cut_lineage(_with_suffix_statistics(labelled.where(chosen).dropDuplicates(["address"]), statistics, overall)
                            .select("label", *FEATURES).coalesce(4))
     trees = GBTClassifier(maxIter=10, maxDepth=4, seed=seed, cacheNodeIds=False).fit(assemble.transform(examples))
     judged = trees.transform(assemble.transform(_with_suffix_statistics(spelled, statistics, overall)))
