@@ -93,7 +93,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     # The target falls into the last cell that starts at or before it.
     cut = cells.where("before <= rest").groupBy("source").agg(
         F.max("cell").alias("cut_cell"), F.max("before").alias("before"))
-    inside = of_source(ranked, cut).where("cell = cut_cell")
+    inside = of_source(ranked, cut).where("cell = cut_cell").groupBy("source", "rank", "before", "rest").agg(F.sum("size").alias("size"))
     running = F.sum("size").over(W.partitionBy("source").orderBy("rank"))
     last = (inside.withColumn("middle", F.col("before") + running - F.col("size") / 2)
             .where("middle <= rest").groupBy("source").agg(F.max("rank").alias("last")))
