@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menuscope.llm.texts import lower_ascii, whole_text
-from menuscope.session import checkpoint_root
+from menuscope.session import checkpoint_root, cut_lineage
 from menuscope.sources.tables import read_table
 
 FINGERPRINTS = "doc_id long, text_sha256 string, located_in string"
@@ -75,22 +75,33 @@ def _cell(digest: Column) -> Column:
     return F.pmod(F.xxhash64(digest), F.lit(CELLS))
 
 
-def repeated(docs: DataFrame, texts: DataFrame, others: bool = False) -> DataFrame:
-    """Documents whose text may be repeated, or all ``others``, without a shuffle of texts."""
-    cells = texts.where("group_size > 1").select(_cell(F.col("text_sha256")).alias("cell")).distinct()
+def shared_texts(docs: DataFrame, state_dir: str | None = None) -> tuple[DataFrame, str]:
+    """Update the state; return its texts of several documents, compared byte for byte, and its folder.
+
+    They are stored, so that a join with them can split the documents of a large group.
+    """
+    state_dir = state_dir or new_state(docs.sparkSession)
+    shared = cut_lineage(update_state(docs, state_dir).where("group_size > 1"))
+    check_bytes(docs, shared)
+    return shared, state_dir
+
+
+def repeated(docs: DataFrame, shared: DataFrame, others: bool = False) -> DataFrame:
+    """Documents whose text may be one of ``shared``, or all ``others``, without a shuffle of texts."""
+    cells = shared.select(_cell(F.col("text_sha256")).alias("cell")).distinct()
     keyed = docs.select(F.struct("*").alias("document"), F.sha2(normalised(), 256).alias("text_sha256"))
     # At most CELLS rows are broadcast.
     return keyed.join(F.broadcast(cells), _cell(F.col("text_sha256")) == F.col("cell"),
                       "left_anti" if others else "left_semi")
 
 
-def check_bytes(docs: DataFrame, texts: DataFrame) -> None:
+def check_bytes(docs: DataFrame, shared: DataFrame) -> None:
     """Compare the whole texts behind each repeated digest; raise if any differ.
 
     Copies are combined where they are read, so a large group costs one text per task.
     """
     text = lower_ascii(F.coalesce("document.text", F.lit("")))
-    variants = repeated(docs, texts).groupBy("text_sha256", text.alias("text")).count()
+    variants = repeated(docs, shared).groupBy("text_sha256", text.alias("text")).count()
     clash = variants.groupBy("text_sha256").count().where("count > 1").select("text_sha256").first()
     if clash:
         raise ValueError(f"different texts share the digest {clash[0]}")
@@ -99,24 +110,25 @@ def check_bytes(docs: DataFrame, texts: DataFrame) -> None:
 def exact_duplicates(docs: DataFrame, state_dir: str | None = None) -> DataFrame:
     """Verdict on each row of ``docs`` (doc_id, text; further columns are ignored).
 
+    With the state of earlier calls, their documents are judged anew as well.
     Returns doc_id, keep_id (the largest id with the same text), group_size,
     kept and text_sha256. NULL texts equal empty ones. Rows that repeat a
     document count each in its group and get the same verdict.
     """
-    texts = update_state(docs, state_dir := state_dir or new_state(docs.sparkSession))
-    check_bytes(docs, texts)
+    shared, state_dir = shared_texts(docs, state_dir)
     arrived = docs.sparkSession.read.schema(FINGERPRINTS).parquet(f"{state_dir}/fingerprints")
-    return arrived.drop("located_in").join(texts, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return arrived.drop("located_in").join(shared, "text_sha256", "left").select(
+        "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
 
 
 def without_copies(docs: DataFrame, state_dir: str | None = None) -> DataFrame:
     """The documents with one row per text, that of the largest id; all their columns stay."""
-    texts = update_state(docs, state_dir or new_state(docs.sparkSession))
-    check_bytes(docs, texts)
+    shared, _ = shared_texts(docs, state_dir)
     order = F.struct("document.doc_id", F.xxhash64("document"))
-    single = repeated(docs, texts).groupBy("text_sha256").agg(F.max_by("document", order).alias("document"))
-    return repeated(docs, texts, others=True).select("document.*").unionByName(single.select("document.*"))
+    single = repeated(docs, shared).groupBy("text_sha256").agg(F.max_by("document", order).alias("document"))
+    return repeated(docs, shared, others=True).select("document.*").unionByName(single.select("document.*"))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
