@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from menuscope.llm.selection import with_ids, without_ids
+from menuscope.llm.selection import CELLS, with_ids, without_ids
 from menuscope.operators.components import connected_components
 from menuscope.session import cut_lineage
 from menuscope.sources.tables import read_table
@@ -87,20 +87,27 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield made
 
 
+def distinct_sets(sets: DataFrame) -> DataFrame:
+    """One row per set_id. Only sets that may repeat are shuffled; copies meet where they are read."""
+    cell = F.pmod("set_id", F.lit(CELLS))
+    cells = sets.groupBy("set_id").count().where("count > 1").select(cell.alias("cell")).distinct()
+    copied = lambda how: sets.join(F.broadcast(cells), cell == F.col("cell"), how)  # at most CELLS rows
+    return copied("left_anti").unionByName(copied("left_semi").dropDuplicates(["set_id"]))
+
+
 def prefixes(sets: DataFrame) -> DataFrame:
     """Prefix shingles that some other set has too, with their place in their set's order.
 
-    Copies of one set count as one. Shingles of a single set only take up places.
+    ``sets`` has one row per set. Shingles of a single set only take up places.
     """
     rows = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    shared = (rows.groupBy("shingle").agg(F.count("*").alias("documents"), F.min("set_id").alias("a"), F.max("set_id").alias("b"))
-              .where("a <> b").select("shingle", "documents"))
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
     # A frequent shingle is one row here; adaptive execution splits its side of the join.
     short = F.col("shingle").bitwiseAND(1) == 1
     late = ~short & ~F.col("shingle").between(0, FIRST - 1)
     held = rows.join(shared, "shingle").groupBy("set_id", short.alias("short")).agg(
-        F.sort_array(F.collect_set(F.struct(late.alias("late"), "documents", "shingle"))).alias("held"))
-    sizes = sets.select("set_id", "n_shingles", "n_first", "signature").dropDuplicates(["set_id"])
+        F.sort_array(F.collect_list(F.struct(late.alias("late"), "documents", "shingle"))).alias("held"))
+    sizes = sets.select("set_id", "n_shingles", "n_first", "signature")
     early = F.size(F.filter("held", lambda x: ~x["late"]))
     listed = held.join(sizes, "set_id").withColumns({
         "early": early, "n_first": F.when(F.col("short"), F.col("n_shingles")).otherwise(F.col("n_first"))}).select(
@@ -161,7 +168,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     made = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(_sets, SETS)
     every = cut_lineage(made)
     sets = every.where("n_shingles > 0")
-    postings = cut_lineage(prefixes(sets))
+    postings = cut_lineage(prefixes(distinct_sets(sets)))
     chosen = sets.join(postings.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     chosen = cut_lineage(chosen)
     texts = cut_lineage(with_ids(docs.select(F.col("doc_id").cast("long"), "text"), chosen.select("doc_id"))
