@@ -9,8 +9,11 @@ from menuscope.session import cut_lineage
 
 
 def _nearest(links: DataFrame) -> DataFrame:
-    """Smallest neighbour of each node; combined map-side, so hubs cost one row per task."""
-    return links.groupBy("node").agg(F.min("other").alias("least"))
+    """Smallest neighbour of each node; combined map-side, so hubs cost one row per task.
+
+    Stored, so that a join with it is a broadcast, or one that can split the links of a hub.
+    """
+    return cut_lineage(links.groupBy("node").agg(F.min("other").alias("least")))
 
 
 def _fingerprint(links: DataFrame) -> tuple:
