@@ -101,11 +101,11 @@ def prefixes(sets: DataFrame) -> DataFrame:
     ``sets`` has one row per set. Shingles of a single set only take up places.
     """
     rows = sets.select("set_id", F.explode("shingles").alias("shingle"))
-    shared = rows.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
-    # A frequent shingle is one row here; adaptive execution splits its side of the join.
+    shared = cut_lineage(rows.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1"))
+    # A frequent shingle is one stored row here, so adaptive execution can split the other side of the join.
     short = F.col("shingle").bitwiseAND(1) == 1
     late = ~short & ~F.col("shingle").between(0, FIRST - 1)
-    held = rows.join(shared, "shingle").groupBy("set_id", short.alias("short")).agg(
+    held = rows.join(shared.hint("merge"), "shingle").groupBy("set_id", short.alias("short")).agg(
         F.sort_array(F.collect_list(F.struct(late.alias("late"), "documents", "shingle"))).alias("held"))
     sizes = sets.select("set_id", "n_shingles", "n_first", "signature")
     early = F.size(F.filter("held", lambda x: ~x["late"]))
