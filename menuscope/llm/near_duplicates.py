@@ -193,7 +193,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     found = cut_lineage(every.select("doc_id", "set_id", "n_shingles").join(groups, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("component")))
-    smallest = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Stored, so that the join can split the documents of a large group.
+    smallest = cut_lineage(found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return found.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
