@@ -81,8 +81,8 @@ def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE, centr
     """Learn from the text and lang of ``labelled``.
 
     Trigram frequencies count every document; centroids are clustered from about
-    ``per_language`` documents of each language, chosen by a hash of their text, for the
-    ``MOST_LANGUAGES`` tags with the most documents.
+    ``per_language`` different texts of each language, chosen by a hash, for the
+    ``MOST_LANGUAGES`` tags with the most of them.
     """
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
 
@@ -110,9 +110,11 @@ def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE, centr
         lowest = [best[sizes >= min(size, sizes.max())].min() if size >= sizes.min() else 0.0 for size in range(SIZE_CLASSES)]
         return pd.DataFrame({"lang": key[0], "centroid": list(middle), "lowest": [lowest] * len(middle)})
 
-    sizes = known.groupBy("lang").agg(F.count("*").alias("documents")).orderBy(F.desc("documents"), "lang").limit(MOST_LANGUAGES)
-    # Copies are drawn together, however many there are, so each text counts once.
-    sample = known.join(F.broadcast(sizes), "lang").where(drawn(per_language / F.col("documents"), "text")).select("lang", "text").distinct()
+    # The share is one of different texts with letters: copies are drawn together and count once.
+    lettered = known.where(F.col("text").rlike(r"\p{L}"))
+    sizes = lettered.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).orderBy(
+        F.desc("texts"), "lang").limit(MOST_LANGUAGES)
+    sample = lettered.join(F.broadcast(sizes), "lang").where(drawn(per_language / F.col("texts"), "text")).select("lang", "text").distinct()
     rows = sample.groupBy("lang").applyInPandas(
         centres, "lang string, centroid array<double>, lowest array<double>").orderBy("lang", "centroid").collect()
     return Languages(idf, [r["lang"] for r in rows], np.array([r["centroid"] for r in rows]).reshape(-1, GRAMS),

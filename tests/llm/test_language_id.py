@@ -35,3 +35,12 @@ def test_nothing_to_learn_from(spark):
     languages = learn_languages(spark.createDataFrame([], "text string, lang string"))
     row = spark.createDataFrame([("some text",)], "text string").select(identify(F.col("text"), languages).alias("r")).first()
     assert row["r"]["lang_pred"] == "und" and row["r"]["rejected"]
+
+
+def test_copies_do_not_crowd_out_other_texts(spark):
+    english = [" ".join(ENGLISH.split()[i:] + ENGLISH.split()[:i]) for i in range(12)]
+    known = spark.createDataFrame([(t, "en") for t in english] + [(GERMAN, "de")], "text string, lang string")
+    copies = spark.range(50_000).select(F.lit("again and again the same words").alias("text"), F.lit("en").alias("lang"))
+    languages = learn_languages(known.union(copies), per_language=13)
+    row = spark.createDataFrame([(ENGLISH,)], "text string").select(identify(F.col("text"), languages).alias("r")).first()
+    assert row["r"]["lang_pred"] == "en" and row["r"]["score"] > 0.9
