@@ -9,6 +9,7 @@ further away than the language's own documents are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,6 +26,9 @@ CENTROIDS = 4
 PER_LANGUAGE = 800
 MOST_LANGUAGES = 1000
 SIZE_CLASSES = 18
+WRONG_TAGS = 0.02
+LEAST_TEXTS = 10
+LENGTH_TEXTS = 50
 UNDETERMINED = "und"
 # Letters keep their (lower-case) byte, bytes of other alphabets too; the rest separates words.
 LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
@@ -56,20 +60,50 @@ def unit_vectors(texts: Iterator[str], idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def few(number: int) -> int:
+    """How many of ``number`` texts may carry a wrong language tag without being believed."""
+    return math.ceil(WRONG_TAGS * number)
+
+
 def cluster(vectors: np.ndarray, number: int, steps: int = 8) -> np.ndarray:
-    """Unit centroids of the vectors by cosine; the first starts are far from each other."""
-    centroids = vectors[:1]
-    while len(centroids) < min(number, len(vectors)):
-        centroids = np.vstack([centroids, vectors[(vectors @ centroids.T).max(axis=1).argmin()]])
+    """Unit centroids of the vectors by cosine, one per ``LEAST_TEXTS`` vectors at most.
+
+    The starts are far from each other, but the few furthest vectors are passed
+    over, and centroids that only few vectors belong to are left out: these may
+    be texts of another language.
+    """
+    centroids = vectors[[(vectors @ vectors.sum(axis=0)).argmax()]]
+    while len(centroids) < min(number, len(vectors) // LEAST_TEXTS):
+        far = (vectors @ centroids.T).max(axis=1).argsort(kind="stable")
+        centroids = np.vstack([centroids, vectors[far[few(len(vectors))]]])
     for _ in range(steps):
         nearest = (vectors @ centroids.T).argmax(axis=1)
         sums = np.array([vectors[nearest == k].sum(axis=0) if (nearest == k).any() else c for k, c in enumerate(centroids)])
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    return centroids
+    members = np.bincount((vectors @ centroids.T).argmax(axis=1), minlength=len(centroids))
+    return centroids[members > min(few(len(vectors)), members.max() - 1)]
+
+
+def low_cosines(cosines: np.ndarray, sizes: np.ndarray) -> list[float]:
+    """For each size class, a cosine that all but few texts of about that length reach.
+
+    A class with less than ``LENGTH_TEXTS`` texts is judged with the next longer
+    ones, or the longest there are. Nothing is known of lengths that only few
+    texts are as short as, so the value is 0 there.
+    """
+    order = np.argsort(sizes, kind="stable")
+    cosines, sizes = cosines[order], sizes[order]
+    lowest = []
+    for size in range(SIZE_CLASSES):
+        start = max(0, min(np.searchsorted(sizes, size), len(sizes) - LENGTH_TEXTS))
+        near = np.sort(cosines[start:max(start + LENGTH_TEXTS, np.searchsorted(sizes, size, "right"))])
+        known = size >= sizes[min(few(len(sizes)), len(sizes) - 1)]
+        lowest.append(float(near[min(few(len(near)), len(near) - 1)]) if known else 0.0)
+    return lowest
 
 
 class Languages(NamedTuple):
-    """What was learned: trigram weights, centroids with their language, and the lowest cosines by length."""
+    """What was learned: trigram weights, and centroids with their language and its low cosines by length."""
 
     idf: np.ndarray
     names: list[str]
@@ -105,9 +139,7 @@ def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE, centr
             return pd.DataFrame({"lang": [], "centroid": [], "lowest": []})
         vectors = unit_vectors(texts, idf)
         middle = cluster(vectors, centroids)
-        best, sizes = (vectors @ middle.T).max(axis=1), np.array([size_class(x) for x in texts])
-        # Nothing is known of texts shorter than the sample's, so they are not rejected.
-        lowest = [best[sizes >= min(size, sizes.max())].min() if size >= sizes.min() else 0.0 for size in range(SIZE_CLASSES)]
+        lowest = low_cosines((vectors @ middle.T).max(axis=1), np.array([size_class(x) for x in texts]))
         return pd.DataFrame({"lang": key[0], "centroid": list(middle), "lowest": [lowest] * len(middle)})
 
     # The share is one of different texts with letters: copies are drawn together and count once.
@@ -118,15 +150,16 @@ def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE, centr
     rows = sample.groupBy("lang").applyInPandas(
         centres, "lang string, centroid array<double>, lowest array<double>").orderBy("lang", "centroid").collect()
     return Languages(idf, [r["lang"] for r in rows], np.array([r["centroid"] for r in rows]).reshape(-1, GRAMS),
-                     np.array([r["lowest"] for r in rows]).min(axis=0, initial=1.0) if rows else np.ones(SIZE_CLASSES))
+                     np.array([r["lowest"] for r in rows]).reshape(-1, SIZE_CLASSES))
 
 
 def identify(text: Column, languages: Languages, tolerance: float = 0.4) -> Column:
     """Struct of lang_pred, score and rejected for each text.
 
     ``score`` is the cosine to the nearest centroid. A text is rejected if that
-    is below ``tolerance`` times the lowest cosine that any language's own sample
-    shows among texts of about that length or longer, or if it is NULL or has no letters (then lang_pred is ``und``, score 0).
+    is below ``tolerance`` times the cosine that nearly all of that language's own
+    sample reaches among texts of about that length, or if it is NULL or has no
+    letters (then lang_pred is ``und``, score 0).
     """
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
@@ -139,7 +172,7 @@ def identify(text: Column, languages: Languages, tolerance: float = 0.4) -> Colu
                 best = int(own.argmax()) if len(own) and has_letter(x) else -1
                 names.append(UNDETERMINED if best < 0 else languages.names[best])
                 scores.append(0.0 if best < 0 else min(1.0, max(0.0, float(own[best]))))
-                rejected.append(best < 0 or bool(own[best] < tolerance * languages.lowest[size_class(x)]))
+                rejected.append(best < 0 or bool(own[best] < tolerance * languages.lowest[best, size_class(x)]))
         return pd.DataFrame({"lang_pred": names, "score": scores, "rejected": rejected})
 
     return nearest(text)

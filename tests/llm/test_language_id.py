@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from menuscope.llm.language_id import document_languages, identify, learn_languages
+from menuscope.llm.language_id import document_languages, held_out, identify, learn_languages
 from tests.conftest import TEST_DATA_DIR
 
 ENGLISH = "the river runs down through the old town and under the stone bridge before it reaches the harbour"
@@ -44,3 +44,16 @@ def test_copies_do_not_crowd_out_other_texts(spark):
     languages = learn_languages(known.union(copies), per_language=13)
     row = spark.createDataFrame([(ENGLISH,)], "text string").select(identify(F.col("text"), languages).alias("r")).first()
     assert row["r"]["lang_pred"] == "en" and row["r"]["score"] > 0.9
+
+
+def test_a_few_wrong_tags_do_not_switch_rejection_off(spark):
+    docs = spark.read.parquet(os.path.join(TEST_DATA_DIR, "sf0.01", "documents.parquet"))
+    # Made up for the test: Russian texts, some of them tagged as English.
+    words = "река течёт через старый город под каменным мостом к гавани где стоят корабли и люди ждут утра".split()
+    russian = [(i, " ".join(words[(i * 7 + j * j) % len(words)] for j in range(150))) for i in range(20)]
+    russian = spark.createDataFrame(russian, "doc_id long, text string")
+    wrong = russian.where("doc_id < 5").select("text", F.lit("en").alias("lang"))
+    languages = learn_languages(docs.where(~held_out()).select("text", "lang").union(wrong))
+    rejected = F.sum(identify(F.col("text"), languages)["rejected"].cast("int"))
+    assert russian.where("doc_id >= 5").agg(rejected).first()[0] == 15
+    assert docs.where(held_out()).agg(rejected).first()[0] == 0
