@@ -24,7 +24,7 @@ from menuscope.sources.tables import read_table
 GRAMS = 4096
 CENTROIDS = 4
 PER_LANGUAGE = 800
-MOST_LANGUAGES = 1000
+BLOCK = 1024
 SIZE_CLASSES = 18
 WRONG_TAGS = 0.02
 LEAST_TEXTS = 10
@@ -103,7 +103,10 @@ def low_cosines(cosines: np.ndarray, sizes: np.ndarray) -> list[float]:
 
 
 class Languages(NamedTuple):
-    """What was learned: trigram weights, and centroids with their language and its low cosines by length."""
+    """What was learned: trigram weights, and centroids with their language and its low cosines by length.
+
+    Centroids are kept in half precision, 8 KB each, so that those of several thousand languages fit in memory.
+    """
 
     idf: np.ndarray
     names: list[str]
@@ -111,12 +114,22 @@ class Languages(NamedTuple):
     lowest: np.ndarray
 
 
+def closest(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of the centroid nearest to each vector, and the cosine to it; -1 and 0 without centroids."""
+    places, cosines = np.full(len(vectors), -1), np.zeros(len(vectors), np.float32)
+    for at in range(0, len(centroids), BLOCK):
+        found = vectors.astype(np.float32) @ centroids[at:at + BLOCK].astype(np.float32).T
+        best = found.max(axis=1)
+        nearer = (places < 0) | (best > cosines)
+        places[nearer], cosines[nearer] = at + found.argmax(axis=1)[nearer], best[nearer]
+    return places, cosines
+
+
 def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE, centroids: int = CENTROIDS) -> Languages:
     """Learn from the text and lang of ``labelled``.
 
     Trigram frequencies count every document; centroids are clustered from about
-    ``per_language`` different texts of each language, chosen by a hash, for the
-    ``MOST_LANGUAGES`` tags with the most of them.
+    ``per_language`` different texts of each language, chosen by a hash.
     """
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
 
@@ -140,16 +153,15 @@ def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE, centr
         vectors = unit_vectors(texts, idf)
         middle = cluster(vectors, centroids)
         lowest = low_cosines((vectors @ middle.T).max(axis=1), np.array([size_class(x) for x in texts]))
-        return pd.DataFrame({"lang": key[0], "centroid": list(middle), "lowest": [lowest] * len(middle)})
+        return pd.DataFrame({"lang": key[0], "centroid": [c.tobytes() for c in middle.astype(np.float16)], "lowest": [lowest] * len(middle)})
 
     # The share is one of different texts with letters: copies are drawn together and count once.
     lettered = known.where(F.col("text").rlike(r"\p{L}"))
-    sizes = lettered.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).orderBy(
-        F.desc("texts"), "lang").limit(MOST_LANGUAGES)
+    sizes = lettered.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))  # one row per language
     sample = lettered.join(F.broadcast(sizes), "lang").where(drawn(per_language / F.col("texts"), "text")).select("lang", "text").distinct()
-    rows = sample.groupBy("lang").applyInPandas(
-        centres, "lang string, centroid array<double>, lowest array<double>").orderBy("lang", "centroid").collect()
-    return Languages(idf, [r["lang"] for r in rows], np.array([r["centroid"] for r in rows]).reshape(-1, GRAMS),
+    rows = sorted(sample.groupBy("lang").applyInPandas(centres, "lang string, centroid binary, lowest array<double>").collect())
+    return Languages(idf, [r["lang"] for r in rows],
+                     np.array([np.frombuffer(r["centroid"], np.float16) for r in rows], np.float16).reshape(-1, GRAMS),
                      np.array([r["lowest"] for r in rows]).reshape(-1, SIZE_CLASSES))
 
 
@@ -167,12 +179,12 @@ def identify(text: Column, languages: Languages, tolerance: float = 0.4) -> Colu
         names, scores, rejected = [], [], []
         for at in range(0, len(texts), 256):
             part = texts.iloc[at:at + 256].tolist()
-            cosines = unit_vectors((x or "" for x in part), languages.idf) @ languages.centroids.T
-            for x, own in zip(part, cosines, strict=True):
-                best = int(own.argmax()) if len(own) and has_letter(x) else -1
+            places, cosines = closest(unit_vectors((x or "" for x in part), languages.idf), languages.centroids)
+            for x, place, cosine in zip(part, places, cosines, strict=True):
+                best = int(place) if has_letter(x) else -1
                 names.append(UNDETERMINED if best < 0 else languages.names[best])
-                scores.append(0.0 if best < 0 else min(1.0, max(0.0, float(own[best]))))
-                rejected.append(best < 0 or bool(own[best] < tolerance * languages.lowest[best, size_class(x)]))
+                scores.append(0.0 if best < 0 else min(1.0, max(0.0, float(cosine))))
+                rejected.append(best < 0 or bool(cosine < tolerance * languages.lowest[best, size_class(x)]))
         return pd.DataFrame({"lang_pred": names, "score": scores, "rejected": rejected})
 
     return nearest(text)

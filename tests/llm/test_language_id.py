@@ -1,6 +1,7 @@
 """Language identification: accuracy on held-out documents, rejection, odd texts."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -57,3 +58,11 @@ def test_a_few_wrong_tags_do_not_switch_rejection_off(spark):
     rejected = F.sum(identify(F.col("text"), languages)["rejected"].cast("int"))
     assert russian.where("doc_id >= 5").agg(rejected).first()[0] == 15
     assert docs.where(held_out()).agg(rejected).first()[0] == 0
+
+
+def test_every_language_is_learned(spark):
+    draw = random.Random(1)
+    texts = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(20)) for _ in range(1100)]
+    docs = spark.createDataFrame([(t, f"x-{i}") for i, t in enumerate(texts)], "text string, lang string")
+    found = docs.select("lang", identify(F.col("text"), learn_languages(docs)).alias("r"))
+    assert found.where("r.lang_pred = lang and not r.rejected").count() == 1100
