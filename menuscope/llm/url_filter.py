@@ -85,8 +85,9 @@ def judge_addresses(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES
 
     Returns page_id, host, path, rule (NULL where none fits), verdict (allow or
     block) and block_score of the trees. They are fitted on about
-    ``most_examples`` addresses that rules decide, chosen by hash of the
-    address, each once. Suffix statistics cover all of those addresses, for the
+    ``most_examples`` different addresses that rules decide, half of them of each
+    verdict if there are enough, chosen by hash and weighted by how many each
+    stands for. Suffix statistics cover all of those addresses, for the
     ``MOST_SUFFIXES`` most frequent suffixes. Where the rules decide no address,
     or all alike, there is nothing to learn and the rest is allowed. A NULL
     address has an empty host and path.
@@ -98,7 +99,8 @@ def judge_addresses(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES
     labelled = spelled.where("decided is not null").withColumn(
         "label", (F.col("decided.verdict") == "block").cast("double"))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    found = labelled.groupBy("label").agg(F.count("*").alias("pages"), F.count_distinct(F.xxhash64("address")).alias("addresses")).collect()
+    counts = {r["label"]: r["pages"] for r in found}
     result = ["page_id", "host", "path", F.col("decided.rule").alias("rule")]
     if len(counts) < 2:
         return spelled.select(*result, F.coalesce("decided.verdict", F.lit("allow")).alias("verdict"),
@@ -107,10 +109,11 @@ def judge_addresses(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES
     statistics = cut_lineage(labelled.groupBy("suffix").agg(
         ((F.sum("label") + overall) / (F.count("*") + 1)).alias("suffix_blocked"),
         F.log1p(F.count("*")).alias("suffix_seen")).orderBy(F.desc("suffix_seen"), "suffix").limit(MOST_SUFFIXES))
-    chosen = drawn(most_examples / sum(counts.values()), F.lit(seed), "address")
-    examples = cut_lineage(_with_suffix_statistics(labelled.where(chosen).dropDuplicates(["address"]), statistics, overall)
-                           .select("label", *FEATURES).coalesce(4))
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=seed, cacheNodeIds=False).fit(assemble.transform(examples))
+    shares = {r["label"]: min(1.0, most_examples / 2 / r["addresses"]) for r in found}
+    share = F.when(F.col("label") == 1.0, shares[1.0]).otherwise(shares[0.0])
+    examples = cut_lineage(_with_suffix_statistics(labelled.where(drawn(share, F.lit(seed), "address")).dropDuplicates(["address"]), statistics, overall)
+                           .select("label", (1 / share).alias("weight"), *FEATURES).coalesce(4))
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=seed, cacheNodeIds=False, weightCol="weight").fit(assemble.transform(examples))
     judged = trees.transform(assemble.transform(_with_suffix_statistics(spelled, statistics, overall)))
     by_trees = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")
     return judged.select(*result, F.coalesce("decided.verdict", by_trees).alias("verdict"),
