@@ -153,7 +153,7 @@ class Toxicity:
     def view(self, found: set[str]) -> list[float]:
         """The strongest evidence, as one insult is enough however long the text is, and how much there is."""
         known = [self.evidence[x] for x in found & self.evidence.keys()]
-        return [max(known, default=0.0), np.log1p(len(known))]
+        return [max(known, default=0.0), min(sum(known), 20.0), np.log1p(len(known))]
 
     def calibrate(self, views: list[list[float]], toxic: np.ndarray, weight: np.ndarray) -> None:
         if len(set(toxic)) == 2:
