@@ -20,9 +20,11 @@ from menuscope.sources.tables import read_table
 
 FINGERPRINTS = "doc_id long, text_sha256 string, located_in string"
 # State is kept on disk; without preallocated files, since each of many partitions would take megabytes.
+# A store is closed when its task ends, so that later jobs have its memory.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 # Cells of a coarse hash by which most unrepeated texts skip the byte comparison.
 CELLS = 1 << 20

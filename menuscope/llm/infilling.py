@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menuscope.llm.batches import small_batches
 from menuscope.sources.tables import read_table
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
@@ -106,6 +107,7 @@ def fill_in_middle(docs: DataFrame, seed: int = 1) -> DataFrame:
     Cuts and form depend on the id alone, so rows that repeat an id are cut at the
     same shares. A NULL text counts as empty, a NULL id as an empty one.
     """
+    small_batches(docs.sparkSession)
     marks = [m.encode() for m in (PREFIX, SUFFIX, MIDDLE)]
 
     def example(doc_id: int | None, data: bytes, summary: Callable) -> tuple:

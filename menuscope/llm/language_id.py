@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menuscope.llm.batches import small_batches
 from menuscope.llm.selection import drawn
 from menuscope.sources.tables import read_table
 
@@ -131,6 +132,7 @@ def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE, centr
     Trigram frequencies count every document; centroids are clustered from about
     ``per_language`` different texts of each language, chosen by a hash.
     """
+    small_batches(labelled.sparkSession)
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
 
     def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

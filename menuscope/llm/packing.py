@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from menuscope.llm.batches import small_batches
 from menuscope.session import cut_lineage
 from menuscope.sources.tables import read_table
 
@@ -71,6 +72,7 @@ def tokenized_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY,
 
     ``part`` and ``nth`` number the pieces of each length within a task.
     """
+    small_batches(docs.sparkSession)
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

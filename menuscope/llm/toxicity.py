@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menuscope.llm.batches import small_batches
 from menuscope.llm.quality import Logistic
 from menuscope.llm.selection import drawn, with_ids
 from menuscope.llm.texts import whole_text
@@ -222,6 +223,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, most
     repeated rows get equal scores. Without labels of both kinds every score is
     the share of toxic labels (0.5 without any).
     """
+    small_batches(docs.sparkSession)
     restore = Restorer(character_model(docs))
     learned = learn_toxicity(labelled, labels, restore, most_labelled)
 
