@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menuscope.llm.batches import small_batches
 from menuscope.llm.selection import CELLS, with_ids, without_ids
 from menuscope.operators.components import connected_components
 from menuscope.session import cut_lineage
@@ -165,6 +166,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     nothing. Shingles are compared by 64-bit hashes. An empty table gives no
     rows; rows that repeat a document get the same group.
     """
+    small_batches(docs.sparkSession)
     made = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(_sets, SETS)
     every = cut_lineage(made)
     sets = every.where("n_shingles > 0")
@@ -178,7 +180,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     leaders = postings.groupBy("shingle").agg(F.min(F.struct("place", "set_id")).alias("least")).select("shingle", "least.set_id")
     a, b = postings.alias("a"), postings.join(leaders, ["shingle", "set_id"], "left_semi").alias("b")
     near = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set_id") != F.col("b.set_id")) & _may_link("a", "b"))
-    links = verified(pairs_of(near), texts)
+    tried = cut_lineage(pairs_of(near))
+    links = verified(tried, texts)
 
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     # Only the narrow columns are grouped; signatures follow for shingles that still join two groups.
@@ -188,9 +191,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     open_postings = cut_lineage(postings.join(grouped.join(mixed, "shingle", "left_semi"), ["shingle", "set_id"]))
     a, b = open_postings.alias("a"), open_postings.alias("b")
     rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")) & _may_link("a", "b"))
-    links = links.unionByName(verified(pairs_of(rest), texts))
+    # Pairs that were already found too different are not verified again.
+    tried = tried.union(tried.select("b", "a"))
+    links = links.unionByName(verified(pairs_of(rest).join(tried, ["a", "b"], "left_anti"), texts))
 
-    groups = connected_components(links).withColumnRenamed("node", "set_id")
+    # Stored, so that the join can split the copies of one set.
+    groups = cut_lineage(connected_components(links).withColumnRenamed("node", "set_id"))
     found = cut_lineage(every.select("doc_id", "set_id", "n_shingles").join(groups, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("component")))
     # Stored, so that the join can split the documents of a large group.
