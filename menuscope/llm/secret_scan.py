@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menuscope.llm.texts import whole_text
-from menuscope.session import checkpoint_root
+from menuscope.session import checkpoint_root, cut_lineage
 from menuscope.sources.tables import read_table
 
 
@@ -94,8 +94,9 @@ def find_secrets(docs: DataFrame, ledger_dir: str | None = None, rules: tuple[Ru
     """
     ledger = scan_new_contents(docs, ledger_dir or new_ledger(docs.sparkSession), rules)
     names = F.array(*(F.lit(r.name) for r in rules))
-    current = (ledger.where(F.size("findings") > 0).groupBy("blob")
-               .agg(F.flatten(F.collect_list("findings")).alias("found")))
+    # Stored, so that the join can split the documents that share a content.
+    current = cut_lineage(ledger.where(F.size("findings") > 0).groupBy("blob")
+                          .agg(F.flatten(F.collect_list("findings")).alias("found")))
     ordered = F.array_sort(F.transform(F.filter("found", lambda x: F.array_contains(names, x["rule"])), lambda x: F.struct(
         x["start"].alias("start"), F.array_position(names, x["rule"]).alias("order"), x["end"].alias("end"),
         F.substring_index(x["rule"], "@", 1).alias("kind"))))
