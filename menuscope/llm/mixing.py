@@ -4,7 +4,7 @@ Every source gets a target in words. A source whose target is above its own
 size has whole copies of all its documents taken for certain; what is left of
 the target is a sample of fixed size, drawn without replacement: documents are
 ranked by their random odds divided by their inclusion odds, and the first of
-each source are taken up to its target.
+each source are taken up to its target. Longer documents have greater odds.
 
 The cut of a source is found from a histogram of the ranks, so only the rows of
 one histogram cell per source are ever sorted together.
@@ -24,6 +24,7 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_COPIES = 2
 CELLS = 4096
+TYPICAL_WORDS = 500
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
@@ -54,8 +55,14 @@ def _random(seed: int) -> Column:
     return (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
 
 
-def _rank(inclusion: Column) -> Column:
-    """Random odds over inclusion odds, mapped into 0 to 1 without changing their order."""
+def _rank() -> Column:
+    """Random odds over a document's inclusion odds, mapped into 0 to 1 without changing their order.
+
+    These odds are those of its source, times the square root of its length: a
+    long document is likelier taken than a short one of the same source.
+    """
+    odds = F.sqrt((F.col("size") + 1) / TYPICAL_WORDS)
+    inclusion = F.col("inclusion") * odds / (1 - F.col("inclusion") + F.col("inclusion") * odds)
     lucky, unlucky = F.col("random") * (1 - inclusion), (1 - F.col("random")) * inclusion
     return lucky / (lucky + unlucky)
 
@@ -85,7 +92,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
         named = per_source.withColumnRenamed("source", "of")
         return rows.join(named, F.col("source").eqNullSafe(F.col("of")), how).drop("of")
 
-    ranked = (of_source(sized, wanted.where("inclusion > 0")).withColumn("rank", _rank(F.col("inclusion")))
+    ranked = (of_source(sized, wanted.where("inclusion > 0")).withColumn("rank", _rank())
               .withColumn("cell", F.floor(F.col("rank") * CELLS)))
     cells = ranked.groupBy("source", "cell").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
     upto = W.partitionBy("source").orderBy("cell").rowsBetween(W.unboundedPreceding, -1)
@@ -100,7 +107,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     # Without a document inside the cut cell, everything in the cells before it is taken.
     cuts = of_source(cut, last, "left").select("source", F.coalesce("last", F.col("cut_cell") / CELLS).alias("last"))
     taken = of_source(measured, cut_lineage(of_source(wanted, cuts, "left")))
-    extra = F.when(F.col("inclusion") > 0, (_rank(F.col("inclusion")) <= F.col("last")).cast("int"))
+    extra = F.when(F.col("inclusion") > 0, (_rank() <= F.col("last")).cast("int"))
     return taken.select("document", "size", "source_size", "target",
                         (F.col("certain") + F.coalesce(extra, F.lit(0))).cast("int").alias("copies"))
 

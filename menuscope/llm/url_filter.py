@@ -31,7 +31,6 @@ RULES = (
 FEATURES = ["length", "depth", "digits", "entropy", "parameters", "host_length", "host_labels", "suffix_blocked",
             "suffix_seen"]
 MOST_EXAMPLES = 50_000
-MOST_SUFFIXES = 2_000
 
 
 def address_parts(url: Column) -> tuple[Column, Column]:
@@ -74,7 +73,7 @@ def lexical_features(pages: DataFrame) -> DataFrame:
 
 
 def _with_suffix_statistics(pages: DataFrame, statistics: DataFrame, overall: float) -> DataFrame:
-    known = pages.join(F.broadcast(statistics), "suffix", "left")  # MOST_SUFFIXES rows at most
+    known = pages.join(statistics, "suffix", "left")
     return known.withColumns({"suffix_blocked": F.coalesce("suffix_blocked", F.lit(overall)),
                               "suffix_seen": F.coalesce("suffix_seen", F.lit(0.0))})
 
@@ -87,9 +86,9 @@ def judge_addresses(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES
     block) and block_score of the trees. They are fitted on about
     ``most_examples`` different addresses that rules decide, half of them of each
     verdict if there are enough, chosen by hash and weighted by how many each
-    stands for. Suffix statistics cover all of those addresses, for the
-    ``MOST_SUFFIXES`` most frequent suffixes. Where the rules decide no address,
-    or all alike, there is nothing to learn and the rest is allowed. A NULL
+    stands for. Suffix statistics cover all of those addresses and every suffix. Where
+    the rules decide no address, or all alike, there is nothing to learn and the
+    rest is allowed. A NULL
     address has an empty host and path.
     """
     address = pages.select("page_id", whole_text("url").alias("address"))
@@ -108,7 +107,7 @@ def judge_addresses(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES
     overall = counts[1.0] / sum(counts.values())
     statistics = cut_lineage(labelled.groupBy("suffix").agg(
         ((F.sum("label") + overall) / (F.count("*") + 1)).alias("suffix_blocked"),
-        F.log1p(F.count("*")).alias("suffix_seen")).orderBy(F.desc("suffix_seen"), "suffix").limit(MOST_SUFFIXES))
+        F.log1p(F.count("*")).alias("suffix_seen")))
     shares = {r["label"]: min(1.0, most_examples / 2 / r["addresses"]) for r in found}
     share = F.when(F.col("label") == 1.0, shares[1.0]).otherwise(shares[0.0])
     examples = cut_lineage(_with_suffix_statistics(labelled.where(drawn(share, F.lit(seed), "address")).dropDuplicates(["address"]), statistics, overall)
