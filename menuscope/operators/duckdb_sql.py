@@ -388,9 +388,10 @@ t AS (SELECT restaurant_id, {_rating('rating')} AS r, {_load_time('uploaded_at')
 runs AS (SELECT DISTINCT ts FROM t WHERE ts IS NOT NULL),
 l AS (SELECT restaurant_id, min(ts) AS first_seen, max(ts) AS last_seen,
              count(DISTINCT ts) AS runs_seen, min(r) AS min_rating, max(r) AS max_rating
-      FROM t WHERE ts IS NOT NULL GROUP BY restaurant_id)
+      FROM t GROUP BY restaurant_id)
 SELECT restaurant_id, first_seen, last_seen, CAST(runs_seen AS BIGINT) AS runs_seen,
-       CAST((SELECT count(*) FROM runs WHERE runs.ts BETWEEN l.first_seen AND l.last_seen) AS BIGINT)
+       CASE WHEN first_seen IS NOT NULL THEN
+         CAST((SELECT count(*) FROM runs WHERE runs.ts BETWEEN l.first_seen AND l.last_seen) AS BIGINT) END
          AS runs_span, min_rating, max_rating
 FROM l"""
 

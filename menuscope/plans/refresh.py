@@ -285,28 +285,3 @@ def write_parse_error_report(spark: SparkSession, data_dir: str, out_root: str)
                                           read_table(spark, data_dir, "staging_menu"))
     return Lake(spark, out_root).overwrite(report, "parse_errors")
 
-
-def compact_history(spark: SparkSession, root: str, table: str, run: str) -> DataFrame:
-    """Rewrite history ``table`` under ``root`` with each distinct row once.
-
-    A row stays in the batch with the smallest id it was appended in (batch
-    ids follow load-time order), so batch folders, and with them the record of
-    which batches were appended, survive unless every row of a batch repeats
-    an earlier one. The
-    compacted table is written beside the old one and swapped in; the old
-    folder is kept as ``{table}.parquet.retired-{run}``. Returns each distinct
-    row with its number of copies before compaction.
-    """
-    from ..sources.lake import swap_in
-    lake = Lake(spark, root)
-    columns = RESTAURANT_TEXT_COLUMNS if table == "staging_restaurants" else MENU_TEXT_COLUMNS
-    rows = spark.read.parquet(lake.path(table))
-    counted = lake.write_work(rows.groupBy(*columns).agg(F.count("*").alias("copies"),
-                                                         F.min("batch_id").alias("batch_id")),
-                              run, f"{table}_compacted_rows")
-    replacement = f"{lake.path(table)}.compacted-{run}"
-    if not lake._exists(replacement + "/_SUCCESS"):
-        counted.select(*columns, "batch_id").write.mode("overwrite") \
-            .partitionBy("batch_id").parquet(replacement)
-    swap_in(lake, table, replacement, f"{lake.path(table)}.retired-{run}")
-    return counted.select(*columns, "copies")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from ..schemas import MENU_TEXT_COLUMNS, RESTAURANT_TEXT_COLUMNS
-from .tables import table_path
+from .lake import Lake
 
 UNLIMITED = {"menu_item_desc"}
 
@@ -28,7 +28,7 @@ def register_history_tables(spark: SparkSession, root: str) -> list[str]:
     names = []
     for table, columns in [("staging_restaurants", RESTAURANT_TEXT_COLUMNS),
                            ("staging_menu", MENU_TEXT_COLUMNS)]:
-        spark.sql(history_ddl(table, columns, table_path(root, table)))
+        spark.sql(history_ddl(table, columns, Lake(spark, root).path(table)))
         refresh_partitions(spark, table)
         names.append(table)
     return names

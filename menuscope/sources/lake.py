@@ -6,7 +6,10 @@ the append-only history. Each appended batch is one folder,
 then moved into the table with a single directory rename, which readers see
 all at once on HDFS and local file systems. The batch id is derived from the
 batch's load time, so a restarted job finds a batch it already appended and
-skips it instead of appending it twice. Report tables are replaced whole with
+skips it instead of appending it twice. Jobs that change the history, such as
+compaction, write a whole new version of a table, ``NAME.v2.parquet``, and publish
+it with one rename; the highest version is the table, and older ones stay for
+jobs that still read them until someone deletes them. Report tables are replaced whole with
 Spark's overwrite. Progress markers under ``{root}/_progress`` record finished
 steps of multi-step jobs.
 """
@@ -14,10 +17,14 @@ steps of multi-step jobs.
 from __future__ import annotations
 
 import re
+import uuid
+import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from ..schemas import TABLE_SCHEMAS
 from .tables import read_table, table_path
 
 # Hash buckets of a new table kept per restaurant, unless its writer names another
@@ -36,9 +43,21 @@ def balanced(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", F.col("bucket"))
 
 
+# Load times of this form keep apart without their signs; others get a checksum too.
+LOAD_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?$"
+
+
 def batch_id(table: str, loaded_at: str) -> str:
     """Folder-safe, deterministic id of ``table``'s batch stamped ``loaded_at``."""
-    return "b" + re.sub(r"[^0-9A-Za-z]", "", loaded_at) + "_" + table
+    mark = "" if re.search(LOAD_TIME, loaded_at) else f"x{zlib.crc32(loaded_at.encode())}"
+    return "b" + re.sub(r"[^0-9A-Za-z]", "", loaded_at) + mark + "_" + table
+
+
+def batch_of(table: str, loaded_at: str = "uploaded_at") -> Column:
+    """``batch_id`` of each row by its load time; rows without one share a batch."""
+    text = F.coalesce(F.col(loaded_at), F.lit(""))
+    mark = F.when(text.rlike(LOAD_TIME), "").otherwise(F.concat(F.lit("x"), F.crc32(text.cast("binary")).cast("string")))
+    return F.concat(F.lit("b"), F.regexp_replace(text, r"[^0-9A-Za-z]", ""), mark, F.lit(f"_{table}"))
 
 
 class Lake:
@@ -54,7 +73,16 @@ class Lake:
 
     # -- paths and file-system helpers --------------------------------------
     def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        """Folder of a table; of a history table, that of its latest version."""
+        return self.version_path(name, self.version(name))
+
+    def version(self, name: str) -> int:
+        """Number of the latest published version of a history table, 0 for the first."""
+        found = self._fs.globStatus(self._Path(f"{self.root}/{name}.v*.parquet")) or []
+        return max((int(s.getPath().getName()[len(name) + 2:-len(".parquet")]) for s in found), default=0)
+
+    def version_path(self, name: str, version: int) -> str:
+        return table_path(self.root, f"{name}.v{version}" if version else name)
 
     def _exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
@@ -70,7 +98,74 @@ class Lake:
     # -- reading ------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema when it has one (history, pages)."""
-        return read_table(self.spark, self.root, name)
+        stored = self.path(name).rsplit("/", 1)[1].removesuffix(".parquet")
+        return read_table(self.spark, self.root, stored, TABLE_SCHEMAS.get(name))
+
+    def batches(self, table: str, version: int | None = None) -> list[str]:
+        """Names of a history table's batch folders."""
+        path = self.version_path(table, self.version(table) if version is None else version)
+        return sorted(s.getPath().getName() for s in self._fs.globStatus(self._Path(f"{path}/batch_id=*")) or [])
+
+    def history_rows(self, table: str, batches: list[str]) -> DataFrame:
+        """The rows of the given batch folders, with their ``batch_id``."""
+        path, schema = self.path(table), TABLE_SCHEMAS[table]
+        if not batches:
+            return self.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(""))
+        return (self.spark.read.schema(StructType([*schema.fields, StructField("batch_id", StringType())]))
+                .option("basePath", path).parquet(*(f"{path}/{b}" for b in batches)))
+
+    # -- new versions of a history table ---------------------------------------
+    def replace_history(self, rows: DataFrame, table: str, replaced: list[str]) -> None:
+        """Publish ``rows`` (with ``batch_id``) in place of the batch folders ``replaced``.
+
+        The new version is complete before one rename makes it the table. It
+        names the batches it replaces, so batches that were appended meanwhile
+        are told apart and moved over, also after a stop.
+        """
+        version = self.version(table) + 1
+        pending = f"{self.root}/_pending/{table}.v{version}-{uuid.uuid4().hex}"
+        rows.hint("rebalance", F.col("batch_id")).write.partitionBy("batch_id").parquet(pending)
+        self.write_lines(f"{pending}/_replaced", replaced)
+        final = self._Path(self.version_path(table, version))
+        if self._fs.exists(final) or not self._fs.rename(self._Path(pending), final):
+            raise RuntimeError(f"another job has published {final}")
+        self.move_late_batches(table)
+
+    def move_late_batches(self, table: str) -> None:
+        """Move batches that reached the version before while the latest was written."""
+        version = self.version(table)
+        if not version:
+            return
+        old, new = self.version_path(table, version - 1), self.version_path(table, version)
+        known = {*self.read_lines(f"{new}/_replaced"), *self.batches(table, version)}
+        for batch in self.batches(table, version - 1):
+            if batch not in known and not self._fs.rename(self._Path(f"{old}/{batch}"), self._Path(f"{new}/{batch}")):
+                raise RuntimeError(f"could not move {batch} into {new}")
+
+    def set_aside(self, table: str, batch: str) -> None:
+        """Take a batch folder out of a history table; it stays under ``_undone``."""
+        kept = f"{self.root}/_undone/{table}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._Path(kept))
+        if not self._fs.rename(self._Path(f"{self.path(table)}/{batch}"), self._Path(f"{kept}/{batch}")):
+            raise RuntimeError(f"could not set {batch} of {table} aside")
+
+    def write_lines(self, path: str, lines: list[str]) -> None:
+        """Store a short list of lines in one file."""
+        stream = self._fs.create(self._Path(path), True)
+        try:
+            stream.write(bytearray("\n".join(lines).encode()))
+        finally:
+            stream.close()
+
+    def read_lines(self, path: str) -> list[str]:
+        """The lines of a file that ``write_lines`` stored; none if it doesn't exist."""
+        if not self._exists(path):
+            return []
+        stream = self._fs.open(self._Path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode().split("\n")
+        finally:
+            stream.close()
 
     # -- history appends ------------------------------------------------------
     def batch_path(self, table: str, loaded_at: str) -> str:
@@ -86,6 +181,7 @@ class Lake:
         The batch is written in full under ``_pending`` (Spark's committer
         retries lost tasks there), then renamed into the table in one step.
         """
+        self.move_late_batches(table)
         final = self.batch_path(table, loaded_at)
         if self._exists(final):
             return False
@@ -96,6 +192,7 @@ class Lake:
             self._fs.mkdirs(parent)
         if not self._fs.rename(self._Path(pending), self._Path(final)):
             raise RuntimeError(f"could not move batch {pending} into {final}")
+        self.move_late_batches(table)  # a new version may have been published since
         return True
 
     def batch_rows(self, table: str, loaded_at: str) -> int:
@@ -188,14 +285,3 @@ class Lake:
     def mark_done(self, run: str, step: str) -> None:
         self._fs.create(self._marker(run, step), True).close()
 
-
-def swap_in(lake: Lake, name: str, replacement: str, retired: str) -> None:
-    """Make folder ``replacement`` the table ``name``; the old folder is kept as
-    ``retired``. Two renames: readers see the old or the new table, never a mix
-    (for the instant between them, no table)."""
-    target = lake._Path(lake.path(name))
-    if lake._fs.exists(target):
-        if not lake._fs.rename(target, lake._Path(retired)):
-            raise RuntimeError(f"could not retire {target}")
-    if not lake._fs.rename(lake._Path(replacement), target):
-        raise RuntimeError(f"could not move {replacement} into {target}")

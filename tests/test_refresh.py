@@ -141,22 +141,6 @@ def test_merge_menu_batch_with_a_dish_twice(spark, prices):
     assert _rows(merged.drop("uploaded_at_text")) == _rows(want)
 
 
-def test_compaction_keeps_rows_once_and_batches(spark, scratch):
-    lake = _lake(spark, scratch + "/lake")
-    # The same batch appended a second time under another id: every row twice.
-    lake.append_batch(read_table(spark, data_dir(FOLDER), "staging_menu"), "staging_menu", "again")
-    before = lake.read("staging_menu")
-    n_before, n_distinct = before.count(), before.distinct().count()
-    current_before = _rows(versions.menu_current(before))
-    report = refresh.compact_history(spark, lake.root, "staging_menu", "r1")
-    after = lake.read("staging_menu")
-    assert after.count() == n_distinct == report.count()
-    assert report.agg(F.sum("copies")).first()[0] == n_before
-    # Each row stays in the batch with the smallest id ('again' sorts before 'base').
-    assert lake.has_batch("staging_menu", "again") and not lake.has_batch("staging_menu", "base")
-    assert _rows(versions.menu_current(after)) == current_before
-
-
 def test_parse_error_report_is_written(spark, scratch):
     report = refresh.write_parse_error_report(spark, data_dir("odd"), scratch + "/reports")
     assert report.count() == jobs.staging_parse_errors(spark, data_dir("odd")).count()
