@@ -48,23 +48,25 @@ def extract_records(pages: DataFrame, spec: RecordSpec, id_column: str = "fetch_
     Pages are parsed where they are read; for more parallel tasks, read with
     smaller splits (``spark.sql.files.maxPartitionBytes``).
     """
-    pages = pages.select(id_column, *carry, "html")
+    pages = pages.select(id_column, *(F.col(c).cast("string").alias(c) for c in carry), "html")
     schema = StructType([StructField(id_column, LongType()), StructField("position", LongType())]
                         + [StructField(c, StringType()) for c in carry]
                         + [StructField(f.name, StringType()) for f in spec.fields])
     return pages.mapInArrow(arrow_extractor(spec, id_column, tuple(carry)), schema)
 
 
-def extract_restaurants(listing_pages: DataFrame, spec: RecordSpec = LISTING_CARD) -> DataFrame:
+def extract_restaurants(listing_pages: DataFrame, spec: RecordSpec = LISTING_CARD,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
     """Every restaurant card on the given listing pages as one text record.
 
-    restaurant_id is the text after the last '/' of the card link.
+    restaurant_id is the text after the last '/' of the card link. Columns of
+    the page named in ``carry`` follow as text.
     """
-    cards = extract_records(listing_pages, spec)
+    cards = extract_records(listing_pages, spec, carry=carry)
     return cards.select("fetch_id", "position",
                         id_from_href("href").alias("restaurant_id"),
                         "restaurant_name", "restaurant_area", "restaurant_cuisine",
-                        "rating", "reviews")
+                        "rating", "reviews", *carry)
 
 
 def extract_menu_items(menu_pages: DataFrame, spec: RecordSpec = MENU_ENTRY) -> DataFrame:

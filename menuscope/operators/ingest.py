@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import MAX_TEXT_LENGTH, MENU_TEXT_COLUMNS, RESTAURANT_TEXT_COLUMNS
 from .extract import extract_menu_items, extract_restaurants
-from .pages import accepted_listing_pages, menu_pages_for, ok_pages
+from .pages import before_the_end, ok_pages
 
 RESTAURANT_REQUIRED = ["restaurant_id", "restaurant_name", "restaurant_area", "restaurant_cuisine"]
 RESTAURANT_LIMITED = ["restaurant_id", "restaurant_name", "restaurant_area", "restaurant_cuisine",
@@ -36,9 +36,19 @@ def _validated(records: DataFrame, required: list[str], limited: list[str]) -> D
     return records.withColumn("reason", rejection_reason(required, limited))
 
 
+def listed_cards(listing_pages: DataFrame) -> DataFrame:
+    """Every restaurant card of the accepted listing pages.
+
+    All pages answered 200 are parsed where they are read. Where a location's
+    listing ends is applied to the short records, so no page body is shuffled.
+    """
+    cards = extract_restaurants(ok_pages(listing_pages), carry=("location", "page"))
+    return before_the_end(cards.withColumn("page", F.col("page").cast("int")), listing_pages).drop("location", "page")
+
+
 def restaurant_records(listing_pages: DataFrame) -> DataFrame:
     """Cards of the accepted listing pages with a ``reason`` (NULL when valid)."""
-    records = extract_restaurants(accepted_listing_pages(listing_pages))
+    records = listed_cards(listing_pages)
     return _validated(records, RESTAURANT_REQUIRED, RESTAURANT_LIMITED)
 
 

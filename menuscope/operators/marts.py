@@ -65,15 +65,20 @@ def price_by_restaurant(menu: DataFrame) -> DataFrame:
                  F.count("*").alias("number_of_menu_items")))
 
 
-def items_per_restaurant(overview_df: DataFrame) -> DataFrame:
-    """Current items per current restaurant, unpriced included, 0 without a menu."""
-    return (overview_df.groupBy("restaurant_id", "restaurant_cuisine")
-            .agg(F.count("menu_item_name").alias("number_of_menu_items")))
+def items_per_restaurant(restaurants: DataFrame, menu: DataFrame) -> DataFrame:
+    """Current items per current restaurant, unpriced included, 0 without a menu.
+
+    Items are counted before the join, partly where they are read, so a huge menu
+    reaches it as one row.
+    """
+    counts = menu.groupBy("restaurant_id").agg(F.count("menu_item_name").alias("items"))
+    return restaurants.select("restaurant_id", "restaurant_cuisine").join(counts, "restaurant_id", "left").select(
+        "restaurant_id", "restaurant_cuisine", F.coalesce("items", F.lit(0).cast("bigint")).alias("number_of_menu_items"))
 
 
-def menu_size_by_cuisine(overview_df: DataFrame) -> DataFrame:
+def menu_size_by_cuisine(restaurants: DataFrame, menu: DataFrame) -> DataFrame:
     """Mean menu size per restaurant (whole number, halves up) and restaurants per cuisine."""
-    per_restaurant = items_per_restaurant(overview_df)
+    per_restaurant = items_per_restaurant(restaurants, menu)
     n = F.col("number_of_menu_items")
     return (per_restaurant.groupBy("restaurant_cuisine")
             .agg(round_ratio(F.sum(n), F.count(n), 0).cast("bigint").alias("avg_items"),

@@ -30,9 +30,12 @@ def accepted_listing_pages(listing_pages: DataFrame) -> DataFrame:
     adaptive planner broadcasts it when its measured size is small and falls
     back to a shuffle join (with skew splitting) when it is not.
     """
-    ends = listing_end_pages(listing_pages)
-    ok = listing_pages.filter(F.col("status") == 200)
-    return (ok.join(ends, "location", "inner")
+    return before_the_end(ok_pages(listing_pages), listing_pages)
+
+
+def before_the_end(rows: DataFrame, listing_pages: DataFrame) -> DataFrame:
+    """Those ``rows`` (with location and page) that lie before the end of their location's listing."""
+    return (rows.join(listing_end_pages(listing_pages), "location", "inner")
             .filter(F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
             .drop("end_page"))
 

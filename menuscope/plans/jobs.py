@@ -86,12 +86,12 @@ def price_by_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def items_per_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current menu items per current restaurant, 0 for restaurants without a menu."""
-    return marts.items_per_restaurant(current_overview(spark, data_dir))
+    return marts.items_per_restaurant(current_restaurants(spark, data_dir), current_menu(spark, data_dir))
 
 
 def menu_size_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean menu size per cuisine and the number of restaurants behind it."""
-    return marts.menu_size_by_cuisine(current_overview(spark, data_dir))
+    return marts.menu_size_by_cuisine(current_restaurants(spark, data_dir), current_menu(spark, data_dir))
 
 
 def price_profile_by_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,7 +370,7 @@ def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every restaurant card of the accepted listing pages, as text."""
-    return extract.extract_restaurants(pages.accepted_listing_pages(listing_pages(spark, data_dir)))
+    return ingest.listed_cards(listing_pages(spark, data_dir))
 
 
 def extract_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:

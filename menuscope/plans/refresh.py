@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ingest, marts, merge, versions
-from ..schemas import MENU_TEXT_COLUMNS, RESTAURANT_TEXT_COLUMNS
+from ..schemas import MENU_TEXT_COLUMNS, RESTAURANT_TEXT_COLUMNS, TABLE_SCHEMAS
 from ..sources.lake import DEFAULT_BUCKETS, Lake, batch_id
 from ..sources.tables import read_table
 
@@ -54,7 +54,7 @@ def write_marts(lake: Lake, restaurants: DataFrame, menu: DataFrame,
         "restaurants_current": rc, "menu_current": mc, "overview": ov,
         "price_by_restaurant": lake.overwrite_by_restaurant(marts.price_by_restaurant(mc),
                                                             "price_by_restaurant", buckets),
-        "menu_size_by_cuisine": lake.overwrite(marts.menu_size_by_cuisine(ov), "menu_size_by_cuisine"),
+        "menu_size_by_cuisine": lake.overwrite(marts.menu_size_by_cuisine(rc, mc), "menu_size_by_cuisine"),
         "price_profile_by_cuisine": lake.overwrite(marts.price_profile_by_cuisine(ov),
                                                    "price_profile_by_cuisine"),
         "ratings_by_cuisine": lake.overwrite(marts.ratings_by_cuisine(rc), "ratings_by_cuisine"),
@@ -83,7 +83,7 @@ def write_mart(spark: SparkSession, data_dir: str, out_root: str, name: str) ->
     built = {
         "restaurants_current": restaurants, "menu_current": menu, "overview": overview,
         "price_by_restaurant": marts.price_by_restaurant(menu),
-        "menu_size_by_cuisine": marts.menu_size_by_cuisine(overview),
+        "menu_size_by_cuisine": marts.menu_size_by_cuisine(restaurants, menu),
         "price_profile_by_cuisine": marts.price_profile_by_cuisine(overview),
         "ratings_by_cuisine": marts.ratings_by_cuisine(restaurants),
     }[name]
@@ -143,6 +143,20 @@ def resume_ingest(spark: SparkSession, root: str, pages_dir: str,
     return appended.select("table_name", "rows_appended")
 
 
+def first_run(spark: SparkSession, root: str, pages_dir: str,
+              loaded_at_restaurants: str, loaded_at_menus: str) -> DataFrame:
+    """Set up the project at ``root``: create both history tables, ingest the crawl and build all reports.
+
+    At a place that already has them, this is the same as ``refresh_all``. If the
+    ingest fails, no report is built. Returns the row count of each table.
+    """
+    lake = Lake(spark, root)
+    for table in HISTORY_TABLES:
+        if not lake.exists(table):
+            lake.append_batch(spark.createDataFrame([], TABLE_SCHEMAS[table]), table, "created")
+    return refresh_all(spark, root, pages_dir, loaded_at_restaurants, loaded_at_menus)
+
+
 def refresh_all(spark: SparkSession, root: str, pages_dir: str,
                 loaded_at_restaurants: str, loaded_at_menus: str) -> DataFrame:
     """Ingest the crawl, then rebuild all seven report tables from the whole history.
@@ -236,8 +250,9 @@ def incremental_build_marts(spark: SparkSession, root: str, pages_dir: str,
         return lake.write_work(kept.unionByName(fresh), run, name + "_new")
 
     small = {
-        "menu_size_by_cuisine": by_cuisine("menu_size_by_cuisine", marts.menu_size_by_cuisine,
-                                           full_ov, cuisines),
+        "menu_size_by_cuisine": by_cuisine(
+            "menu_size_by_cuisine", lambda listed: marts.menu_size_by_cuisine(listed, lake.read_by_restaurant("menu_current")),
+            full_rc, cuisines),
         "price_profile_by_cuisine": by_cuisine("price_profile_by_cuisine",
                                                marts.price_profile_by_cuisine, full_ov, cuisines),
         "ratings_by_cuisine": by_cuisine("ratings_by_cuisine", marts.ratings_by_cuisine,
@@ -265,10 +280,36 @@ def export_to_database(spark: SparkSession, root: str, url: str,
     for name in HISTORY_TABLES + MART_TABLES:
         df = lake.read(name) if name in HISTORY_TABLES else read_mart(lake, name)
         jdbc.write_table(df, url, name, properties=properties)
-        rows.append((name, df.count()))
+        rows.append((name, jdbc.count_rows(spark, url, name, None, properties)))
     return _counts(spark, rows, "row_count")
 
 
+def append_crawl_to_database(spark: SparkSession, root: str, pages_dir: str, url: str, loaded_at_restaurants: str,
+                             loaded_at_menus: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Append the crawl's two batches to the history tables kept in the database at ``url``.
+
+    Each batch arrives as a whole or not at all; a batch that a stopped run has
+    already added isn't added again. Invalid records are set aside under
+    ``root``. Returns rows_before, rows_appended and rows_after, counted in the database.
+    """
+    from ..sources import jdbc
+    lake = Lake(spark, root)
+    run = crawl_run(loaded_at_restaurants, loaded_at_menus)
+    r_recs, m_recs = extract_crawl(lake, pages_dir, run)
+    rows = []
+    for table, quarantine_table, source, recs, make_batch, loaded_at in [
+            ("staging_restaurants", "quarantine_restaurants", "restaurant", r_recs, ingest.restaurant_batch, loaded_at_restaurants),
+            ("staging_menu", "quarantine_menu", "menu", m_recs, ingest.menu_batch, loaded_at_menus)]:
+        lake.append_batch(ingest.quarantined(recs, source), quarantine_table, loaded_at)
+        batch = lake.write_work(make_batch(recs, loaded_at), run, f"{table}_database_batch")
+        appended = batch.count()
+        if not jdbc.count_rows(spark, url, table, ("uploaded_at", loaded_at), properties):
+            jdbc.append_whole(batch, url, table, properties)
+        after = jdbc.count_rows(spark, url, table, None, properties)
+        rows.append((table, after - appended, appended, after))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_appended bigint, rows_after bigint")
+
+
 def load_history_from_database(spark: SparkSession, url: str,
                                properties: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """The two history tables read from the database in parallel partitions."""

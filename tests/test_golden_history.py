@@ -100,7 +100,7 @@ def test_price_by_restaurant(history):
 
 
 def test_menu_size_by_cuisine(history):
-    got = _by_key(marts.menu_size_by_cuisine(history[4]), "restaurant_cuisine")
+    got = _by_key(marts.menu_size_by_cuisine(history[2], history[3]), "restaurant_cuisine")
     assert {k[0]: (v.avg_items, v.number_of_restaurants) for k, v in got.items()} == {
         "Italian": (3, 2), "Thai": (3, 1), "Greek": (1, 1)}
 

@@ -38,3 +38,20 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<restaurant_id:string,restaurant_name:string" in plan
     only_ids = jobs.staging_menu(spark, data_dir("sf0.01")).select("restaurant_id").distinct()
     assert "ReadSchema: struct<restaurant_id:string>" in _plan(only_ids)
+
+
+def test_page_bodies_are_never_shuffled(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = jobs.extract_restaurants(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    # The scans come last in a plan's tree: bodies are parsed below every exchange that follows.
+    assert "MapInArrow" in plan and "html" not in plan.split("MapInArrow")[0]
+
+
+def test_menu_items_are_counted_before_they_are_joined(spark):
+    plan = _plan(jobs.menu_size_by_cuisine(spark, data_dir("sf0.01")))
+    assert "count(menu_item_name" in plan.split("Join", 1)[1]

@@ -50,7 +50,7 @@ def test_marts_agree_with_sql(spark, menu, restaurants):
         "MENU_CURRENT_SQL": mc, "RESTAURANTS_CURRENT_SQL": rc, "OVERVIEW_SQL": ov,
         "MENU_VERSIONS_SQL": versions.menu_versions(m),
         "PRICE_PROFILE_BY_CUISINE_SQL": marts.price_profile_by_cuisine(ov),
-        "MENU_SIZE_BY_CUISINE_SQL": marts.menu_size_by_cuisine(ov),
+        "MENU_SIZE_BY_CUISINE_SQL": marts.menu_size_by_cuisine(rc, mc),
         "RATINGS_BY_CUISINE_SQL": marts.ratings_by_cuisine(rc),
         "PRICE_BY_RESTAURANT_SQL": marts.price_by_restaurant(mc),
     }
@@ -107,7 +107,7 @@ def test_reports_agree_with_sql(spark, menu, restaurants):
     rc, mc = versions.restaurants_current(r), versions.menu_current(m)
     ov = marts.overview(rc, mc)
     checks = {
-        "ITEMS_PER_RESTAURANT_SQL": marts.items_per_restaurant(ov),
+        "ITEMS_PER_RESTAURANT_SQL": marts.items_per_restaurant(rc, mc),
         "PRICE_PROFILE_BY_AREA_SQL": marts.price_profile_by_area(ov),
         "RATINGS_BY_AREA_SQL": marts.ratings_by_area(rc),
         "PRICE_BANDS_BY_RESTAURANT_SQL": reports.price_bands_by_restaurant(mc),
