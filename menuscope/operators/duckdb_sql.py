@@ -564,6 +564,29 @@ FROM rc GROUP BY chain_name HAVING count(DISTINCT restaurant_id) >= 2"""
 
 # -- the crawl's pages ----------------------------------------------------------------
 
+PRICE_POSITION_BY_RESTAURANT_SQL = f"""WITH {MENU_CURRENT_CTE},
+own AS (SELECT {_normalized('menu_item_name')} AS dish_name, restaurant_id, CAST(avg(menu_item_price) AS DOUBLE) AS price
+        FROM mc WHERE menu_item_price > 0 GROUP BY ALL)
+SELECT a.restaurant_id, count(*) AS compared_dishes, avg(a.price / a.market) AS relative_price
+FROM (SELECT x.restaurant_id, x.dish_name, x.price, avg(y.price) AS market
+      FROM own x JOIN own y ON x.dish_name = y.dish_name AND x.restaurant_id <> y.restaurant_id GROUP BY ALL) a
+GROUP BY a.restaurant_id"""
+
+BEST_VALUE_BY_AREA_SQL = f"""WITH {RESTAURANTS_CURRENT_CTE}, p AS ({PRICE_BY_RESTAURANT_SQL}),
+c AS (SELECT restaurant_id, restaurant_name, restaurant_area, rating, average_price
+      FROM rc JOIN p USING (restaurant_id) WHERE rating IS NOT NULL)
+SELECT * FROM c WHERE NOT EXISTS (
+  SELECT 1 FROM c o WHERE o.restaurant_area = c.restaurant_area AND o.average_price <= c.average_price
+    AND o.rating >= c.rating AND (o.average_price < c.average_price OR o.rating > c.rating))"""
+
+PRICE_ALERTS_BY_RESTAURANT_SQL = f"""WITH now AS ({PRICE_BY_RESTAURANT_SQL}),
+kept AS (SELECT * FROM staging_menu WHERE {_load_time('uploaded_at')} IS DISTINCT FROM
+           (SELECT max({_load_time('uploaded_at')}) FROM staging_menu)),
+past AS ({PRICE_BY_RESTAURANT_SQL.replace('staging_menu', 'kept')})
+SELECT restaurant_id, past.average_price AS previous_average_price, now.average_price,
+       now.average_price - past.average_price AS price_change
+FROM past JOIN now USING (restaurant_id) WHERE abs(now.average_price - past.average_price) > 0.20"""
+
 ACCEPTED_LISTING_PAGES_SQL = """
 WITH ends AS (
   SELECT location, min(page) FILTER (WHERE page > 1 AND status = 200 AND final_url <> url) AS end_page

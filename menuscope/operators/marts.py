@@ -142,6 +142,13 @@ REPORT_ORDER = {
     "ratings_by_cuisine": ["-number_of_restaurants", "restaurant_cuisine"],
     "price_profile_by_cuisine": ["restaurant_cuisine"],
 }
+# Where each summary report has its entry, its average and its number.
+REPORT_LAYOUT = {
+    "price_by_restaurant": ("restaurant_id", "average_price", "number_of_menu_items"),
+    "menu_size_by_cuisine": ("restaurant_cuisine", "avg_items", "number_of_restaurants"),
+    "ratings_by_cuisine": ("restaurant_cuisine", "average_rating", "number_of_restaurants"),
+    "price_profile_by_cuisine": ("restaurant_cuisine", "average_price", "number_of_restaurants"),
+}
 
 
 def present(df: DataFrame, report: str) -> DataFrame:

@@ -71,3 +71,22 @@ def listing_page_urls(pages_wanted: DataFrame,
     cols = [F.col("location") if p == "{location}" else F.col("page").cast("string")
             if p == "{page}" else F.lit(p) for p in parts if p != ""]
     return pages_wanted.select("location", "page", F.concat(*cols).alias("url"))
+
+
+def _attempts(fetched: DataFrame, *keys: str) -> DataFrame:
+    """Per page: number of fetches, whether one succeeded, and the latest one. Bodies are not read."""
+    latest = F.max(F.struct("fetched_at", "fetch_id", "status", "url"))
+    return fetched.groupBy(*keys).agg(F.count("*").alias("attempts"), F.max(F.col("status") == 200).alias("arrived"), latest.alias("latest"))
+
+
+def pages_to_refetch(listing_pages: DataFrame, menu_pages: DataFrame, wanted_menus: DataFrame) -> DataFrame:
+    """Pages that no fetch has brought yet: listing pages before the end of their
+    location's listing, and menu pages of ``wanted_menus`` (restaurant_id, menu_url),
+    also those never fetched."""
+    lost = before_the_end(_attempts(listing_pages, "location", "page").filter(~F.coalesce("arrived", F.lit(False))), listing_pages)
+    menus = wanted_menus.join(_attempts(menu_pages, "restaurant_id"), "restaurant_id", "left").filter(~F.coalesce("arrived", F.lit(False)))
+    return lost.select(F.lit("listing").alias("page_kind"), F.col("location").alias("target"), F.col("page").cast("int").alias("page"),
+                       F.col("latest.url").alias("url"), "attempts", F.col("latest.status").alias("last_status")).unionByName(
+        menus.select(F.lit("menu").alias("page_kind"), F.col("restaurant_id").alias("target"), F.lit(None).cast("int").alias("page"),
+                     F.col("menu_url").alias("url"), F.coalesce("attempts", F.lit(0).cast("bigint")).alias("attempts"),
+                     F.col("latest.status").alias("last_status")))

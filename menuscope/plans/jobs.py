@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (cleaning, clusters, dishes, extract, history, ingest, marts,
+from ..operators import (cleaning, clusters, comparisons, dishes, extract, history, ingest, marts,
                          model, pages, quality, reports, similarity, versions)
 from ..sources.tables import read_table
 
@@ -453,3 +453,27 @@ def cuisine_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_churn_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per restaurant run: restaurants listed, new, returned and dropped."""
     return history.restaurant_churn_by_run(staging_restaurants(spark, data_dir))
+
+
+# --- comparisons and gaps --------------------------------------------------------
+
+def price_position_by_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dear each restaurant is compared with others for the same dishes."""
+    return comparisons.price_position_by_restaurant(current_menu(spark, data_dir))
+
+
+def best_value_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district, the restaurants that no other one beats on both mean price and rating."""
+    return comparisons.best_value_by_area(current_restaurants(spark, data_dir), current_menu(spark, data_dir))
+
+
+def price_alerts_by_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurants whose mean current price moved notably with the latest crawl."""
+    return comparisons.price_alerts_by_restaurant(staging_menu(spark, data_dir))
+
+
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing and menu pages the crawl still lacks, with their latest attempt."""
+    listing = listing_pages(spark, data_dir)
+    ids = ingest.kept_restaurant_ids(ingest.restaurant_records(listing))
+    return pages.pages_to_refetch(listing, menu_pages(spark, data_dir), pages.menu_fetch_list(ids))

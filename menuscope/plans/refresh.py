@@ -10,11 +10,14 @@ tables are updated bucket by bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import ingest, marts, merge, versions
 from ..schemas import MENU_TEXT_COLUMNS, RESTAURANT_TEXT_COLUMNS, TABLE_SCHEMAS
+from ..session import cut_lineage
 from ..sources.lake import DEFAULT_BUCKETS, Lake, batch_id
 from ..sources.tables import read_table
 
@@ -270,6 +273,39 @@ def merge_current_tables(spark: SparkSession, root: str, loaded_at_restaurants:
     return upsert_current_tables(spark, root, loaded_at_restaurants, loaded_at_menus)
 
 
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write the four summary reports under ``root`` as text files in reading order.
+
+    ``published/NAME`` holds CSV files that give the rows by position when read in
+    the order of their names. Returns report_name, position, entry, average and
+    number of all rows.
+    """
+    lake, published = Lake(spark, root), []
+    for name, (entry, average, number) in marts.REPORT_LAYOUT.items():
+        rows = read_mart(lake, name).select(F.lit(name).alias("report_name"), F.col(entry).alias("entry"),
+                                            F.col(average).cast("decimal(18,2)").alias("average"), F.col(number).alias("number"),
+                                            F.col(marts.REPORT_ORDER[name][0].lstrip("-")).alias("first"))
+        first = F.col("first").desc_nulls_last() if marts.REPORT_ORDER[name][0].startswith("-") else F.col("first").asc_nulls_last()
+        placed = with_positions(rows, first, F.col("entry").asc_nulls_last()).select("report_name", "position", "entry", "average", "number")
+        placed.repartitionByRange("position").sortWithinPartitions("position").write.mode("overwrite").option(
+            "header", True).csv(f"{lake.root}/published/{name}")
+        published.append(placed)
+    return reduce(DataFrame.unionByName, published)
+
+
+def with_positions(rows: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` with their ``position`` from 1 in the given order, without sorting them in one task.
+
+    Ranges of the order are sorted side by side and stored; a row's position is
+    its place in its range after the rows of all ranges before.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = cut_lineage(ranges.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id() % (1 << 33) + 1}))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = stored.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    return stored.join(starts, "part").withColumn("position", F.col("start") + F.col("place")).drop("part", "place", "start")
+
+
 def export_to_database(spark: SparkSession, root: str, url: str,
                        properties: dict[str, str] | None = None) -> DataFrame:
     """Copy the two history tables and the seven marts under ``root`` to the

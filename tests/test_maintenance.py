@@ -120,3 +120,33 @@ def test_second_ingest_of_changes_appends_nothing(spark, scratch):
         assert lake.read(r["table_name"]).count() == before[r["table_name"]] + r["rows_appended"] and r["rows_appended"] > 0
     again = maintenance.ingest_changes_only(spark, lake.root, data_dir(FOLDER), TR.replace("22", "23"), TM.replace("22", "23")).collect()
     assert all(r["new_keys"] == r["changed_keys"] == r["rows_appended"] == 0 < r["unchanged_keys"] for r in again)
+
+
+def test_reports_are_published_in_reading_order(spark, scratch):
+    import glob
+    lake = _lake(spark, scratch + "/lake", "sf0.01")
+    refresh.build_marts(spark, lake.root).collect()
+    rows = refresh.publish_reports(spark, lake.root).collect()
+    stored = sorted((r["restaurant_id"], -r["number_of_menu_items"]) for r in refresh.read_mart(lake, "price_by_restaurant").collect())
+    want = [entry for entry, _ in sorted(stored, key=lambda x: (x[1], x[0]))]
+    assert [r["entry"] for r in sorted((r for r in rows if r["report_name"] == "price_by_restaurant"), key=lambda r: r["position"])] == want
+    for name in {r["report_name"] for r in rows}:
+        positions = []
+        for path in sorted(glob.glob(f"{lake.root}/published/{name}/part-*.csv")):
+            with open(path) as lines:
+                positions += [int(line.split(",")[1]) for line in list(lines)[1:]]
+        assert positions == list(range(1, sum(r["report_name"] == name for r in rows) + 1))
+
+
+def test_pages_to_refetch(spark):
+    from menuscope.operators import pages
+    at = "2024-03-22 08:0{}:00"
+    listing = [(1, "mitte", 1, "u1", "u1", 200, 1), (2, "mitte", 2, "u2", "u2", 503, 1), (3, "mitte", 2, "u2b", "u2b", 500, 2),
+               (4, "mitte", 3, "u3", "u3", 503, 1), (5, "mitte", 3, "u3", "u3", 200, 2), (6, "mitte", 4, "u4", "u3", 200, 1), (7, "mitte", 5, "u5", "u5", 503, 1)]
+    menus = [(11, "a", "m", 200, 1), (12, "b", "m", 503, 1), (13, "b", "m", 404, 2), (14, "x", "m", 503, 1)]
+    lp = spark.createDataFrame([(*r[:-1], at.format(r[-1])) for r in listing],
+                               "fetch_id long, location string, page int, url string, final_url string, status int, fetched_at string")
+    mp = spark.createDataFrame([(*r[:-1], at.format(r[-1])) for r in menus], "fetch_id long, restaurant_id string, url string, status int, fetched_at string")
+    wanted = spark.createDataFrame([(i, f"menu/{i}") for i in "abc"], "restaurant_id string, menu_url string")
+    assert {tuple(r) for r in pages.pages_to_refetch(lp, mp, wanted).collect()} == {
+        ("listing", "mitte", 2, "u2b", 2, 500), ("menu", "b", None, "menu/b", 2, 404), ("menu", "c", None, "menu/c", 0, None)}
