@@ -224,6 +224,10 @@ class Lake:
         path = self._work_path(run, name)
         return self.spark.read.parquet(path) if self._exists(path + "/_SUCCESS") else None
 
+    def remove_work(self, run: str, name: str) -> None:
+        """Remove an intermediate result; only for the process that wrote it."""
+        self._fs.delete(self._Path(self._work_path(run, name)), True)
+
     def _work_path(self, run: str, name: str) -> str:
         return f"{self.root}/_work/{run}/{name}.parquet"
 

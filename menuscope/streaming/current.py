@@ -21,7 +21,7 @@ from ..operators.versions import (two_newest, current_menu_from_typed,
 from ..schemas import MENU_ITEM_KEY, RESTAURANT_KEY, STAGING_MENU, STAGING_RESTAURANTS
 from ..sources.lake import Lake
 from ..sources.lake import bucket_of
-from .state import replace_buckets, touched_rows
+from .state import remove_finished_work, replace_buckets, touched_rows
 
 RESTAURANT_STATE = "stream_restaurant_versions"
 RESTAURANT_RESULT = "stream_restaurants_current"
@@ -31,37 +31,43 @@ PRICE_RESULT = "stream_price_by_restaurant"
 
 
 def _merge_versions(lake: Lake, new: DataFrame, state_name: str, key: list[str], order,
-                    run: str, epoch: int) -> DataFrame:
+                    run: str, epoch: int, made: list[tuple[str, str]]) -> DataFrame:
     touched = new.select("bucket").distinct()
     old = touched_rows(lake, state_name, touched)
     cand = new if old is None else new.unionByName(old.select(*new.columns))
     top = two_newest(cand, key, order).drop("_rank")
-    replace_buckets(lake, top, state_name, run, epoch)
+    replace_buckets(lake, top, state_name, run, epoch, made)
     return lake.spark.read.parquet(lake.path(state_name)).join(touched, "bucket", "left_semi")
 
 
 def restaurants_batch_handler(root: str, run: str):
+    made: list[tuple[str, str]] = []
+
     def handle(batch: DataFrame, epoch: int) -> None:
         lake = Lake(batch.sparkSession, root)
+        remove_finished_work(lake, made)
         new = typed_restaurants_with_text(batch).withColumn("bucket", bucket_of("restaurant_id"))
         state = _merge_versions(lake, new, RESTAURANT_STATE, RESTAURANT_KEY, restaurant_order(),
-                                run, epoch)
+                                run, epoch, made)
         current = current_restaurants_from_typed(state.drop("bucket")) \
             .withColumn("bucket", bucket_of("restaurant_id"))
-        replace_buckets(lake, current, RESTAURANT_RESULT, run, epoch)
+        replace_buckets(lake, current, RESTAURANT_RESULT, run, epoch, made)
     return handle
 
 
 def menu_batch_handler(root: str, run: str):
     """Menu versions are bucketed by restaurant, so a restaurant's items share a
     bucket and its mean price is recomputed from the buckets just replaced."""
+    made: list[tuple[str, str]] = []
+
     def handle(batch: DataFrame, epoch: int) -> None:
         lake = Lake(batch.sparkSession, root)
+        remove_finished_work(lake, made)
         new = typed_menu_with_text(batch).withColumn("bucket", bucket_of("restaurant_id"))
-        state = _merge_versions(lake, new, MENU_STATE, MENU_ITEM_KEY, menu_order(), run, epoch)
+        state = _merge_versions(lake, new, MENU_STATE, MENU_ITEM_KEY, menu_order(), run, epoch, made)
         current = current_menu_from_typed(state.drop("bucket")) \
             .withColumn("bucket", bucket_of("restaurant_id"))
-        replace_buckets(lake, current, MENU_RESULT, run, epoch)
+        replace_buckets(lake, current, MENU_RESULT, run, epoch, made)
         stored = lake.spark.read.parquet(lake.path(MENU_RESULT)) \
             .join(current.select("bucket").distinct(), "bucket", "left_semi")
         prices = (stored.filter(F.col("menu_item_price").isNotNull())
@@ -74,7 +80,7 @@ def menu_batch_handler(root: str, run: str):
             "bucket", F.lit(None).cast("string").alias("restaurant_id"),
             F.lit(None).cast("decimal(18,2)").alias("average_price"),
             F.lit(None).cast("bigint").alias("number_of_menu_items"))
-        replace_buckets(lake, prices.unionByName(markers), PRICE_RESULT, run, epoch)
+        replace_buckets(lake, prices.unionByName(markers), PRICE_RESULT, run, epoch, made)
     return handle
 
 

@@ -5,7 +5,8 @@ micro-batch recomputes only the buckets its rows fall into and replaces those
 partitions with dynamic partition overwrite, so work per micro-batch follows
 the batch's keys rather than the table's size. New contents are first written
 to the micro-batch's own work folder: replaying a micro-batch after a failure
-reuses them, and the table is never read and overwritten by one job.
+reuses them, and the table is never read and overwritten by one job. When the
+next micro-batch arrives, the one before is complete and its work is removed.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from ..sources.lake import Lake, balanced
 
 
 def read_if_exists(lake: Lake, name: str) -> DataFrame | None:
-    return lake.spark.read.parquet(lake.path(name)) if lake.exists(name) else None
+    """The table, or None before its first bucket is complete (a stopped first write leaves a bare folder)."""
+    return lake.spark.read.parquet(lake.path(name)) if lake.matches(f"{lake.path(name)}/bucket=*") else None
 
 
 def touched_rows(lake: Lake, name: str, touched: DataFrame) -> DataFrame | None:
@@ -29,9 +31,21 @@ def touched_rows(lake: Lake, name: str, touched: DataFrame) -> DataFrame | None:
     return table.filter(F.col("bucket").isin(numbers))
 
 
-def replace_buckets(lake: Lake, df: DataFrame, name: str, run: str, epoch: int) -> None:
-    """Replace the buckets present in ``df`` in table ``name``; others stay as they are."""
-    staged = lake.write_work(df, run, f"{name}_e{epoch}")
+def replace_buckets(lake: Lake, df: DataFrame, name: str, run: str, epoch: int, made: list[tuple[str, str]]) -> None:
+    """Replace the buckets present in ``df`` in table ``name``; others stay as they are.
+
+    Work that this call writes is added to ``made``.
+    """
+    work = (run, f"{name}_e{epoch}")
+    if lake.stored_work(*work) is None:
+        made.append(work)
+    staged = lake.write_work(df, *work)
     (balanced(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(lake.path(name)))
+
+
+def remove_finished_work(lake: Lake, made: list[tuple[str, str]]) -> None:
+    """Remove the work of earlier micro-batches that this process wrote itself."""
+    while made:
+        lake.remove_work(*made.pop())

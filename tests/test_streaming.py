@@ -42,6 +42,20 @@ def test_running_menu_stream_reaches_batch_result(spark, scratch):
         normalize_rows(jobs.price_by_restaurant(spark, data_dir(FOLDER)).collect())
 
 
+def test_restart_after_a_stop_in_the_first_write(spark, scratch):
+    import os
+    history, root = read_table(spark, data_dir(FOLDER), "staging_restaurants"), scratch + "/root"
+    for n in range(4):
+        _feed(history.filter(F.pmod(F.xxhash64("restaurant_id", "uploaded_at"), F.lit(4)) == n), scratch + "/incoming", 1)
+    os.makedirs(f"{root}/{current.RESTAURANT_STATE}.parquet/_temporary/0")  # what a stopped writer leaves
+    got = current.run_restaurants_current(spark, root, scratch + "/incoming")
+    want = jobs.restaurants_current(spark, data_dir(FOLDER))
+    assert normalize_rows(got.select(*want.columns).collect()) == normalize_rows(want.collect())
+    # Of four micro-batches, only the last still has its work stored.
+    left = os.listdir(f"{root}/_work/stream_r")
+    assert len(left) == 2 and len({name.rsplit("_e", 1)[1] for name in left}) == 1
+
+
 def test_running_counts(spark, scratch):
     history = read_table(spark, data_dir(FOLDER), "staging_menu")
     src = scratch + "/incoming"
