@@ -380,7 +380,7 @@ SELECT {_ITEM}, min(ts) AS first_seen, max(ts) AS last_seen,
        CAST(count(DISTINCT ts) AS BIGINT) AS observations, min(p) AS min_price, max(p) AS max_price
 FROM (SELECT {_ITEM}, {_price('menu_item_price')} AS p, {_load_time('uploaded_at')} AS ts
       FROM staging_menu)
-WHERE ts IS NOT NULL GROUP BY {_ITEM}"""
+GROUP BY {_ITEM}"""
 
 RESTAURANT_LIFETIMES_SQL = f"""WITH
 t AS (SELECT restaurant_id, {_rating('rating')} AS r, {_load_time('uploaded_at')} AS ts
