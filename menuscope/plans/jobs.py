@@ -8,12 +8,14 @@ These are the queries a data team runs; the operators they chain live in
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (cleaning, clusters, comparisons, dishes, extract, history, ingest, marts,
-                         model, pages, quality, reports, similarity, versions)
+                         model, pages, price_model, quality, reports, similarity, versions)
+from ..session import checkpoint_root
 from ..sources.tables import read_table
 
 
@@ -444,6 +446,14 @@ def cuisine_from_menu_model(spark: SparkSession, data_dir: str,
     return model.cuisine_from_menu_model(current_overview(spark, data_dir), model_path)
 
 
+def estimate_missing_prices(spark: SparkSession, data_dir: str,
+                            model_path: str | None = None) -> DataFrame:
+    """Estimated prices of current items without one, and of items held out to check the
+    estimates. The model is saved to ``model_path``, or else to a new checkpoint folder."""
+    path = model_path or f"{checkpoint_root(spark).rstrip('/')}/price-model-{uuid.uuid4().hex}"
+    return price_model.estimate_missing_prices(current_menu(spark, data_dir), path)
+
+
 def cuisine_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean priced-item price per cuisine at each menu load time."""
     return history.cuisine_price_trend(staging_menu(spark, data_dir),
