@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menuscope.llm.selection import possibly_in
 from menuscope.llm.texts import lower_ascii, whole_text
 from menuscope.session import checkpoint_root, cut_lineage
 from menuscope.sources.tables import read_table
@@ -26,8 +27,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
-# Cells of a coarse hash by which most unrepeated texts skip the byte comparison.
-CELLS = 1 << 20
 
 
 def normalised() -> Column:
@@ -73,10 +72,6 @@ def update_state(docs: DataFrame, state_dir: str) -> DataFrame:
             .select("text_sha256", "last.keep_id", "last.located_in", "last.group_size"))
 
 
-def _cell(digest: Column) -> Column:
-    return F.pmod(F.xxhash64(digest), F.lit(CELLS))
-
-
 def shared_texts(docs: DataFrame, state_dir: str | None = None) -> tuple[DataFrame, str]:
     """Update the state; return its texts of several documents, compared byte for byte, and its folder.
 
@@ -90,11 +85,8 @@ def shared_texts(docs: DataFrame, state_dir: str | None = None) -> tuple[DataFra
 
 def repeated(docs: DataFrame, shared: DataFrame, others: bool = False) -> DataFrame:
     """Documents whose text may be one of ``shared``, or all ``others``, without a shuffle of texts."""
-    cells = shared.select(_cell(F.col("text_sha256")).alias("cell")).distinct()
     keyed = docs.select(F.struct("*").alias("document"), F.sha2(normalised(), 256).alias("text_sha256"))
-    # At most CELLS rows are broadcast.
-    return keyed.join(F.broadcast(cells), _cell(F.col("text_sha256")) == F.col("cell"),
-                      "left_anti" if others else "left_semi")
+    return possibly_in(keyed, shared.select("text_sha256"), "left_anti" if others else "left_semi")
 
 
 def check_bytes(docs: DataFrame, shared: DataFrame) -> None:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menuscope.llm.batches import small_batches
-from menuscope.llm.selection import CELLS, with_ids, without_ids
+from menuscope.llm.selection import possibly_in, with_ids, without_ids
 from menuscope.operators.components import connected_components
 from menuscope.session import cut_lineage
 from menuscope.sources.tables import read_table
@@ -90,10 +90,8 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def distinct_sets(sets: DataFrame) -> DataFrame:
     """One row per set_id. Only sets that may repeat are shuffled; copies meet where they are read."""
-    cell = F.pmod("set_id", F.lit(CELLS))
-    cells = sets.groupBy("set_id").count().where("count > 1").select(cell.alias("cell")).distinct()
-    copied = lambda how: sets.join(F.broadcast(cells), cell == F.col("cell"), how)  # at most CELLS rows
-    return copied("left_anti").unionByName(copied("left_semi").dropDuplicates(["set_id"]))
+    copied = sets.groupBy("set_id").count().where("count > 1").select("set_id")
+    return possibly_in(sets, copied, "left_anti").unionByName(possibly_in(sets, copied).dropDuplicates(["set_id"]))
 
 
 def prefixes(sets: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Picking documents: by id, without a shuffle of all texts, or by chance.
 
-A list of ids can grow with the corpus, so it is not broadcast. The cells of a
-coarse hash that the ids fall into are bounded, and they let most other
-documents pass by before the exact join.
+A list of ids can grow with the corpus, so it is not broadcast. A bitmap of their
+hashes has a fixed size, and it lets most other documents pass by before the
+exact join.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CELLS = 1 << 20
+BITMAP_ROWS = 1 << 20
 
 
 def drawn(share: Column | float, *keys: Column | str) -> Column:
@@ -18,18 +18,27 @@ def drawn(share: Column | float, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(1 << 52)) / float(1 << 52) < share
 
 
-def _near(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    cell = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(CELLS))
-    cells = ids.select(cell.alias("id_cell")).distinct()
-    return docs.join(F.broadcast(cells), cell == F.col("id_cell"), how)  # at most CELLS rows
+def possibly_in(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose key may be among ``keys`` (its one column, which ``rows`` has too).
+
+    With ``how`` "left_anti", those whose key is surely not among them. ``rows``
+    are not shuffled: a bitmap of 2^26 hashed keys is broadcast, as at most
+    BITMAP_ROWS rows of 64 bits.
+    """
+    key = keys.columns[0]
+    hashed = F.xxhash64(F.col(key))
+    place, bit = F.pmod(hashed, F.lit(BITMAP_ROWS)), F.pmod(F.shiftright(hashed, 32), F.lit(64)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = keys.groupBy(place.alias("place")).agg(F.bit_or(one).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (place == bitmap["place"]) & (F.getbit(bitmap["bits"], bit) == 1), how)
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose doc_id is in ``ids`` (one column, doc_id)."""
-    return _near(docs, ids, "left_semi").join(ids, "doc_id", "left_semi")
+    return possibly_in(docs, ids).join(ids, "doc_id", "left_semi")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose doc_id is not in ``ids``; those without an id stay."""
-    rest = _near(docs, ids, "left_semi").join(ids, "doc_id", "left_anti")
-    return _near(docs, ids, "left_anti").unionByName(rest)
+    rest = possibly_in(docs, ids).join(ids, "doc_id", "left_anti")
+    return possibly_in(docs, ids, "left_anti").unionByName(rest)
