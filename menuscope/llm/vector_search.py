@@ -5,8 +5,10 @@ it is not zero, with their weights. For each of its non-zero terms, a query adds
 its weight times the postings into an array with one score per row. No row is
 skipped, so the result is exact.
 
-Queries and rows travel in blocks of bounded size, and each pair of blocks is
-one piece of work that returns at most k rows per query.
+Queries and rows travel in blocks, and each pair of blocks is one piece of work
+that returns at most k rows per query. Each row is sent once per block of
+queries and each query once per block of rows, so blocks are as large as memory
+allows.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 from menuscope.session import cut_lineage
 from menuscope.sources.tables import read_table
 
-ROW_BLOCK = 16_384
-QUERY_BLOCK = 1_024
+# Numbers in a block of vectors: 32 MB, or 65,536 vectors of 64 dimensions.
+BLOCK_NUMBERS = 1 << 22
+# Smaller tables still get blocks of about this many rows, so that several tasks share them.
+SHARED_ROWS = 8_192
 TILE = 64
 
 
@@ -61,13 +65,21 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     length); ``is_query`` marks the query rows, which never match their own id.
     Returns query_id, rank from 1, vec_id and score, fewer than k rows only
     where there are fewer. Scores must stay below 2^63.
+
+    Shorter vectors count as 0 in the dimensions they lack. Rows without an id
+    or terms take no part. Repeated rows can each be matched; a query's id asks
+    once, with the greatest vector if there are several. No rows give no matches.
     """
+    vectors = vectors.where("vec_id is not null and terms is not null")
     total, asked, largest, width = vectors.agg(
         F.count("*"), F.count_if(is_query),
         F.max(F.greatest(F.abs(F.array_max("terms")), F.abs(F.array_min("terms")))), F.max(F.size("terms"))).first()
-    row_blocks, query_blocks = -(-total // ROW_BLOCK) or 1, -(-asked // QUERY_BLOCK) or 1
+    width = max(width or 0, 1)
+    most_rows = max(BLOCK_NUMBERS // width, 1)
+    tasks = min(-(-total // SHARED_ROWS), vectors.sparkSession.sparkContext.defaultParallelism)
+    row_blocks, query_blocks = max(-(-total // most_rows), tasks, 1), max(-(-asked // most_rows), 1)
     # Single precision adds whole numbers exactly up to 2^24, double up to 2^53.
-    most = (largest or 0) ** 2 * (width or 0)
+    most = (largest or 0) ** 2 * width
     kind = np.float32 if most < 1 << 24 else np.float64 if most < 1 << 53 else np.int64
 
     def block(number: int) -> Column:
@@ -76,8 +88,11 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     def every(number: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
 
+    padding = F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("terms"))
+    vectors = vectors.withColumn("terms", F.concat("terms", padding))
     rows = vectors.select("vec_id", "terms", block(row_blocks).alias("row_block")).withColumn("query_block", every(query_blocks))
-    queries = vectors.where(is_query).select("vec_id", "terms", block(query_blocks).alias("query_block")).withColumn(
+    asking = vectors.where(is_query).groupBy("vec_id").agg(F.max("terms").alias("terms"))
+    queries = asking.select("vec_id", "terms", block(query_blocks).alias("query_block")).withColumn(
         "row_block", every(row_blocks))
 
     def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
