@@ -24,6 +24,25 @@ def _norm(s):
     return re.sub(r"\s+", " ", s).strip().lower()
 
 
+def test_pairs_that_meet_by_chance_are_dropped_and_alike_ones_kept(spark):
+    rnd = random.Random(11)
+    sets = {}
+    for r in range(40):
+        names = rnd.sample(range(400), rnd.choice([5, 14, 60, 300]))
+        sets[f"r{r}"] = names
+        # As different as a pair of similarity 0.7 can be, or nearly.
+        sets[f"r{r}c"] = names[:-(-len(names) * 7 // 10)]
+    rows = spark.createDataFrame([(r, len(names), n) for r, names in sets.items() for n in names], "restaurant_id string, set_size long, n long")
+    bits = rows.withColumn("_h", F.xxhash64("n")).groupBy("restaurant_id", "set_size").agg(*similarity._parity_bits("_h"))
+    pairs = bits.alias("a").crossJoin(bits.alias("b")).where("a.restaurant_id < b.restaurant_id").select(
+        "a.restaurant_id", F.col("b.restaurant_id").alias("other"), similarity._may_be_alike(0.7).alias("kept")).collect()
+    alike = {(a, b) for a in sets for b in sets if a < b
+             and 10 * len({*sets[a]} & {*sets[b]}) >= 7 * len({*sets[a]} | {*sets[b]})}
+    kept = {(p[0], p[1]) for p in pairs if p.kept}
+    assert len(alike) >= 40 and alike <= kept
+    assert len(kept - alike) < (len(pairs) - len(alike)) / 20
+
+
 def test_similar_menus_against_all_pairs(spark):
     rnd = random.Random(7)
     base = [f"dish {i}" for i in range(40)]
