@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ..functions.parsing import parse_load_time
+from ..functions.measures import exact_mean
+from ..functions.parsing import parse_load_time, parse_price
+from ..schemas import MENU_ITEM_KEY
 from .dishes import with_dish_name
 from .marts import price_by_restaurant
-from .versions import menu_current
 
 
 def price_position_by_restaurant(menu: DataFrame) -> DataFrame:
@@ -54,16 +55,22 @@ def price_alerts_by_restaurant(staging_menu: DataFrame, threshold: Decimal = Dec
     """Restaurants whose mean current price moved by more than ``threshold`` with the latest crawl.
 
     The mean before it comes from the same history without that crawl's rows.
-    Only restaurants the crawl has seen can have moved, so only theirs are read.
+    One aggregation by item, partly done where rows are read, finds both of an
+    item's prices, so a restaurant with a huge menu is never in one task.
     """
     loaded = parse_load_time("uploaded_at")
     latest = staging_menu.agg(F.max(loaded).cast("string")).first()[0]
-    is_latest = F.coalesce(loaded == F.lit(latest).cast("timestamp_ntz"), F.lit(False))
-    seen = staging_menu.filter(is_latest).select("restaurant_id").distinct()
-    history = staging_menu.join(seen, "restaurant_id", "left_semi")
-    now = price_by_restaurant(menu_current(history)).select("restaurant_id", "average_price")
-    before = price_by_restaurant(menu_current(history.filter(~is_latest))).select(
-        "restaurant_id", F.col("average_price").alias("previous_average_price"))
+    is_latest = F.coalesce(F.col("loaded") == F.lit(latest).cast("timestamp_ntz"), F.lit(False))
+    price = F.col("menu_item_price")
+    versions = staging_menu.select(*MENU_ITEM_KEY, parse_price("menu_item_price").alias("menu_item_price"), loaded.alias("loaded"))
+    # The newest version is the greatest (load time, price), with NULL last in both.
+    items = versions.groupBy(*MENU_ITEM_KEY).agg(
+        F.max(is_latest).alias("seen"), F.max(F.when(is_latest, price)).alias("latest_price"),
+        F.max(F.when(~is_latest, F.struct("loaded", price))).alias("older"))
+    older = F.col("older.menu_item_price")
+    means = items.select("restaurant_id", "seen", older.alias("before"), F.when(F.col("seen"), F.col("latest_price")).otherwise(older).alias("now")) \
+        .groupBy("restaurant_id").agg(F.max("seen").alias("seen"), *[
+            exact_mean(when, 2).cast("decimal(18,2)").alias(name) for when, name in [("before", "previous_average_price"), ("now", "average_price")]])
     change = (F.col("average_price") - F.col("previous_average_price")).cast("decimal(18,2)")
-    return before.join(now, "restaurant_id").select(
+    return means.filter(F.col("seen") & F.col("restaurant_id").isNotNull()).select(
         "restaurant_id", "previous_average_price", "average_price", change.alias("price_change")).filter(F.abs("price_change") > F.lit(threshold))

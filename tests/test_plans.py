@@ -55,3 +55,10 @@ def test_page_bodies_are_never_shuffled(spark):
 def test_menu_items_are_counted_before_they_are_joined(spark):
     plan = _plan(jobs.menu_size_by_cuisine(spark, data_dir("sf0.01")))
     assert "count(menu_item_name" in plan.split("Join", 1)[1]
+
+
+def test_price_alerts_never_gather_a_restaurant_before_its_items_are_combined(spark):
+    query = jobs.price_alerts_by_restaurant(spark, data_dir("sf0.001"))
+    plan = query._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Join" not in plan
+    assert plan.count("Exchange hashpartitioning(restaurant_id") == 2  # by item, then one partial sum per restaurant
