@@ -5,9 +5,11 @@ All page content here is made up for the tests.
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from menuscope.functions import html as html_reader
 from menuscope.functions.html import Field, RecordSpec, extract_page
 from menuscope.operators import extract, ingest, pages
 from menuscope.schemas import LISTING_PAGES, MENU_PAGES
@@ -158,3 +160,23 @@ def test_generic_extraction_covers_both_layouts(spark):
     assert counts["menu_pages"] == extract.extract_menu_items(ok_menus).count()
     row = got.filter(F.col("page_table") == "menu_pages").first()
     assert set(row.fields) == {"menu_item_name", "menu_item_desc", "menu_item_price"}
+
+
+def test_a_page_read_in_pieces_gives_the_same_records():
+    body = ("<!-- <div> --><script>var t='<p>';</script>"
+            + _card("alba-1", "Alba &amp; Co €", "a < b", "Caf&#233;", "5.5/6", "20 reviews") * 3
+            + '<div class="card result"><a class="link" href="/x<y">').encode()
+    want = extract_page(body.decode(), extract.LISTING_CARD)
+    assert len(want) == 3
+    for size in (1, 2, 7, 50):
+        pieces = html_reader._decoded(memoryview(body), size)
+        assert list(html_reader.page_records(pieces, extract.LISTING_CARD)) == want
+
+
+def test_records_of_a_huge_page_are_handed_on_in_parts():
+    entry = '<div class="item wide"><h5 class="name">Soup</h5><p class="desc">€</p></div>'
+    page = pa.record_batch({"fetch_id": [1, 2], "restaurant_id": ["a", "b"], "html": [entry * 12_000, None]})
+    read = html_reader.arrow_extractor(extract.MENU_ENTRY, "fetch_id", ("restaurant_id",))
+    parts = list(read(iter([page])))
+    assert max(part.num_rows for part in parts) <= 5_000
+    assert pa.Table.from_batches(parts)["position"].to_pylist() == list(range(1, 12_001))
