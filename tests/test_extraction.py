@@ -180,3 +180,23 @@ def test_records_of_a_huge_page_are_handed_on_in_parts():
     parts = list(read(iter([page])))
     assert max(part.num_rows for part in parts) <= 5_000
     assert pa.Table.from_batches(parts)["position"].to_pylist() == list(range(1, 12_001))
+
+
+def test_pages_cut_into_pieces_by_the_reader_give_the_same_records(spark):
+    # Made-up pages: two-byte letters, so that cuts fall inside them; the last row has no body.
+    bodies = ["".join(f'<div class="item wide"><h5 class="name">Käse {n}</h5><p class="desc">süß &amp; grün</p></div>'
+                      for n in range(count)) for count in (50, 0, 1, 7)] + [None]
+    rows = spark.createDataFrame([(n, f"r{n}", body) for n, body in enumerate(bodies)],
+                                 "fetch_id long, restaurant_id string, html string").coalesce(1)
+    cut = extract.in_pieces(rows, 101)
+    assert max(len(r.html) for r in cut.collect()) == 101
+    read = html_reader.arrow_extractor(extract.MENU_ENTRY, "fetch_id", ("restaurant_id",))
+    found = [row for part in read(cut.toArrow().to_batches(max_chunksize=3)) for row in part.to_pylist()]
+    assert [(r["fetch_id"], r["restaurant_id"], r["position"], r["menu_item_name"], r["menu_item_desc"]) for r in found] == [
+        (n, f"r{n}", at, values["menu_item_name"], values["menu_item_desc"])
+        for n, body in enumerate(bodies) for at, values in extract_page(body, extract.MENU_ENTRY)]
+
+
+def test_a_worker_never_gets_a_huge_page_as_one_value(spark):
+    plan = extract.extract_menu_items(spark.createDataFrame([], MENU_PAGES))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" in plan and "substring" in plan
