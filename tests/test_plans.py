@@ -1,4 +1,4 @@
-"""Physical plans: copies removed before the key shuffle, no join, no Python outside parsing."""
+"""Physical plans: one shuffle by entity key, no join, no Python outside parsing."""
 
 import pytest
 
@@ -12,12 +12,13 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name, exchanges", [("restaurants_current", 1), ("menu_current", 1),
-                                             ("restaurant_versions", 2), ("menu_versions", 2)])
+                                             ("restaurant_versions", 1), ("menu_versions", 1)])
 def test_versions_shuffle_by_key_and_never_join(spark, name, exchanges):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
-    # One exchange by entity key; version lists remove repeated rows in another before it.
+    # One exchange by entity key; version lists drop repeated rows after it, without a table of rows seen.
     assert plan.count("Exchange hashpartitioning") == exchanges, plan
     assert "Join" not in plan
+    assert "versions" not in name or "HashAggregate" not in plan
 
 
 def test_current_tables_limit_before_the_shuffle(spark):
