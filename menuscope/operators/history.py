@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.measures import exact_mean
 from ..functions.parsing import parse_load_time
 from ..schemas import MENU_ITEM_KEY, RESTAURANT_KEY
-from .cleaning import clean_menu, clean_restaurants, typed_restaurants_with_text
+from .cleaning import clean_menu, clean_restaurants, typed_menu_with_text, typed_restaurants_with_text
 from .versions import restaurant_versions, restaurants_current
 
 
@@ -193,21 +193,25 @@ def restaurant_run_summary(staging_restaurants: DataFrame) -> DataFrame:
 
 
 def menu_run_summary(staging_menu: DataFrame) -> DataFrame:
-    """Per run: restaurants with a menu, items, priced items, new items, distinct rows."""
-    distinct_rows = (staging_menu.distinct()
-                     .select(parse_load_time("uploaded_at").alias("uploaded_at"))
-                     .filter(F.col("uploaded_at").isNotNull())
-                     .groupBy("uploaded_at").agg(F.count("*").alias("distinct_rows")))
-    prices = item_prices(staging_menu)
-    w = Window.partitionBy(*MENU_ITEM_KEY)
-    items = (prices.withColumn("_first", F.min("uploaded_at").over(w))
-             .groupBy("uploaded_at")
-             .agg(F.count_distinct("restaurant_id").alias("restaurants"),
-                  F.count("*").alias("items"),
-                  F.count("menu_item_price").alias("priced_items"),
-                  F.count_if(F.col("uploaded_at") == F.col("_first")).alias("new_items")))
-    return items.join(distinct_rows, "uploaded_at", "inner").select(
-        "uploaded_at", "restaurants", "items", "priced_items", "new_items", "distinct_rows")
+    """Per run: restaurants with a menu, items, priced items, new items, distinct rows.
+
+    One pass over each item's rows, oldest first, marks those that begin the item,
+    a load time or a different row; the marks are then counted per run.
+    """
+    typed = typed_menu_with_text(staging_menu).filter(F.col("uploaded_at").isNotNull())
+    w = Window.partitionBy(*MENU_ITEM_KEY).orderBy(
+        "uploaded_at", F.col("menu_item_price").desc_nulls_last(), "price_text", "uploaded_at_text")
+    before = typed.withColumns({f"_{c}": F.lag(c).over(w) for c in ["uploaded_at", "price_text", "uploaded_at_text"]})
+    first = F.col("_uploaded_at").isNull()
+    new_time = ~F.col("uploaded_at").eqNullSafe(F.col("_uploaded_at"))
+    new_row = _null_safe_differs(["uploaded_at_text", "price_text"], ["_uploaded_at_text", "_price_text"])
+    counted = (before.groupBy("uploaded_at", "restaurant_id")
+               .agg(F.count_if(new_time).alias("items"),
+                    F.count_if(new_time & F.col("menu_item_price").isNotNull()).alias("priced_items"),
+                    F.count_if(first).alias("new_items"), F.count_if(new_row).alias("distinct_rows")))
+    return counted.groupBy("uploaded_at").agg(
+        F.count("restaurant_id").alias("restaurants"),
+        *[F.sum(c).alias(c) for c in ["items", "priced_items", "new_items", "distinct_rows"]])
 
 
 def menu_changes_between_runs(staging_menu: DataFrame) -> DataFrame:

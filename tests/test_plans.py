@@ -63,3 +63,11 @@ def test_price_alerts_never_gather_a_restaurant_before_its_items_are_combined(sp
     plan = query._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "Join" not in plan
     assert plan.count("Exchange hashpartitioning(restaurant_id") == 2  # by item, then one partial sum per restaurant
+
+
+@pytest.mark.parametrize("name", ["menu_run_summary"])
+def test_menu_rows_are_shuffled_once(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    by_item = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "menu_item_name" in line]
+    assert len(by_item) == 1 and "Join" not in plan, plan
+    assert "menu_item_name" not in "".join(line for line in plan.splitlines() if "HashAggregate" in line)
