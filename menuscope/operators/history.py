@@ -47,10 +47,15 @@ def load_times(typed: DataFrame) -> DataFrame:
 
 def item_prices(staging_menu: DataFrame) -> DataFrame:
     """An item's price at each of its load times: the greatest parsed price among
-    its rows then, NULL when all are NULL. One row per item and load time."""
+    its rows then, NULL when all are NULL. One row per item and load time.
+
+    It is the first row of its load time in the item's order, so that windows
+    per item which follow need neither another shuffle nor another sort.
+    """
     typed = clean_menu(staging_menu).filter(F.col("uploaded_at").isNotNull())
-    return (typed.groupBy(*MENU_ITEM_KEY, "uploaded_at")
-            .agg(F.max("menu_item_price").alias("menu_item_price")))
+    w = Window.partitionBy(*MENU_ITEM_KEY).orderBy("uploaded_at", F.col("menu_item_price").desc_nulls_last())
+    before = typed.withColumn("_before", F.lag("uploaded_at").over(w))
+    return before.filter(~F.col("uploaded_at").eqNullSafe(F.col("_before"))).drop("_before")
 
 
 # --- validity intervals and point-in-time views -----------------------------
@@ -218,40 +223,33 @@ def menu_changes_between_runs(staging_menu: DataFrame) -> DataFrame:
     """Per restaurant and pair of its consecutive menu load times: items added,
     removed, repriced and unchanged.
 
-    Works on one row per item and load time: each item's own previous and next
-    load time (a window per item) is compared with the restaurant's previous
-    and next load time, so no item is ever joined to another item.
+    Each item's previous load time comes from a window per item. Items are then
+    counted per restaurant, load time and previous load time, and only these
+    counts are compared with the restaurant's own load times: the items that
+    stayed are those whose previous load time is the restaurant's.
     """
-    prices = item_prices(staging_menu)
-    r_runs = prices.select("restaurant_id", "uploaded_at").distinct()
-    rw = Window.partitionBy("restaurant_id").orderBy("uploaded_at")
-    r_runs = r_runs.select("restaurant_id", "uploaded_at",
-                           F.lag("uploaded_at").over(rw).alias("_r_prev"),
-                           F.lead("uploaded_at").over(rw).alias("_r_next"))
     iw = Window.partitionBy(*MENU_ITEM_KEY).orderBy("uploaded_at")
-    items = prices.select("*", F.lag("uploaded_at").over(iw).alias("_i_prev"),
-                          F.lag("menu_item_price").over(iw).alias("_p_prev"),
-                          F.lead("uploaded_at").over(iw).alias("_i_next"))
-    rows = items.join(r_runs, ["restaurant_id", "uploaded_at"], "inner")
-    kept = F.col("_i_prev").eqNullSafe(F.col("_r_prev"))
-    repriced = (kept & F.col("menu_item_price").isNotNull() & F.col("_p_prev").isNotNull()
-                & (F.col("menu_item_price") != F.col("_p_prev")))
-    arrivals = rows.filter(F.col("_r_prev").isNotNull()).select(
-        "restaurant_id", F.col("_r_prev").alias("from_uploaded_at"),
-        F.col("uploaded_at").alias("to_uploaded_at"),
-        (~kept).cast("int").alias("a"), F.lit(0).alias("r"),
-        repriced.cast("int").alias("p"), (kept & ~repriced).cast("int").alias("u"))
-    departures = rows.filter(F.col("_r_next").isNotNull()
-                             & ~F.col("_i_next").eqNullSafe(F.col("_r_next"))).select(
-        "restaurant_id", F.col("uploaded_at").alias("from_uploaded_at"),
-        F.col("_r_next").alias("to_uploaded_at"),
-        F.lit(0).alias("a"), F.lit(1).alias("r"), F.lit(0).alias("p"), F.lit(0).alias("u"))
-    return (arrivals.unionByName(departures)
-            .groupBy("restaurant_id", "from_uploaded_at", "to_uploaded_at")
-            .agg(F.sum("a").cast("bigint").alias("items_added"),
-                 F.sum("r").cast("bigint").alias("items_removed"),
-                 F.sum("p").cast("bigint").alias("items_repriced"),
-                 F.sum("u").cast("bigint").alias("items_unchanged")))
+    items = item_prices(staging_menu).filter(F.col("restaurant_id").isNotNull()).select(
+        "*", F.lag("uploaded_at").over(iw).alias("_before"), F.lag("menu_item_price").over(iw).alias("_price_before"))
+    # NULL prices compare as NULL, which count_if leaves out.
+    groups = (items.groupBy("restaurant_id", "uploaded_at", "_before")
+              .agg(F.count("*").alias("n"), F.count_if(F.col("menu_item_price") != F.col("_price_before")).alias("repriced")))
+    # No item was seen between two load times of its restaurant, so those that
+    # stayed, if any, are the group with the latest previous load time.
+    runs = (groups.groupBy("restaurant_id", "uploaded_at")
+            .agg(F.sum("n").alias("n"), F.max(F.struct("_before", "n", "repriced")).alias("_last")))
+    rw = Window.partitionBy("restaurant_id").orderBy("uploaded_at")
+    pairs = runs.select("*", F.lag("uploaded_at").over(rw).alias("from_uploaded_at"), F.lag("n").over(rw).alias("_n_before")) \
+        .filter(F.col("from_uploaded_at").isNotNull())
+    stayed = F.col("_last._before").eqNullSafe(F.col("from_uploaded_at"))
+    pairs = pairs.withColumns({"_kept": F.when(stayed, F.col("_last.n")).otherwise(0),
+                               "_repriced": F.when(stayed, F.col("_last.repriced")).otherwise(0)})
+    return pairs.select(
+        "restaurant_id", "from_uploaded_at", F.col("uploaded_at").alias("to_uploaded_at"),
+        (F.col("n") - F.col("_kept")).alias("items_added"),
+        (F.col("_n_before") - F.col("_kept")).alias("items_removed"),
+        F.col("_repriced").alias("items_repriced"),
+        (F.col("_kept") - F.col("_repriced")).alias("items_unchanged"))
 
 
 def price_index_by_run(staging_menu: DataFrame) -> DataFrame:

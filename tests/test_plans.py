@@ -65,7 +65,7 @@ def test_price_alerts_never_gather_a_restaurant_before_its_items_are_combined(sp
     assert plan.count("Exchange hashpartitioning(restaurant_id") == 2  # by item, then one partial sum per restaurant
 
 
-@pytest.mark.parametrize("name", ["menu_run_summary"])
+@pytest.mark.parametrize("name", ["menu_run_summary", "menu_changes_between_runs", "menu_history_scd2"])
 def test_menu_rows_are_shuffled_once(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
     by_item = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "menu_item_name" in line]
