@@ -9,30 +9,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.parsing import parse_load_time
 from ..operators import changes, ingest
 from ..schemas import MENU_ITEM_KEY, RESTAURANT_KEY, TABLE_SCHEMAS
-from ..session import cut_lineage
-from ..sources.lake import Lake, batch_of
+from ..sources.lake import Lake, batch_of, bucket_of
 from .refresh import HISTORY_TABLES, build_marts, crawl_run, extract_crawl
 
 
+def counted_by_batch(rows: DataFrame, table: str) -> DataFrame:
+    """Each different row of a history once, with its number of ``copies`` and the ``batch_id`` of its load time.
+
+    One shuffle serves both the count and the batch folders: a load time's rows
+    are dealt by their hash over at most as many tasks as a table has buckets.
+    """
+    columns = TABLE_SCHEMAS[table].names
+    dealt = rows.select(*columns, bucket_of(*columns).alias("slice")).repartition("uploaded_at", "slice")
+    return dealt.groupBy("slice", *columns).agg(F.count("*").alias("copies")).select(*columns, "copies", batch_of(table).alias("batch_id"))
+
+
 def compact_table(lake: Lake, table: str) -> DataFrame:
     """Store each different row of a history table once; returns the rows with their number of ``copies``.
 
     Each load time gets a batch folder of its own. A table that already is like
-    that is not written again.
+    that stays as it is.
     """
     lake.move_late_batches(table)
-    read = lake.batches(table)
-    columns = TABLE_SCHEMAS[table].names
-    misplaced = (F.col("batch_id") != batch_of(table)).cast("int")
-    counted = cut_lineage(lake.history_rows(table, read).withColumn("misplaced", misplaced).groupBy(*columns)
-                          .agg(F.count("*").alias("copies"), F.max("misplaced").alias("misplaced")))
-    if counted.where("copies > 1 or misplaced > 0").limit(1).count():
-        lake.replace_history(counted.select(*columns, batch_of(table).alias("batch_id")), table, read)
-    return counted.select(*columns, "copies")
+    read, version = lake.batches(table), lake.version(table) + 1
+    rows, schema = lake.history_rows(table, read), StructType([*TABLE_SCHEMAS[table].fields, StructField("copies", LongType())])
+    path = lake.prepare_history(counted_by_batch(rows, table), table)
+    kept = lake.batch_folders(path)
+    if (rows.where(F.col("batch_id") != batch_of(table)).limit(1).count()
+            or lake.rows_of_batches(path, kept, schema).where("copies > 1").limit(1).count()):
+        lake.publish_history(path, table, version, read)
+        path = lake.version_path(table, version)
+    return lake.rows_of_batches(path, kept, schema).select(*schema.names)
 
 
 def compact_history(spark: SparkSession, root: str) -> DataFrame:

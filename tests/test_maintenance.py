@@ -47,6 +47,13 @@ def test_compaction_keeps_each_row_once(spark, scratch, folder):
     assert lake.has_batch("staging_menu", loaded_at)
 
 
+def test_compaction_shuffles_the_history_once(spark):
+    row, other = ("r", "Dish", None, "€1", "2024-01-01 08:00:00"), ("r", "Dish", "", "€1", None)
+    counted = maintenance.counted_by_batch(_menu(spark, row, other, row), "staging_menu")
+    assert {(tuple(r)[:5], r["copies"]) for r in counted.collect()} == {(row, 2), (other, 1)}
+    assert counted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 1
+
+
 def test_batches_appended_during_compaction_stay(spark, scratch, monkeypatch):
     lake = Lake(spark, scratch + "/lake")
     first, late, last = (("r", "Dish", None, f"€{p}", f"2024-01-0{p} 08:00:00") for p in (1, 2, 3))
