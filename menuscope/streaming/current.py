@@ -1,7 +1,8 @@
 """Current tables kept up to date while the history arrives as a stream.
 
-State is each key's two newest distinct versions, the only rows that can
-ever matter for the current row and its previous version. Merging a batch into
+State is each key's two newest distinct versions, the only ones that can
+ever matter for the current row and its previous version. Both are in one row,
+so a key's text is stored and shuffled once per micro-batch. Merging a batch into
 that state is idempotent and order-independent (the top two of a set of
 versions), so late batches take their place in version order, repeated batches
 change nothing, and a replayed micro-batch gives the same state.
@@ -9,19 +10,17 @@ change nothing, and a replayed micro-batch gives the same state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.measures import exact_mean
 from ..operators.cleaning import typed_menu_with_text, typed_restaurants_with_text
-from ..operators.versions import (two_newest, current_menu_from_typed,
-                                  current_restaurants_from_typed, menu_order,
-                                  restaurant_order)
+from ..operators.versions import menu_order, menu_row, restaurant_order, restaurant_row, two_newest
 from ..schemas import MENU_ITEM_KEY, RESTAURANT_KEY, STAGING_MENU, STAGING_RESTAURANTS
 from ..sources.lake import Lake
 from ..sources.lake import bucket_of
-from .state import remove_finished_work, replace_buckets, touched_rows
+from .state import dealt, remove_finished_work, replace_buckets, touched_rows
 
 RESTAURANT_STATE = "stream_restaurant_versions"
 RESTAURANT_RESULT = "stream_restaurants_current"
@@ -30,14 +29,26 @@ MENU_RESULT = "stream_menu_current"
 PRICE_RESULT = "stream_price_by_restaurant"
 
 
-def _merge_versions(lake: Lake, new: DataFrame, state_name: str, key: list[str], order,
-                    run: str, epoch: int, made: list[tuple[str, str]]) -> DataFrame:
-    touched = new.select("bucket").distinct()
-    old = touched_rows(lake, state_name, touched)
-    cand = new if old is None else new.unionByName(old.select(*new.columns))
-    top = two_newest(cand, key, order).drop("_rank")
-    replace_buckets(lake, top, state_name, run, epoch, made)
-    return lake.spark.read.parquet(lake.path(state_name)).join(touched, "bucket", "left_semi")
+def merged_versions(new: DataFrame, old: DataFrame | None, key: list[str], order) -> DataFrame:
+    """Each key's newest and second newest version as ``versions``, from typed rows and the state before."""
+    values = [c for c in new.columns if c not in (*key, "bucket")]
+    rows = new.select("bucket", *key, F.array(F.struct(*values)).alias("versions"))
+    if old is not None:
+        rows = rows.unionByName(old.select(*rows.columns))
+    within = ["bucket", "slice", *key]
+    top = two_newest(dealt(rows, key).select(*within, F.inline("versions")), within, order)
+    before = F.lead(F.struct(*values)).over(Window.partitionBy(*within).orderBy("_rank"))
+    return (top.select("*", before.alias("_before")).filter(F.col("_rank") == 1)
+            .select("bucket", *key, F.array_compact(F.array(F.struct(*values), "_before")).alias("versions")))
+
+
+def _merge(lake: Lake, new: DataFrame, state_name: str, key: list[str], order,
+           run: str, epoch: int, made: list[tuple[str, str]]) -> DataFrame:
+    """Merge typed rows into the state; returns the touched buckets' newest versions, each with the one ``before`` it."""
+    old = touched_rows(lake, state_name, new)
+    state = replace_buckets(lake, merged_versions(new, old, key, order), state_name, run, epoch, made)
+    return state.select("bucket", *key, F.col("versions")[0].alias("newest"), F.get("versions", F.lit(1)).alias("before")) \
+        .select("bucket", *key, "newest.*", "before")
 
 
 def restaurants_batch_handler(root: str, run: str):
@@ -47,10 +58,8 @@ def restaurants_batch_handler(root: str, run: str):
         lake = Lake(batch.sparkSession, root)
         remove_finished_work(lake, made)
         new = typed_restaurants_with_text(batch).withColumn("bucket", bucket_of("restaurant_id"))
-        state = _merge_versions(lake, new, RESTAURANT_STATE, RESTAURANT_KEY, restaurant_order(),
-                                run, epoch, made)
-        current = current_restaurants_from_typed(state.drop("bucket")) \
-            .withColumn("bucket", bucket_of("restaurant_id"))
+        newest = _merge(lake, new, RESTAURANT_STATE, RESTAURANT_KEY, restaurant_order(), run, epoch, made)
+        current = newest.select("bucket", *restaurant_row(F.col("before.rating"), F.col("before.reviews")))
         replace_buckets(lake, current, RESTAURANT_RESULT, run, epoch, made)
     return handle
 
@@ -64,23 +73,20 @@ def menu_batch_handler(root: str, run: str):
         lake = Lake(batch.sparkSession, root)
         remove_finished_work(lake, made)
         new = typed_menu_with_text(batch).withColumn("bucket", bucket_of("restaurant_id"))
-        state = _merge_versions(lake, new, MENU_STATE, MENU_ITEM_KEY, menu_order(), run, epoch, made)
-        current = current_menu_from_typed(state.drop("bucket")) \
-            .withColumn("bucket", bucket_of("restaurant_id"))
-        replace_buckets(lake, current, MENU_RESULT, run, epoch, made)
-        stored = lake.spark.read.parquet(lake.path(MENU_RESULT)) \
-            .join(current.select("bucket").distinct(), "bucket", "left_semi")
+        newest = _merge(lake, new, MENU_STATE, MENU_ITEM_KEY, menu_order(), run, epoch, made)
+        current = newest.select("bucket", *menu_row(F.col("before.menu_item_price"), F.col("before.uploaded_at_text")))
+        stored = replace_buckets(lake, current, MENU_RESULT, run, epoch, made)
         prices = (stored.filter(F.col("menu_item_price").isNotNull())
                   .groupBy("bucket", "restaurant_id")
                   .agg(exact_mean("menu_item_price", 2).cast("decimal(18,2)").alias("average_price"),
                        F.count("*").alias("number_of_menu_items")))
         # One marker row per touched bucket, so a bucket whose restaurants all
         # lost their prices is still replaced (by an empty one).
-        markers = current.select("bucket").distinct().select(
+        markers = stored.select("bucket").distinct().select(
             "bucket", F.lit(None).cast("string").alias("restaurant_id"),
             F.lit(None).cast("decimal(18,2)").alias("average_price"),
             F.lit(None).cast("bigint").alias("number_of_menu_items"))
-        replace_buckets(lake, prices.unionByName(markers), PRICE_RESULT, run, epoch, made)
+        replace_buckets(lake, prices.unionByName(markers).repartition("bucket"), PRICE_RESULT, run, epoch, made)
     return handle
 
 

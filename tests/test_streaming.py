@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from menuscope.operators import ingest
 from menuscope.plans import jobs
 from menuscope.sources.tables import read_table
-from menuscope.streaming import counts, current
+from menuscope.streaming import counts, current, state
 from menuscope.streaming import ingest as stream_ingest
 
 from .compare import normalize_rows
@@ -37,11 +37,22 @@ def test_running_menu_stream_reaches_batch_result(spark, scratch):
     want = jobs.menu_current(spark, data_dir(FOLDER))
     got = current.menu_current_table(spark, scratch + "/root")
     assert normalize_rows(got.select(*want.columns).collect()) == normalize_rows(want.collect())
+    assert spark.read.parquet(f"{scratch}/root/{current.MENU_STATE}.parquet").count() == want.count()  # one row per item
     prices = current.price_by_restaurant_table(spark, scratch + "/root")
     assert normalize_rows(prices.collect()) == \
         normalize_rows(jobs.price_by_restaurant(spark, data_dir(FOLDER)).collect())
 
 
+def test_a_large_bucket_is_shared_by_tasks(spark):
+    # Nine of ten made-up rows are in bucket 3, as with one huge restaurant; each key has two rows.
+    rows = spark.range(8000).select((F.col("id") % 4000).alias("key"), F.when(F.col("id") % 10 > 0, 3).otherwise(F.col("id") % 4000 % 8).cast("int").alias("bucket"))
+    slices = {(r["bucket"], r["slice"]): r for r in state.dealt(rows, ["key"]).groupBy("bucket", "slice").agg(
+        F.count("*").alias("rows"), F.count_distinct("key").alias("keys")).collect()}
+    assert sum(r["rows"] for r in slices.values()) == 8000 and all(r["rows"] == 2 * r["keys"] for r in slices.values())
+    assert len([b for b, _ in slices if b == 3]) > 1 and max(r["rows"] for r in slices.values()) < 8000 / 2
+    assert len(state.dealt(rows, ["key"], slice_rows=100).select("bucket", "slice").distinct().collect()) > 40
+
+
 def test_restart_after_a_stop_in_the_first_write(spark, scratch):
     import os
     history, root = read_table(spark, data_dir(FOLDER), "staging_restaurants"), scratch + "/root"
